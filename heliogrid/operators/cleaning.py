@@ -76,11 +76,13 @@ def find_duplicates(df: DataFrame, keys: Sequence[str], order_by: Sequence[str])
     join is a many-to-one equi-join whose skewed keys adaptive execution splits.
     """
     order = F.struct(*[F.col(c) for c in order_by])
-    firsts = df.groupBy(*keys).agg(F.min(order).alias("_first"))
+    firsts = df.groupBy(*keys).agg(F.min(order).alias("_first")).select(
+        *[F.col(k).alias(f"_key{i}") for i, k in enumerate(keys)], "_first"
+    )
     cond = None
-    for k in keys:
-        c = df[k].eqNullSafe(firsts[k])
+    for i, k in enumerate(keys):
+        c = F.col(k).eqNullSafe(F.col(f"_key{i}"))
         cond = c if cond is None else cond & c
     joined = df.join(firsts, cond, "inner")
-    out = joined.where(F.struct(*[df[c] for c in order_by]) != F.col("_first"))
-    return out.select(*[df[c] for c in df.columns])
+    out = joined.where(F.struct(*[F.col(c) for c in order_by]) != F.col("_first"))
+    return out.select(*df.columns)

@@ -34,3 +34,50 @@ def regional_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     pin_utc(spark)
     return read_landed(spark, data_dir, "landed_files")
+
+
+# ------------------------------------------------------------------ jobs
+
+
+def parse_regional_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed regional readings from the raw export lines."""
+    return regional_readings(spark, data_dir)
+
+
+def count_rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per landed regional file: lines, parsed rows and rejected lines."""
+    from heliogrid.sources.regional import count_rejected_lines as counts
+
+    return counts(regional_lines(spark, data_dir))
+
+
+def quarantine_regional_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Regional lines that yield no usable reading, with the reason.
+
+    They are written to their own table so bad input can be inspected and
+    resent; the returned rows are that table.
+    """
+    from heliogrid.session import output_dir
+    from heliogrid.sources.regional import quarantine_regional_lines as quarantine
+
+    path = output_dir(spark, "quarantined_regional_lines", data_dir)
+    quarantine(regional_lines(spark, data_dir)).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def extract_solar_generation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """National solar points from the landed generation payloads."""
+    return national_points(spark, data_dir)
+
+
+def extract_irradiance_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per site object and array position of the irradiance payloads."""
+    return irradiance_points(spark, data_dir)
+
+
+def generation_by_type_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly mean output of every production type."""
+    from heliogrid.sources.generation import generation_by_type_hourly as by_type
+
+    pin_utc(spark)
+    return by_type(read_landed(spark, data_dir, "generation_payloads"))

@@ -232,3 +232,37 @@ def find_duplicate_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     readings = feeds.regional_readings(spark, data_dir)
     dups = find_duplicates(readings, ["region", "timestamp"], ["file_id", "line_no"])
     return dups.select("file_id", "line_no", "region", "timestamp", "solar_production_mw", "consumption_mw")
+
+
+FEED_TABLES = {
+    "generation": "generation_payloads",
+    "irradiance": "irradiance_payloads",
+    "regional": "regional_export_lines",
+}
+
+
+def late_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late each landed file arrived after its period closed, and how many
+    rows it has in its feed table (0 for failed files)."""
+    from heliogrid.sources.landed import read_landed
+
+    landed = feeds.landed_files(spark, data_dir)
+    counts = None
+    for feed, table in FEED_TABLES.items():
+        c = (
+            read_landed(spark, data_dir, table)
+            .groupBy("file_id")
+            .agg(F.count(F.lit(1)).alias("n_feed_rows"))
+            .withColumn("feed", F.lit(feed))
+        )
+        counts = c if counts is None else counts.unionByName(c)
+    close = day_start(F.date_add("period_end", 1))
+    lateness = (F.unix_micros("landed_at") - F.unix_micros(close)) / F.lit(3_600_000_000.0)
+    return landed.join(counts, ["file_id", "feed"], "left").select(
+        "file_id",
+        "feed",
+        close.alias("period_close"),
+        "landed_at",
+        lateness.alias("lateness_hours"),
+        F.coalesce("n_feed_rows", F.lit(0)).cast("long").alias("n_feed_rows"),
+    )

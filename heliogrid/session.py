@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def pin_utc(spark: SparkSession) -> SparkSession:
@@ -77,3 +77,35 @@ def local_path(path: str) -> str:
 def ensure_parent(path: str) -> None:
     if is_local_path(path):
         os.makedirs(os.path.dirname(local_path(path)) or ".", exist_ok=True)
+
+
+def output_dir(spark: SparkSession, name: str, data_dir: str) -> str:
+    """Stable folder for the output ``name`` of a job run over ``data_dir``.
+
+    Re-running over the same input replaces the same folder; different inputs
+    never share one.
+    """
+    import hashlib
+
+    tag = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:10]
+    return f"{shared_dir(spark)}/heliogrid/{name}-{tag}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Checkpoint a small result to the shared folder, cutting its lineage so
+    that several actions on it (writing, inspecting, model fitting) neither
+    recompute its plan nor depend on an executor that held it."""
+    path = shared_dir(df.sparkSession)
+    sc = df.sparkSession.sparkContext
+    jdir = sc._jsc.sc().getCheckpointDir()
+    if not jdir.isDefined():
+        sc.setCheckpointDir(path)
+    return df.checkpoint(eager=True)
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, through the cluster's file system."""
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(jpath))

@@ -30,12 +30,18 @@ from heliogrid.functions.values import missing_to_null, to_decimal
 from heliogrid.operators.joins import DEFAULT_BROADCAST_ROWS, broadcast_if_small
 from heliogrid.schemas import REGIONAL_HEADER
 
-_FIELD_KEYS = ["region", "date", "datetime", "consumption_mw", "solar_production_mw"]
+REGIONAL_FIELDS = {
+    "region_text": REGIONAL_HEADER["region"],
+    "date_text": REGIONAL_HEADER["date"],
+    "time_text": REGIONAL_HEADER["datetime"],
+    "solar_text": REGIONAL_HEADER["solar_production_mw"],
+    "consumption_text": REGIONAL_HEADER["consumption_mw"],
+}
 
 
-def file_headers(lines: DataFrame, header: dict[str, str] = REGIONAL_HEADER, sep: str = ";") -> DataFrame:
+def file_headers(lines: DataFrame, fields: dict[str, str], sep: str = ";") -> DataFrame:
     """One row per file: number of header fields and the 1-based position of
-    each needed column (NULL when the header lacks it)."""
+    each wanted header name (NULL when the header lacks it)."""
     first = (
         lines.where(F.col("line_no") == 1)
         .groupBy("file_id")
@@ -43,39 +49,42 @@ def file_headers(lines: DataFrame, header: dict[str, str] = REGIONAL_HEADER, sep
         .select("file_id", split_fields("header_line", sep).alias("hf"))
     )
     positions = [
-        F.nullif(F.array_position("hf", header[key]), F.lit(0)).cast("int").alias(f"pos_{key}")
-        for key in _FIELD_KEYS
+        F.nullif(F.array_position("hf", name), F.lit(0)).cast("int").alias(f"pos_{key}")
+        for key, name in fields.items()
     ]
     return first.select("file_id", F.size("hf").alias("n_header"), *positions)
 
 
 def classify_lines(
     lines: DataFrame,
-    header: dict[str, str] = REGIONAL_HEADER,
+    fields: dict[str, str] = REGIONAL_FIELDS,
+    repeated_header_key: str | None = "date_text",
     sep: str = ";",
     broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
 ) -> DataFrame:
-    """Every line with its fields looked up by its file's header.
+    """Every line with its fields looked up by name in its file's header.
 
-    Columns: line_id, file_id, line_no, line, is_body (after line 1), is_blank,
-    too_many_fields, is_row (a body line the reader turns into a row),
-    is_repeated_header, and the text fields region_text, date_text, time_text,
-    solar_text, consumption_text (missing tokens already NULL).
+    ``lines`` has line_id, file_id, line_no (1 is the header) and line.
+    ``fields`` maps output column -> header name. The result has line_id,
+    file_id, line_no, line, is_body (after line 1), is_blank, too_many_fields,
+    is_row (a body line the reader turns into a row), is_repeated_header (the
+    ``repeated_header_key`` field equals its own header name) and one text
+    column per entry of ``fields``, with missing tokens already NULL.
 
     The header lookup has one narrow row per file. It is broadcast when the
     number of files is within ``broadcast_rows``; beyond that it is a shuffle
     join on file_id, where adaptive execution splits a file holding many lines.
     """
-    headers = broadcast_if_small(file_headers(lines, header, sep), broadcast_rows)
-    fields = split_fields("line", sep)
+    headers = broadcast_if_small(file_headers(lines, fields, sep), broadcast_rows)
+    values = split_fields("line", sep)
     joined = lines.select("line_id", "file_id", "line_no", "line").join(headers, "file_id", "left")
 
     def field(key: str) -> Column:
-        return missing_to_null(F.try_element_at(fields, F.col(f"pos_{key}")))
+        return missing_to_null(F.try_element_at(values, F.col(f"pos_{key}")))
 
     is_body = F.col("line_no") > 1
     is_blank = F.col("line") == ""
-    too_many = F.size(fields) > F.coalesce(F.col("n_header"), F.lit(0))
+    too_many = F.size(values) > F.coalesce(F.col("n_header"), F.lit(0))
     staged = joined.select(
         "line_id",
         "file_id",
@@ -84,17 +93,14 @@ def classify_lines(
         is_body.alias("is_body"),
         is_blank.alias("is_blank"),
         (~is_blank & too_many).alias("too_many_fields"),
-        field("region").alias("region_text"),
-        field("date").alias("date_text"),
-        field("datetime").alias("time_text"),
-        field("solar_production_mw").alias("solar_text"),
-        field("consumption_mw").alias("consumption_text"),
+        *[field(key).alias(key) for key in fields],
     )
     is_row = F.col("is_body") & ~F.col("is_blank") & ~F.col("too_many_fields")
-    return staged.withColumns({
-        "is_row": is_row,
-        "is_repeated_header": is_row & F.coalesce(F.col("date_text") == header["date"], F.lit(False)),
-    })
+    if repeated_header_key is None:
+        repeated = F.lit(False)
+    else:
+        repeated = is_row & F.coalesce(F.col(repeated_header_key) == F.lit(fields[repeated_header_key]), F.lit(False))
+    return staged.withColumns({"is_row": is_row, "is_repeated_header": repeated})
 
 
 def readings_from_classified(classified: DataFrame) -> DataFrame:
