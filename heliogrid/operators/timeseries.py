@@ -25,7 +25,6 @@ from heliogrid.operators.cleaning import dedup_mean
 # instead of exploding one key into millions of grid rows.
 DEFAULT_MAX_GAP_HOURS = 24 * 3660
 
-_ONE_HOUR = F.expr("INTERVAL 1 HOUR")
 
 
 def hourly_means(df: DataFrame, keys: Sequence[str], ts: str, columns: Sequence[str]) -> DataFrame:
@@ -44,7 +43,7 @@ def _grid_hours(hourly: DataFrame, keys: Sequence[str], ts: str, max_gap_hours:
     return F.when(
         gap > F.lit(max_gap_hours),
         F.raise_error(F.lit(f"gap between readings exceeds {max_gap_hours} hours")),
-    ).otherwise(F.sequence(F.col(ts), last_hour, _ONE_HOUR))
+    ).otherwise(F.sequence(F.col(ts), last_hour, F.expr("INTERVAL 1 HOUR")))
 
 
 def fill_hour_grid(

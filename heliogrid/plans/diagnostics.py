@@ -3,14 +3,12 @@ duplicate payloads."""
 
 from __future__ import annotations
 
-import unicodedata
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from heliogrid.functions.time import add_hours, utc_hour_of_day
+from heliogrid.functions.workers import normal_names
 from heliogrid.operators import stats
 from heliogrid.plans import feeds
 from heliogrid.plans import hourly as H
@@ -73,10 +71,9 @@ def regional_peak_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     return stats.argmax_hour(means, ["region"], "hour", "mean")
 
 
-@F.pandas_udf(T.StringType())
-def normal_name(names: pd.Series) -> pd.Series:
-    """NFC form, surrounding white space removed, lower-cased by Unicode rules."""
-    return names.map(lambda s: None if s is None else unicodedata.normalize("NFC", s).strip().lower())
+def normal_name(names) -> "F.Column":
+    """Pandas UDF: the normal form of each name (see ``normal_names``)."""
+    return F.pandas_udf(normal_names, T.StringType())(names)
 
 
 def spelling_variants(readings: DataFrame) -> DataFrame:

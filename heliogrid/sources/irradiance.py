@@ -16,12 +16,13 @@ ARRAYS = {
 }
 
 
-def extract_irradiance_points(payloads: DataFrame) -> DataFrame:
+def extract_irradiance_points(payloads: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per array position of each site object.
 
     The four arrays must have the same length; a NULL ``hourly`` or arrays of
     unequal length fail the job with a clear message instead of being padded.
     Times have no offset and are taken as UTC; NaN values become NULL.
+    Columns named in ``keep`` are carried through after the others.
     """
     h = F.col("hourly")
     times = h.getField("time")
@@ -46,11 +47,12 @@ def extract_irradiance_points(payloads: DataFrame) -> DataFrame:
             )
         ),
     ).otherwise(zipped)
-    points = payloads.select("payload_id", "site_id", F.posexplode(checked).alias("position", "p"))
+    points = payloads.select("payload_id", "site_id", *keep, F.posexplode(checked).alias("position", "p"))
     return points.select(
         "payload_id",
         "site_id",
         F.col("position").cast("int").alias("position"),
         parse_naive_utc("p.time", "irradiance time").alias("timestamp"),
         *[nan_to_null(F.col(f"p.{name}")).alias(name) for name in ARRAYS],
+        *keep,
     )
