@@ -38,5 +38,12 @@ def unquote(field, quote: str = '"') -> Column:
 
 
 def split_fields(line, sep: str = ";", quote: str = '"') -> Column:
-    """Unquoted fields of a line as array<string>."""
-    return F.transform(raw_fields(line, sep, quote), lambda f: unquote(f, quote))
+    """Unquoted fields of a line as array<string>.
+
+    A line without any quote character is split directly on the separator;
+    only lines with quotes take the regular-expression path.
+    """
+    line = F.col(line) if isinstance(line, str) else line
+    quoted = F.transform(raw_fields(line, sep, quote), lambda f: unquote(f, quote))
+    plain = F.split(line, re.escape(sep), -1)
+    return F.when(F.instr(line, quote) == 0, plain).otherwise(quoted)

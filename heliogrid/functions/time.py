@@ -10,42 +10,40 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# ISO formats accepted for instants with an offset ('T' or space between date and time).
-OFFSET_FORMATS = [
-    "yyyy-MM-dd'T'HH:mm:ssXXX",
-    "yyyy-MM-dd HH:mm:ssXXX",
-    "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
-    "yyyy-MM-dd HH:mm:ss.SSSSSSXXX",
-    "yyyy-MM-dd'T'HH:mmXXX",
-    "yyyy-MM-dd HH:mmXXX",
-]
-
-# ISO formats accepted for naive times, which are taken as UTC.
-NAIVE_FORMATS = [
-    "yyyy-MM-dd'T'HH:mm",
-    "yyyy-MM-dd'T'HH:mm:ss",
-    "yyyy-MM-dd HH:mm",
-    "yyyy-MM-dd HH:mm:ss",
-]
+# Shape of ISO text with an offset: date, 'T' or space, hours and minutes,
+# optional seconds and fraction, then 'Z' or a +HH:MM offset.
+OFFSET_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}(:[0-9]{2}([.][0-9]{1,9})?)?(Z|[+-][0-9]{2}:[0-9]{2})$"
+
+# Shape of naive ISO text, which is taken as UTC.
+NAIVE_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}(:[0-9]{2}([.][0-9]{1,9})?)?$"
 
 
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _with_seconds(text: Column) -> Column:
+    """Inserts ':00' after 'yyyy-MM-ddTHH:mm' when the seconds are missing,
+    since the cast needs seconds before a zone."""
+    return F.when(text.substr(17, 1) == ":", text).otherwise(
+        F.concat(text.substr(1, 16), F.lit(":00"), text.substr(17, 64))
+    )
+
+
 def try_parse_instant(text) -> Column:
-    """ISO text with an offset to a UTC instant; NULL when it does not parse."""
+    """ISO text with an offset to a UTC instant; NULL when it does not parse.
+
+    An anchored shape check followed by Spark's own timestamp cast: one
+    linear pass per value, with no exception raised for text that fails.
+    """
     text = _col(text)
-    return F.coalesce(*[F.try_to_timestamp(text, F.lit(fmt)) for fmt in OFFSET_FORMATS])
+    return F.when(text.rlike(OFFSET_SHAPE), _with_seconds(text).try_cast("timestamp"))
 
 
 def try_parse_naive_utc(text) -> Column:
     """Naive ISO text taken as UTC; NULL when it does not parse."""
     text = _col(text)
-    with_offset = F.concat(text, F.lit("+00:00"))
-    return F.coalesce(
-        *[F.try_to_timestamp(with_offset, F.lit(fmt + "XXX")) for fmt in NAIVE_FORMATS]
-    )
+    return F.when(text.rlike(NAIVE_SHAPE), F.concat(_with_seconds(text), F.lit("Z")).try_cast("timestamp"))
 
 
 def strict(parsed: Column, text, what: str) -> Column:

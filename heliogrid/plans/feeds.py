@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from heliogrid.session import pin_utc
 from heliogrid.sources.generation import extract_solar_generation as _extract_solar
 from heliogrid.sources.irradiance import extract_irradiance_points as _extract_irradiance
-from heliogrid.sources.landed import read_landed
+from heliogrid.sources.landed import read_landed, spread
 from heliogrid.sources.regional import parse_regional_lines as _parse_regional
 
 
@@ -18,17 +18,17 @@ def national_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def irradiance_points(spark: SparkSession, data_dir: str) -> DataFrame:
     pin_utc(spark)
-    return _extract_irradiance(read_landed(spark, data_dir, "irradiance_payloads"))
+    return _extract_irradiance(spread(read_landed(spark, data_dir, "irradiance_payloads")))
 
 
 def regional_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     pin_utc(spark)
-    return _parse_regional(read_landed(spark, data_dir, "regional_export_lines"))
+    return _parse_regional(regional_lines(spark, data_dir))
 
 
 def regional_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     pin_utc(spark)
-    return read_landed(spark, data_dir, "regional_export_lines")
+    return spread(read_landed(spark, data_dir, "regional_export_lines"))
 
 
 def landed_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from heliogrid.functions.time import parse_instant
 from heliogrid.functions.values import to_decimal
@@ -65,3 +66,26 @@ def read_dataset_csv(spark: SparkSession, path: str) -> DataFrame:
         parse_instant("timestamp__text", "dataset time").alias("timestamp"),
         *[to_decimal(f"{m}__text").alias(m) for m in MEASURES],
     )
+
+
+def _with_file_ids(df: DataFrame) -> DataFrame:
+    return df.withColumn("file_id", F.xxhash64(F.col("_metadata.file_path")))
+
+
+def read_generation_json(spark: SparkSession, path: str) -> DataFrame:
+    """Landed generation responses (one JSON document per file) as payload rows
+    with a file_id derived from the file path."""
+    from heliogrid.schemas import GENERATION_PAYLOADS
+
+    schema = T.StructType([f for f in GENERATION_PAYLOADS.fields if f.name != "file_id"])
+    return _with_file_ids(spark.read.schema(schema).option("multiLine", "true").json(path))
+
+
+def read_irradiance_json(spark: SparkSession, path: str) -> DataFrame:
+    """Landed weather responses as one row per site object: a file holds one
+    object or a list of them. Rows get a payload_id and file_id from the file."""
+    from heliogrid.schemas import IRRADIANCE_PAYLOADS
+
+    schema = T.StructType([f for f in IRRADIANCE_PAYLOADS.fields if f.name not in ("payload_id", "file_id")])
+    df = _with_file_ids(spark.read.schema(schema).option("multiLine", "true").json(path))
+    return df.withColumn("payload_id", F.monotonically_increasing_id())

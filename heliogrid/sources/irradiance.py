@@ -31,11 +31,9 @@ def extract_irradiance_points(payloads: DataFrame, keep: tuple[str, ...] = ()) -
     bad = h.isNull() | times.isNull()
     for arr in arrays.values():
         bad = bad | arr.isNull() | (F.size(arr) != n)
-    zipped = F.transform(
-        times,
-        lambda t, i: F.struct(
-            t.alias("time"), *[arr[i].alias(name) for name, arr in arrays.items()]
-        ),
+    # Lengths are checked below, so arrays_zip never pads; the cast names the fields.
+    zipped = F.arrays_zip(times, *arrays.values()).cast(
+        "array<struct<time:string," + ",".join(f"{name}:double" for name in arrays) + ">>"
     )
     checked = F.when(
         bad,

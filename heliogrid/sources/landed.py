@@ -15,3 +15,17 @@ def read_landed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one landed table with its declared schema (never inferred)."""
     schema = LANDED_TABLES[name]
     return spark.read.schema(schema).parquet(table_path(data_dir, name))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over all cores when it has fewer partitions than cores.
+
+    Parsing raw lines and exploding payload arrays is CPU-bound; a table of
+    a few large row groups would otherwise be parsed by a few tasks. Large
+    inputs already have more partitions than cores and are left alone, so no
+    shuffle is added where the scan is parallel by itself.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
