@@ -33,7 +33,7 @@ def peak_hours(dataset: DataFrame, columns: list[str]) -> DataFrame:
 
 def peak_hour_by_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """UTC hour of day with the highest mean of each feed's solar signal."""
-    return peak_hours(H.build_hourly_dataset(spark, data_dir), PEAK_COLUMNS)
+    return peak_hours(H.materialized_dataset(spark, data_dir), PEAK_COLUMNS)
 
 
 def lag_scan(dataset: DataFrame, lags: range = range(-3, 4)) -> DataFrame:
@@ -59,7 +59,7 @@ def lag_scan(dataset: DataFrame, lags: range = range(-3, 4)) -> DataFrame:
 
 
 def irradiance_lag_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    return lag_scan(H.build_hourly_dataset(spark, data_dir))
+    return lag_scan(H.materialized_dataset(spark, data_dir))
 
 
 def regional_peak_hour(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -205,6 +205,19 @@ def build_hourly_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_hourly(nat, irr, reg).dataset
 
 
+def materialized_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hourly dataset checkpointed to the shared folder.
+
+    Reports that read the dataset several times (statistics joined back to
+    their rows, scalar subqueries) start from this copy: it has one row per
+    hour of the period, so writing it is cheap, and it cuts the lineage back
+    to the raw feeds.
+    """
+    from heliogrid.session import materialize
+
+    return materialize(build_hourly_dataset(spark, data_dir))
+
+
 def complete_hourly_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly rows with no NULL in any column (the model input)."""
     return build_hourly_dataset(spark, data_dir).dropna(how="any")

@@ -91,16 +91,17 @@ def zscores_of(dataset: DataFrame) -> DataFrame:
 
 def describe_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """count, min, max, mean, exact median and sample sd of each measure."""
-    return describe_dataset(H.build_hourly_dataset(spark, data_dir))
+    return describe_dataset(H.materialized_dataset(spark, data_dir))
 
 
 def box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tukey hinges, median, whiskers and outlier count of each measure."""
-    return box_dataset(H.build_hourly_dataset(spark, data_dir))
+    return box_dataset(H.materialized_dataset(spark, data_dir))
 
 
 def daily_means(spark: SparkSession, data_dir: str) -> DataFrame:
-    return daily_means_of(H.build_hourly_dataset(spark, data_dir))
+    """Per UTC day, means of ghi and both solar columns over complete hours."""
+    return daily_means_of(H.materialized_dataset(spark, data_dir))
 
 
 def daily_zscores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,15 +117,15 @@ def daily_trend_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hourly_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    return hourly_profile_of(H.build_hourly_dataset(spark, data_dir))
+    return hourly_profile_of(H.materialized_dataset(spark, data_dir))
 
 
 def hourly_long_format(spark: SparkSession, data_dir: str) -> DataFrame:
-    return long_format_of(H.build_hourly_dataset(spark, data_dir))
+    return long_format_of(H.materialized_dataset(spark, data_dir))
 
 
 def hourly_zscores(spark: SparkSession, data_dir: str) -> DataFrame:
-    return zscores_of(H.build_hourly_dataset(spark, data_dir))
+    return zscores_of(H.materialized_dataset(spark, data_dir))
 
 
 def regional_daily_means(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -175,3 +176,52 @@ def approx_hourly_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     with_hour = readings.select(utc_hour_of_day("timestamp").alias("hour"), "solar_production_mw")
     return stats.approx_quantiles(with_hour, ["hour"], "solar_production_mw",
                                   {"q1": 0.25, "median": 0.5, "q3": 0.75})
+
+
+# ------------------------------------------------------------------ the full report
+
+REPORT_SCHEMA = "section string, variable string, key string, metric string, value double"
+
+
+def _long(df: DataFrame, section: str, variable, key, metrics: list[str]) -> DataFrame:
+    """Rows (section, variable, key, metric, value) from a wide statistics table."""
+    wide = df.select(
+        F.lit(section).alias("section"),
+        (variable if not isinstance(variable, str) else F.lit(variable)).cast("string").alias("variable"),
+        (key if not isinstance(key, str) else F.lit(key)).cast("string").alias("key"),
+        *[F.col(m).cast("double").alias(m) for m in metrics],
+    )
+    return wide.unpivot(["section", "variable", "key"], metrics, "metric", "value")
+
+
+def profile_report_of(dataset: DataFrame) -> DataFrame:
+    """Every profiling result of a dataset as one long table: summaries, box
+    statistics, daily means and z-scores, trend, correlations and
+    hour-of-day profiles."""
+    summary = describe_dataset(dataset)
+    box = box_dataset(dataset)
+    daily = daily_means_of(dataset)
+    daily_z = daily_zscores_of(daily)
+    parts = [
+        _long(summary, "summary", F.col("variable"), "", ["n", "min", "max", "mean", "median", "sd"]),
+        _long(box, "box", F.col("variable"), "",
+              ["n", "lower_hinge", "median", "upper_hinge", "lower_whisker", "upper_whisker", "n_outliers"]),
+        _long(daily, "daily_mean", "", F.col("day"), DAILY_COLUMNS + ["n_hours"]),
+        _long(daily_z, "daily_zscore", "", F.col("day"), list(DAILY_Z.values())),
+        _long(daily_trend_of(daily_z), "trend", "national_z~ghi_z", "", ["n", "slope", "intercept"]),
+        _long(daily_correlations_of(daily_z), "correlation", F.col("pair"), "", ["n", "correlation"]),
+        _long(hourly_profile_of(dataset), "hourly_profile", F.col("variable"), F.col("hour"),
+              ["n", "q1", "median", "q3", "lower_whisker", "upper_whisker", "n_outliers"]),
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def profile_dataset_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profile the dataset as written to CSV (read back with the loader's rules)."""
+    from heliogrid.plans.export import read_dataset_csv
+    from heliogrid.session import materialize
+
+    return profile_report_of(materialize(read_dataset_csv(spark, data_dir)))

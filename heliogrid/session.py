@@ -92,15 +92,14 @@ def output_dir(spark: SparkSession, name: str, data_dir: str) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Checkpoint a small result to the shared folder, cutting its lineage so
-    that several actions on it (writing, inspecting, model fitting) neither
-    recompute its plan nor depend on an executor that held it."""
-    path = shared_dir(df.sparkSession)
-    sc = df.sparkSession.sparkContext
-    jdir = sc._jsc.sc().getCheckpointDir()
-    if not jdir.isDefined():
-        sc.setCheckpointDir(path)
-    return df.checkpoint(eager=True)
+    """Write a small result once to a fresh table below the shared folder and
+    read it back, cutting its lineage: several actions on it (writing,
+    inspecting, model fitting) then neither recompute its plan nor depend on
+    an executor that held it. (An eager ``checkpoint`` would run the plan
+    twice, once to count and once to save.)"""
+    path = job_dir(df.sparkSession, "materialized", fresh=True)
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:

@@ -138,14 +138,20 @@ def refresh_batch(spark: SparkSession, state: DatasetState, batch: dict[str, Dat
     state.commit("hourly", _replace(state.read("hourly", version), affected, rows, ["timestamp"]), version)
 
 
-def refresh_dataset(spark: SparkSession, landing_root: str, out_root: str, checkpoint: str) -> DataFrame:
+def refresh_dataset(spark: SparkSession, landing_root: str, out_root: str, checkpoint: str,
+                    deliveries_per_batch: int = 4) -> DataFrame:
     """Keep the stored dataset current over everything landed so far, one
-    micro-batch of landed files at a time, and return it."""
+    micro-batch of deliveries at a time, and return it.
+
+    Each micro-batch costs a fixed number of small jobs (parse, state reads
+    and commits), so several deliveries are taken per batch.
+    """
     state = DatasetState(spark, out_root)
 
     def each(manifest_batch: DataFrame, batch_id: int) -> None:
         parsed = ingest_batch(spark, manifest_batch, batch_id, landing_root, out_root)
         refresh_batch(spark, state, parsed, out_root, batch_id)
 
-    run_to_end(landing_stream(spark, landing_root, "manifest").writeStream.foreachBatch(each), checkpoint)
+    run_to_end(landing_stream(spark, landing_root, "manifest", deliveries_per_batch).writeStream.foreachBatch(each),
+               checkpoint)
     return state.read("hourly").orderBy("timestamp")
