@@ -15,6 +15,7 @@ the join, so the join inputs grow with the period, not with the raw data.
 from __future__ import annotations
 
 import logging
+import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -94,8 +95,14 @@ def join_on_hour(national: DataFrame, irradiance: DataFrame, regional: DataFrame
     return joined.select(*HOURLY_COLUMNS).orderBy("timestamp")
 
 
+def _observation(name: str) -> Observation:
+    """An observation with a name unique to this build, so that two builds
+    combined in one plan do not collide."""
+    return Observation(f"{name}_{uuid.uuid4().hex[:8]}")
+
+
 def _bounds_metrics(df: DataFrame, columns: list[str], name: str) -> tuple[DataFrame, Observation]:
-    obs = Observation(name)
+    obs = _observation(name)
     exprs = []
     for c in columns:
         exprs.append(F.count_if(F.col(c) < 0).alias(f"{c}.negative"))
@@ -140,7 +147,7 @@ def build_hourly(national_points: DataFrame, irradiance_points: DataFrame, readi
         apply_bounds(reg, list(REGIONAL_TOTALS.values()), MAXIMA),
     )
     if observe:
-        build.nulls = Observation("hourly_nulls")
+        build.nulls = _observation("hourly_nulls")
         dataset = dataset.observe(
             build.nulls, *[F.count_if(F.col(c).isNull()).alias(c) for c in HOURLY_COLUMNS]
         )
