@@ -39,7 +39,7 @@ def shared_dir(spark: SparkSession) -> str:
     Jobs write intermediate tables, checkpoints and outputs below it. On a
     cluster the setting must name shared storage. Only a local-mode session
     without the setting gets a fresh private folder, which is then also made
-    the checkpoint folder so later calls agree.
+    the checkpoint folder (``setCheckpointDir``) so later calls agree.
     """
     value = _configured_dir(spark)
     if value:
@@ -50,7 +50,6 @@ def shared_dir(spark: SparkSession) -> str:
             "spark.checkpoint.dir is not set; point it at storage shared by all executors"
         )
     path = tempfile.mkdtemp(prefix="heliogrid-")
-    spark.conf.set("spark.checkpoint.dir", path)
     spark.sparkContext.setCheckpointDir(path)
     return path
 
