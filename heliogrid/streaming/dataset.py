@@ -77,28 +77,37 @@ def _changed_keys(old: DataFrame, new: DataFrame, keys: list[str], values: list[
     return j.where(~same).select(*keys).distinct()
 
 
+def _days(df: DataFrame) -> list:
+    """UTC days a batch touches: a short list, used to prune parsed tables."""
+    return [r[0] for r in df.select(utc_date("timestamp").alias("d")).distinct().collect() if r[0] is not None]
+
+
 def refresh_batch(spark: SparkSession, state: DatasetState, batch: dict[str, DataFrame],
                   out_root: str, version: int) -> None:
     """Apply one batch of parsed rows (``generation``, ``irradiance``,
-    ``regional``) to the state tables and the dataset."""
+    ``regional``) to the state tables and the dataset.
+
+    Parsed rows are re-read only for the UTC days the batch touches, so the
+    work per batch follows the batch, not everything ingested so far.
+    """
     # national
     new_nat = batch["generation"].where(F.col("timestamp").isNotNull())
     nat_hours = new_nat.select(hour_floor("timestamp").alias("timestamp")).distinct()
-    all_nat = read_parsed(spark, out_root, "generation")
+    all_nat = read_parsed(spark, out_root, "generation", _days(new_nat))
     nat_pts = all_nat.join(nat_hours, hour_floor(all_nat["timestamp"]) == nat_hours["timestamp"], "left_semi")
     nat = state.commit("nat_means", _replace(state.read("nat_means", version), nat_hours,
                                              H.national_means(nat_pts), ["timestamp"]), version)
     # irradiance
     new_irr = batch["irradiance"].where(F.col("timestamp").isNotNull())
     irr_hours = new_irr.select(hour_floor("timestamp").alias("timestamp")).distinct()
-    all_irr = read_parsed(spark, out_root, "irradiance")
+    all_irr = read_parsed(spark, out_root, "irradiance", _days(new_irr))
     irr_pts = all_irr.join(irr_hours, hour_floor(all_irr["timestamp"]) == irr_hours["timestamp"], "left_semi")
     irr = state.commit("irr_means", _replace(state.read("irr_means", version), irr_hours,
                                              H.irradiance_means(irr_pts), ["timestamp"]), version)
     # regional
     new_reg = batch["regional"].where(F.col("region").isNotNull() & F.col("timestamp").isNotNull())
     touched = new_reg.select("region", utc_date("timestamp").alias("day")).distinct()
-    all_reg = read_parsed(spark, out_root, "regional")
+    all_reg = read_parsed(spark, out_root, "regional", _days(new_reg))
     reg_rows = all_reg.join(
         touched, (all_reg["region"] == touched["region"]) & (utc_date(all_reg["timestamp"]) == touched["day"]),
         "left_semi",

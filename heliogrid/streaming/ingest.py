@@ -3,8 +3,8 @@
 A stream over the landing manifest drives the work: each micro-batch names
 the deliveries that landed, and ``foreachBatch`` parses their files into the
 three parsed tables and writes one ingest-log row per landed file. Every
-output of batch ``b`` goes to its own ``batch_id=b`` folder, written with
-overwrite, so a batch replayed after a stop rewrites the same rows instead of
+output of batch ``b`` goes to its own ``batch_id=b`` folder (parsed rows
+further by UTC ``day``), written with overwrite, so a batch replayed after a stop rewrites the same rows instead of
 adding them twice; the stream checkpoint records which batches are done.
 """
 
@@ -12,7 +12,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from heliogrid.functions.time import utc_date
+from heliogrid.schemas import IRRADIANCE_POINTS, NATIONAL_POINTS, REGIONAL_READINGS
 from heliogrid.sources.generation import extract_solar_generation
 from heliogrid.sources.irradiance import extract_irradiance_points
 from heliogrid.sources.regional import classify_lines, readings_from_classified
@@ -38,12 +41,29 @@ def parse_deliveries(spark: SparkSession, landing_root: str, groups: list[int])
     }
 
 
+def _with(schema: T.StructType, *fields: T.StructField) -> T.StructType:
+    return T.StructType(list(schema.fields) + list(fields))
+
+
+_DAY = T.StructField("day", T.DateType())
+
+# Declared schemas of the parsed tables (partition column ``day`` last).
+PARSED_SCHEMAS = {
+    "generation": _with(NATIONAL_POINTS, _DAY),
+    "irradiance": _with(IRRADIANCE_POINTS, T.StructField("file_id", T.LongType()), _DAY),
+    "regional": _with(REGIONAL_READINGS, _DAY),
+}
+
+
 def parsed_root(out_root: str, feed: str) -> str:
     return f"{out_root}/parsed/{feed}"
 
 
-def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
-    df.write.mode("overwrite").parquet(f"{root}/batch_id={batch_id}")
+def write_batch(df: DataFrame, root: str, batch_id: int, partition_by: list[str] | None = None) -> None:
+    writer = df.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(f"{root}/batch_id={batch_id}")
 
 
 def ingest_batch(spark: SparkSession, manifest_batch: DataFrame, batch_id: int,
@@ -55,8 +75,8 @@ def ingest_batch(spark: SparkSession, manifest_batch: DataFrame, batch_id: int,
     written = {}
     for feed, df in parsed.items():
         root = parsed_root(out_root, feed)
-        write_batch(df, root, batch_id)
-        written[feed] = spark.read.parquet(f"{root}/batch_id={batch_id}")
+        write_batch(df.withColumn("day", utc_date("timestamp")), root, batch_id, ["day"])
+        written[feed] = spark.read.schema(PARSED_SCHEMAS[feed]).parquet(f"{root}/batch_id={batch_id}")
     counts = None
     for feed, df in written.items():
         c = df.groupBy("file_id").agg(F.count(F.lit(1)).alias("rows_written")).withColumn("feed", F.lit(feed))
@@ -83,5 +103,11 @@ def read_ingest_log(spark: SparkSession, out_root: str) -> DataFrame:
     return spark.read.parquet(f"{out_root}/ingest_log").select("file_id", "feed", "rows_written")
 
 
-def read_parsed(spark: SparkSession, out_root: str, feed: str) -> DataFrame:
-    return spark.read.parquet(parsed_root(out_root, feed)).drop("batch_id")
+def read_parsed(spark: SparkSession, out_root: str, feed: str, days: list | None = None) -> DataFrame:
+    """A parsed table, all batches; with ``days``, only those UTC days are
+    read (partition pruning on the ``day`` folders)."""
+    schema = _with(PARSED_SCHEMAS[feed], T.StructField("batch_id", T.IntegerType()))
+    df = spark.read.schema(schema).parquet(parsed_root(out_root, feed))
+    if days is not None:
+        df = df.where(F.col("day").isin(days))
+    return df.drop("batch_id", "day")
