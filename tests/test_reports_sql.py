@@ -51,3 +51,22 @@ def test_store_is_idempotent(spark, sf001):
     again = export.store_regional_readings(spark, sf001)
     assert again.count() == first
     assert again.groupBy("file_id", "line_no").count().where("count > 1").count() == 0
+
+
+def test_store_adds_new_files_and_keeps_others(spark, sf001, tmp_path):
+    from pyspark.sql import functions as F
+
+    from compare import diff_rows, rows_of_spark
+    from heliogrid.plans import feeds
+
+    readings = feeds.regional_readings(spark, sf001)
+    ids = sorted(r[0] for r in readings.select("file_id").distinct().collect())
+    first, second = ids[: len(ids) // 2], ids[len(ids) // 2:]
+    table = str(tmp_path / "stored")
+    export.store_readings(readings.where(F.col("file_id").isin(first)), table)
+    before = rows_of_spark(export.stored_table(spark, table))
+    export.store_readings(readings.where(F.col("file_id").isin(second)), table)
+    after = export.stored_table(spark, table)
+    assert not diff_rows(rows_of_spark(after.where(F.col("file_id").isin(first))), before)
+    expected = readings.withColumn("day", F.to_date("timestamp")).select(*export.STORED_COLUMNS)
+    assert not diff_rows(rows_of_spark(after), rows_of_spark(expected))
