@@ -31,14 +31,21 @@ def missing_columns(df: DataFrame, source: str) -> list[str]:
 def require_feeds(national: DataFrame, irradiance: DataFrame, regional: DataFrame) -> None:
     """Fail before the merge when a feed lacks a column or has no rows.
 
-    The column check reads only schemas; the emptiness check stops at the
-    first row found.
+    The column check reads only schemas; the emptiness check is one job that
+    stops at the first row of each feed.
     """
-    for source, df in (("national", national), ("irradiance", irradiance), ("regional", regional)):
+    frames = {"national": national, "irradiance": irradiance, "regional": regional}
+    for source, df in frames.items():
         missing = missing_columns(df, source)
         if missing:
             raise FeedCheckError(f"{source} feed lacks columns {missing}")
-        if df.isEmpty():
+    probe = None
+    for source, df in frames.items():
+        one = df.limit(1).select(F.lit(source).alias("source"))
+        probe = one if probe is None else probe.unionByName(one)
+    present = {r["source"] for r in probe.collect()}
+    for source in frames:
+        if source not in present:
             raise FeedCheckError(f"{source} feed has no rows")
 
 

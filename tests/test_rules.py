@@ -169,3 +169,16 @@ def test_regression_metrics(spark):
     assert math.isclose(r["mae"], 0.666667, abs_tol=1e-6)
     assert math.isclose(r["rmse"], 1.154701, abs_tol=1e-6)
     assert math.isclose(r["r2"], -1.0, abs_tol=1e-9)
+
+
+def test_empty_or_incomplete_feed_stops_the_build(spark):
+    from heliogrid.plans.quality import FeedCheckError, require_feeds
+
+    nat = spark.createDataFrame([(ts(1), 5.0)], "timestamp timestamp, solar_production_mw double")
+    irr = spark.createDataFrame([(ts(1), 1.0, 2.0, 3.0)], "timestamp timestamp, ghi double, dni double, dhi double")
+    reg = parse_regional_lines(export_lines(spark))
+    require_feeds(nat, irr, reg)
+    with pytest.raises(FeedCheckError, match="national feed has no rows"):
+        require_feeds(nat.limit(0), irr, reg)
+    with pytest.raises(FeedCheckError, match="irradiance feed lacks columns"):
+        require_feeds(nat, irr.drop("dhi"), reg)
