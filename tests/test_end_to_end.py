@@ -61,3 +61,24 @@ def test_dataset_from_raw_files(spark, tmp_path):
                                "solar_production_mw_csv": 0, "consumption_mw": 0}
     nat_bounds = build.bounds["national"].get
     assert nat_bounds["solar_production_mw.negative"] == 1 and nat_bounds["solar_production_mw.above"] == 1
+
+
+def test_dataset_csv_reader_is_tolerant(spark, tmp_path):
+    from heliogrid.sources.files import read_dataset_csv
+
+    folder = tmp_path / "ds"
+    folder.mkdir()
+    # Made-up dataset file: columns in another order, missing tokens, a line
+    # with one field too many and a blank line.
+    (folder / "part-0.csv").write_text("\n".join([
+        "ghi,timestamp,dni,dhi,solar_production_mw,consumption_mw,solar_production_mw_csv",
+        "1.5,2026-03-01 05:00:00+00:00,ND,0.0,12.0,,7.25",
+        "2.0,2026-03-01 06:00:00+00:00,3.0,N/A,1e3,50000.0,8.0,extra",
+        "",
+        "NaN,2026-03-01 07:00:00+01:00,4.0,1.0,-,60000.0,9.0",
+    ]) + "\n", encoding="utf-8")
+    rows = [tuple(r) for r in read_dataset_csv(spark, str(folder)).orderBy("timestamp").collect()]
+    assert rows == [
+        (dt.datetime(2026, 3, 1, 5), 12.0, 1.5, None, 0.0, 7.25, None),
+        (dt.datetime(2026, 3, 1, 6), None, None, 4.0, 1.0, 9.0, 60000.0),
+    ]
