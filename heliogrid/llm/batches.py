@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from heliogrid.session import job_dir
 
 # Bytes of text that a task works on at once, besides single longer texts.
-TEXT_BYTES = 8_000_000
+TEXT_BYTES = 4_000_000
 
 
 def bounded(batches: Iterator[pa.RecordBatch], column: int, limit: int = TEXT_BYTES) -> Iterator[pa.RecordBatch]:

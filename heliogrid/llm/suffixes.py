@@ -9,7 +9,7 @@ repeat meets at one.
 1. Marked suffixes are range-partitioned by their leading bytes, with splitters
    from a sample. Each bucket sorts its suffixes by several keys and compares
    neighbours: where all windows around a suffix are also in an earlier
-   document they are covered; where only the leading bytes are shared, they
+   document they are covered; where only some of the bytes are shared, they
    stay open. Equal suffixes have equal keys, so none is cut off by a splitter.
 2. The open windows, which lie at the borders of repeats, are compared one by
    one in the same buckets.
@@ -40,8 +40,26 @@ BUCKET_BYTES = 32_000_000
 # Suffixes per bucket that the splitters are taken from.
 SAMPLED = 200
 MIX = (np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F))
-ROWS = "bucket int, covered boolean, ids binary, texts binary, doc binary, key binary, mark binary, start binary, count binary"
-RUNS = "id long, text_hash long, bucket int, start int, count int, open boolean"
+# What is known of a suffix, or of a single window: its document and the hash
+# of its text, the windows from ``start`` on, of which the first ``before`` lie
+# well before the suffix, and hashes: ``key`` to sort by, ``mark`` of all bytes
+# around, ``left`` and ``right`` of the bytes that either half of the windows share.
+ENTRY = {
+    "id": np.int64,
+    "text": np.int32,
+    "key": np.uint64,
+    "mark": np.uint32,
+    "left": np.uint16,
+    "right": np.uint16,
+    "start": np.uint32,
+    "count": np.uint8,
+    "before": np.uint8,
+}
+PARTS = list(ENTRY)[2:]
+# All that a suffix needs once it is known to be covered.
+COVERED = ("doc", "start", "count")
+ROWS = "bucket int, covered boolean, ids binary, texts binary, doc binary, " + ", ".join(f"{n} binary" for n in PARTS)
+RUNS = "id long, text_hash int, bucket int, start int, count int, open boolean"
 
 
 def raw(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -94,12 +112,19 @@ def marked_suffixes(data: np.ndarray, bounds: np.ndarray, length: int) -> dict[s
     kept = first <= last
     first, last, doc = first[kept], last[kept], doc[kept]
     suffix = (least[first] & np.uint64(2**32 - 1)).astype(np.int64)
+    half = (length - GRAM) // 2
+    before = np.clip(suffix - half - first + 1, 0, last - first + 1)
+    size = np.full(len(first), GRAM + half)
     return {
         "doc": doc,
         "key": (words[suffix] & ~np.uint64(2**32 - 1)) | (grams[suffix] & np.uint64(2**32 - 1)),
-        "mark": digest(words, first, last - first + length, 2 * length - GRAM),
+        "mark": digest(words, first, last - first + length, 2 * length - GRAM).astype(np.uint32),
+        # Only compared where some windows hold these bytes.
+        "left": digest(words, np.maximum(suffix - half, 0), size, GRAM + half).astype(np.uint16),
+        "right": digest(words, np.minimum(suffix, len(data) - GRAM - half), size, GRAM + half).astype(np.uint16),
         "start": first - bounds[doc],
         "count": last - first + 1,
+        "before": before,
     }
 
 
@@ -127,10 +152,9 @@ def packed(entries: dict[str, np.ndarray], bucket: np.ndarray, ids: np.ndarray,
         mine = order[a:b]
         docs, doc = np.unique(entries["doc"][mine], return_inverse=True)
         row = [int(bucket[mine[0]]), covered, ids[docs].tobytes(), texts[docs].tobytes(), doc.astype(np.uint32).tobytes()]
-        for name, kind in (("key", np.uint64), ("mark", np.uint64), ("start", np.uint32), ("count", np.uint8)):
-            row.append(entries[name][mine].astype(kind).tobytes() if name in entries else b"")
+        row += [entries[n][mine].astype(ENTRY[n]).tobytes() if n in entries else b"" for n in PARTS]
         rows.append(row)
-    kinds = [pa.int32(), pa.bool_()] + [pa.binary()] * 7
+    kinds = [pa.int32(), pa.bool_()] + [pa.binary()] * (3 + len(PARTS))
     names = [c.split()[0] for c in ROWS.split(", ")]
     return pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], type=k) for i, k in enumerate(kinds)], names=names)
 
@@ -140,13 +164,15 @@ def unpacked(table: pa.Table, covered: bool) -> dict[str, np.ndarray]:
     for row in table.filter(pc.equal(table["covered"], covered)).to_pylist():
         doc = np.frombuffer(row["doc"], dtype=np.uint32)
         parts["id"].append(np.frombuffer(row["ids"], dtype=np.int64)[doc])
-        parts["text"].append(np.frombuffer(row["texts"], dtype=np.int64)[doc])
-        for name in ("key", "mark", "start", "count"):
+        parts["text"].append(np.frombuffer(row["texts"], dtype=np.int32)[doc])
+        for name in COVERED[1:] if covered else PARTS:
             parts[name].append(np.frombuffer(row[name], dtype=ENTRY[name]))
     return {n: np.concatenate(p) for n, p in parts.items()}
 
 
-ENTRY = {"id": np.int64, "text": np.int64, "key": np.uint64, "mark": np.uint64, "start": np.uint32, "count": np.uint8}
+def shared_by_ids(ids: np.ndarray, *keys: np.ndarray) -> np.ndarray:
+    """Which entries have an equal one with another id."""
+    return found_earlier(ids, *keys) | found_earlier(-ids, *keys)
 
 
 def runs(bucket: int, groups: list[tuple[dict[str, np.ndarray], np.ndarray, bool]]) -> pa.Table:
@@ -171,21 +197,23 @@ def runs(bucket: int, groups: list[tuple[dict[str, np.ndarray], np.ndarray, bool
 def compare_suffixes(key: tuple, table: pa.Table) -> pa.Table:
     """Sort one bucket's suffixes and tell which windows are covered or open."""
     mine, earlier = unpacked(table, False), unpacked(table, True)
-    covered = found_earlier(mine["id"], mine["key"], mine["mark"])
-    rest = np.flatnonzero(~covered)
-    order = rest[np.lexsort((mine["id"][rest], mine["key"][rest]))]
-    new = np.flatnonzero(np.diff(mine["key"][order], prepend=~mine["key"][order[:1]]) != 0)
-    is_open = np.zeros(len(covered), dtype=bool)
-    if len(order):
-        ids, ends = mine["id"][order], np.append(new[1:], len(order))
-        is_open[order] = np.repeat(ids[new] < ids[ends - 1], ends - new)
-    return runs(key[0].as_py(), [(mine, covered, False), (earlier, np.ones(len(earlier["id"]), bool), False), (mine, is_open, True)])
+    covered = found_earlier(mine["id"], mine["key"], mine["mark"], mine["left"], mine["right"])
+    rest = {n: v[~covered] for n, v in mine.items()}
+    halves = []
+    for side, chosen in (("left", rest["before"] > 0), ("right", rest["before"] < rest["count"])):
+        half = {n: v[chosen] for n, v in rest.items()}
+        if side == "left":
+            half["count"] = half["before"]
+        else:
+            half["start"], half["count"] = half["start"] + half["before"], half["count"] - half["before"]
+        halves.append((half, shared_by_ids(half["id"], half["key"], half[side]), True))
+    return runs(key[0].as_py(), [(mine, covered, False), (earlier, np.ones(len(earlier["id"]), bool), False), *halves])
 
 
 def compare_windows(key: tuple, table: pa.Table) -> pa.Table:
     """Tell which of one bucket's single windows are covered, in runs."""
     mine, earlier = unpacked(table, False), unpacked(table, True)
-    covered = found_earlier(mine["id"], mine["mark"])
+    covered = found_earlier(mine["id"], mine["key"])
     joined = {n: np.concatenate([mine[n][covered], earlier[n]]) for n in ("id", "text", "start")}
     order = np.lexsort((joined["start"], joined["text"], joined["id"]))
     joined = {n: v[order] for n, v in joined.items()}
@@ -225,16 +253,16 @@ def repeated_runs(scratch: Scratch, texts: DataFrame, length: int) -> DataFrame:
         for whole in bounded(batches, 0):
             ids, texts_ = (whole.column(i).to_numpy(zero_copy_only=False) for i in (1, 2))
             parts, done = [], 0
-            for batch in bounded(iter([whole]), 0, 1_000_000):
+            for batch in bounded(iter([whole]), 0, 250_000):
                 parts.append(marked_suffixes(*raw(batch.column(0)), length))
                 parts[-1]["doc"] += done
                 done += batch.num_rows
             mine = {n: np.concatenate([p[n] for p in parts]) for n in parts[0]}
-            covered = found_earlier(ids[mine["doc"]], mine["key"], mine["mark"])
+            covered = found_earlier(ids[mine["doc"]], mine["key"], mine["mark"], mine["left"], mine["right"])
             bucket = np.searchsorted(limits.value, mine["key"], side="right")
             for state in (False, True):
                 chosen = covered == state
-                yield packed({n: v[chosen] for n, v in mine.items() if not state or n in ("doc", "start", "count", "key", "mark")}, bucket[chosen], ids, texts_, state)
+                yield packed({n: v[chosen] for n, v in mine.items() if not state or n in COVERED}, bucket[chosen], ids, texts_, state)
 
     found = scratch.save(texts.mapInArrow(suffixes, ROWS).groupBy("bucket").applyInArrow(compare_suffixes, RUNS))
     by_text = (
@@ -242,7 +270,7 @@ def repeated_runs(scratch: Scratch, texts: DataFrame, length: int) -> DataFrame:
     )
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in bounded(batches, 0, 4_000_000):
+        for batch in bounded(batches, 0, 1_000_000):
             data, bounds = raw(batch.column(0))
             ids, texts_ = (batch.column(i).to_numpy(zero_copy_only=False) for i in (1, 2))
             lists = batch.column(3)
@@ -253,11 +281,11 @@ def repeated_runs(scratch: Scratch, texts: DataFrame, length: int) -> DataFrame:
             start = start[each] + np.arange(len(each)) - np.repeat(np.cumsum(count) - count, count)
             doc, bucket = doc[each], bucket[each]
             mark = digest(eights(data), start + bounds[doc], np.full(len(doc), length), length)
-            mine = {"doc": doc, "key": mark, "mark": mark, "start": start, "count": np.ones(len(doc), np.int64)}
+            mine = {"doc": doc, "key": mark, "start": start, "count": np.ones(len(doc), np.int64)}
             covered = found_earlier(ids[doc], mark)
             for state in (False, True):
                 chosen = covered == state
-                yield packed({n: v[chosen] for n, v in mine.items()}, bucket[chosen], ids, texts_, state)
+                yield packed({n: v[chosen] for n, v in mine.items() if not state or n in COVERED}, bucket[chosen], ids, texts_, state)
 
     at_borders = (
         texts.join(by_text, ["id", "text_hash"])
@@ -293,11 +321,13 @@ def remove_repeats(df: DataFrame, key: str = "doc_id", text: str = "text", lengt
     scratch = Scratch(df.sparkSession, "suffixes")
     rest = df.drop("kept", "removed")
     source = F.coalesce(F.col(f"`{text}`"), F.lit(""))
-    texts = rest.select(source.alias("text"), F.col(f"`{key}`").cast("long").alias("id"), F.xxhash64(source).alias("text_hash"))
+    # Tells apart texts of one id.
+    text_hash = F.hash(source)
+    texts = rest.select(source.alias("text"), F.col(f"`{key}`").cast("long").alias("id"), text_hash.alias("text_hash"))
     found = repeated_runs(scratch, texts.filter("id is not null"), length)
     found = found.groupBy("id", "text_hash").agg(F.collect_list(F.struct("start", "count")).alias("__runs"))
     found = found.select(F.col("id").alias("__id"), F.col("text_hash").alias("__text_hash"), "__runs")
-    joined = rest.join(found, (F.col(f"`{key}`").cast("long") == F.col("__id")) & (F.xxhash64(source) == F.col("__text_hash")), "left")
+    joined = rest.join(found, (F.col(f"`{key}`").cast("long") == F.col("__id")) & (text_hash == F.col("__text_hash")), "left")
     joined = joined.select(*[F.col(f"`{c}`") for c in rest.columns], "__runs")
     place = rest.columns.index(text)
     span = T.StructType([T.StructField("start", T.IntegerType(), False), T.StructField("end", T.IntegerType(), False)])
