@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from heliogrid.session import job_dir
 
@@ -27,6 +28,14 @@ def bounded(batches: Iterator[pa.RecordBatch], column: int, limit: int = TEXT_BY
             start = stop
 
 
+def map_batches(df: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: T.StructType | str) -> DataFrame:
+    """``mapInArrow`` for tables of long texts. Spark cuts batches by rows and
+    at a size that suits short ones; executors hold several batches at a time,
+    so the session's limit on their size is set to ``TEXT_BYTES``."""
+    df.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(TEXT_BYTES))
+    return df.mapInArrow(function, schema)
+
+
 class Scratch:
     """Tables that one run writes below the shared folder and reads back.
 

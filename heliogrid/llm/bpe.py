@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from heliogrid.llm.batches import bounded
+from heliogrid.llm.batches import bounded, map_batches
 
 # Rank of a pair that no merge joins.
 NO_RANK = np.int32(2**31 - 1)
@@ -262,7 +262,7 @@ def encode_texts(df: DataFrame, tokenizer: str, text: str = "text", ids: str = "
             column = pa.ListArray.from_arrays(offsets, pa.array(values, type=pa.int32()))
             yield pa.RecordBatch.from_arrays([*batch.columns, column], names=[*batch.schema.names, ids])
 
-    return rest.mapInArrow(encode, schema)
+    return map_batches(rest, encode, schema)
 
 
 def decode_ids(df: DataFrame, tokenizer: str, ids: str = "ids", text: str = "decoded") -> DataFrame:

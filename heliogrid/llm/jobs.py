@@ -12,7 +12,18 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from heliogrid.llm import bpe, packing, secrets, simhash, suffixes, toxicity
+from heliogrid.llm import (
+    bpe,
+    metric_join,
+    metric_search,
+    packing,
+    secrets,
+    sharding,
+    simhash,
+    suffixes,
+    toxicity,
+    url_filter,
+)
 from heliogrid.sources.landed import table_path
 
 
@@ -107,3 +118,35 @@ def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+# Which hosts and language sections of the corpus are left out.
+PAGE_RULES = [
+    url_filter.Rule("net", "/", blocks=True),
+    url_filter.Rule("example.net", "/en/", blocks=False),
+    url_filter.Rule("example.com", "/de/", blocks=True),
+    url_filter.Rule("org", "/fr/", blocks=False),
+]
+SHARDS = [f"shard-{i:03}" for i in range(128)]
+
+
+def filter_page_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page's host, path, deciding rule and verdict."""
+    judged = url_filter.judge_addresses(read_table(spark, data_dir, "pages").select("page_id", "url"), PAGE_RULES)
+    return judged.select("page_id", "host", "path", "rule", "verdict")
+
+
+def place_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's slot and one of 128 shards, by its id."""
+    return sharding.with_shards(read_table(spark, data_dir, "documents").select("doc_id"), SHARDS)
+
+
+def search_similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five highest inner products for every fiftieth vector."""
+    return metric_search.highest_products(read_table(spark, data_dir, "embeddings"), "vec_id % 50 = 0", k=5)
+
+
+def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's links at a cosine of 0.9 or more, and its group's smallest id."""
+    found = metric_join.near_vectors(read_table(spark, data_dir, "embeddings"), least_cosine=0.9)
+    return found.withColumnRenamed("component", "component_id")

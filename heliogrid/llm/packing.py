@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from heliogrid.llm.batches import bounded
+from heliogrid.llm.batches import bounded, map_batches
 from heliogrid.llm.bpe import Encoder, read_vocabulary
 
 PIECE_FIELDS = [
@@ -76,7 +76,7 @@ def pack_documents(
             yield pa.RecordBatch.from_arrays(columns, names=schema.names)
 
     return (
-        source.mapInArrow(pack, schema)
+        map_batches(source, pack, schema)
         .withColumn("sequence_id", F.monotonically_increasing_id())
         .withColumn("offset", F.lit(0).cast("long"))
     )

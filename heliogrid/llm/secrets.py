@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from heliogrid.llm.batches import bounded
+from heliogrid.llm.batches import bounded, map_batches
 
 KINDS = ("assign", "access", "hex")
 SPANS = T.ArrayType(
@@ -166,7 +166,7 @@ def with_secrets(df: DataFrame, text: str = "text", spans: str = "secrets") -> D
             ]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(rows, type=kind)], names=schema.names)
 
-    return rest.mapInArrow(find, schema)
+    return map_batches(rest, find, schema)
 
 
 def mask_secrets(df: DataFrame, text: str = "text", mask: str = "[secret]") -> DataFrame:
@@ -189,4 +189,4 @@ def mask_secrets(df: DataFrame, text: str = "text", mask: str = "[secret]") -> D
             texts = pa.array([masked(t) for t in batch.column(place).to_pylist()], type=batch.column(place).type)
             yield batch.set_column(place, batch.schema.field(place), texts)
 
-    return df.mapInArrow(replace, df.schema)
+    return map_batches(df, replace, df.schema)

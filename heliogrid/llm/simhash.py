@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from heliogrid.llm.batches import Scratch, bounded
+from heliogrid.llm.batches import Scratch, bounded, map_batches
 from heliogrid.llm.components import components
 
 SEED = 42
@@ -59,7 +59,7 @@ def with_fingerprints(df: DataFrame, text: str = "text", words_per_shingle: int
             values = [fingerprint_of(t, words_per_shingle) for t in batch.column(place).to_pylist()]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(values, type=pa.int64())], names=schema.names)
 
-    return rest.mapInArrow(compute, schema)
+    return map_batches(rest, compute, schema)
 
 
 def variant_masks(distance: int) -> list[int]:

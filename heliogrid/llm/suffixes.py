@@ -31,7 +31,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from heliogrid.llm.batches import Scratch, bounded
+from heliogrid.llm.batches import Scratch, bounded, map_batches
 
 # Leading bytes by which suffixes are compared.
 GRAM = 16
@@ -240,7 +240,7 @@ def splitters(texts: DataFrame, length: int) -> np.ndarray:
             keys = marked_suffixes(*raw(batch.column(0)), length)["key"][::50]
             yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64))], names=["key"])
 
-    rows = texts.select("text").sample(share, seed=1).mapInArrow(sample, "key long").toPandas()
+    rows = map_batches(texts.select("text").sample(share, seed=1), sample, "key long").toPandas()
     keys = np.sort(rows["key"].to_numpy(dtype=np.int64).view(np.uint64))
     return np.unique(keys[np.linspace(0, len(keys) - 1, buckets + 1).astype(int)[1:-1]]) if len(keys) else keys
 
@@ -264,7 +264,7 @@ def repeated_runs(scratch: Scratch, texts: DataFrame, length: int) -> DataFrame:
                 chosen = covered == state
                 yield packed({n: v[chosen] for n, v in mine.items() if not state or n in COVERED}, bucket[chosen], ids, texts_, state)
 
-    found = scratch.save(texts.mapInArrow(suffixes, ROWS).groupBy("bucket").applyInArrow(compare_suffixes, RUNS))
+    found = scratch.save(map_batches(texts, suffixes, ROWS).groupBy("bucket").applyInArrow(compare_suffixes, RUNS))
     by_text = (
         found.filter("open").groupBy("id", "text_hash").agg(F.collect_list(F.struct("bucket", "start", "count")).alias("runs"))
     )
@@ -287,13 +287,8 @@ def repeated_runs(scratch: Scratch, texts: DataFrame, length: int) -> DataFrame:
                 chosen = covered == state
                 yield packed({n: v[chosen] for n, v in mine.items() if not state or n in COVERED}, bucket[chosen], ids, texts_, state)
 
-    at_borders = (
-        texts.join(by_text, ["id", "text_hash"])
-        .select("text", "id", "text_hash", "runs")
-        .mapInArrow(windows, ROWS)
-        .groupBy("bucket")
-        .applyInArrow(compare_windows, RUNS)
-    )
+    with_open = texts.join(by_text, ["id", "text_hash"]).select("text", "id", "text_hash", "runs")
+    at_borders = map_batches(with_open, windows, ROWS).groupBy("bucket").applyInArrow(compare_windows, RUNS)
     return found.filter("not open").unionByName(at_borders).select("id", "text_hash", "start", "count")
 
 
@@ -356,4 +351,4 @@ def remove_repeats(df: DataFrame, key: str = "doc_id", text: str = "text", lengt
                 [*batch.columns[:-1], pa.array(kept, type=pa.binary()), pa.array(removed, type=spans)], names=schema.names
             )
 
-    return joined.mapInArrow(cut, schema)
+    return map_batches(joined, cut, schema)

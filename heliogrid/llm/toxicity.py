@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from heliogrid.llm.batches import bounded
+from heliogrid.llm.batches import bounded, map_batches
 
 ORDER = 4
 DECAY = np.float32(0.6)
@@ -153,7 +153,7 @@ def count_stems(texts: DataFrame) -> DataFrame:
                 names=["stem", "toxic", "clean"],
             )
 
-    counted = texts.select("text", "label").mapInArrow(count, "stem string, toxic long, clean long")
+    counted = map_batches(texts.select("text", "label"), count, "stem string, toxic long, clean long")
     return counted.groupBy("stem").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
 
 
@@ -217,7 +217,7 @@ def with_kernels(texts: DataFrame, landmarks: list[str]) -> DataFrame:
             rows = pa.array(kernels.of(batch.column(0).to_pylist()).tolist(), type=pa.list_(pa.float64()))
             yield pa.RecordBatch.from_arrays([batch.column(1), rows], names=["label", "kernels"])
 
-    return texts.select("text", "label").mapInArrow(compute, "label int, kernels array<double>")
+    return map_batches(texts.select("text", "label"), compute, "label int, kernels array<double>")
 
 
 def sample_labelled(docs: DataFrame, labels: DataFrame, key: str = "doc_id", label: str = "toxic", per_label: int = 3000) -> DataFrame:
@@ -245,4 +245,4 @@ def with_toxicity(df: DataFrame, model: Model, text: str = "text", score: str =
             values = model.scores(kernels.of(batch.column(place).to_pylist()))
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(values)], names=schema.names)
 
-    return rest.mapInArrow(compute, schema)
+    return map_batches(rest, compute, schema)
