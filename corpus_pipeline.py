@@ -23,10 +23,11 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the document with the smallest id of every near-identical group.
-    Documents without an id stay, as nothing names their group."""
+    Rows that repeat its id and text are that document. Documents without an
+    id stay, as nothing ranks them."""
     groups = simhash.near_duplicates(docs, words_per_shingle=3, max_distance=2)
-    later = groups.filter(F.col("doc_id") != F.col("component")).select("doc_id").distinct()
-    return docs.join(later, "doc_id", "left_anti").select(docs.columns)
+    later = groups.filter(F.col("doc_id") != F.col("component")).select("doc_id", F.col("text_hash").alias("__hash")).distinct()
+    return docs.withColumn("__hash", F.xxhash64("text")).join(later, ["doc_id", "__hash"], "left_anti").select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -96,7 +96,8 @@ def fingerprint_links(fingerprints: DataFrame, max_distance: int) -> DataFrame:
 def near_duplicates(
     df: DataFrame, key: str = "doc_id", text: str = "text", words_per_shingle: int = 3, max_distance: int = 2
 ) -> DataFrame:
-    """(key, fingerprint, component): for every row, the smallest key of its group.
+    """(key, text_hash, fingerprint, component): for every row, the smallest
+    key of its group; ``text_hash`` (xxhash64) tells apart texts of one key.
 
     Texts are linked if their fingerprints differ in at most ``max_distance``
     bits; groups follow links of any length. Rows with equal keys or equal
@@ -104,7 +105,9 @@ def near_duplicates(
     never names it; a group of null keys alone has a null component.
     """
     scratch = Scratch(df.sparkSession, "simhash")
-    rows = scratch.save(with_fingerprints(df.select(F.col(f"`{key}`").alias(key), F.col(f"`{text}`").alias("__text")), "__text", words_per_shingle).drop("__text"))
+    source = F.col(f"`{text}`")
+    texts = df.select(F.col(f"`{key}`").alias(key), source.alias("__text"), F.xxhash64(source).alias("text_hash"))
+    rows = scratch.save(with_fingerprints(texts, "__text", words_per_shingle).drop("__text"))
     distinct = scratch.save(rows.groupBy("fingerprint").agg(F.min(key).alias("first")))
     joined = components(scratch, fingerprint_links(distinct, max_distance))
     grouped = distinct.join(joined, distinct.fingerprint == joined.node, "left").select(
@@ -112,4 +115,4 @@ def near_duplicates(
     )
     names = grouped.groupBy("group").agg(F.min("first").alias("component"))
     named = scratch.save(grouped.join(names, "group").select("fingerprint", "component"))
-    return rows.join(named, "fingerprint").select(key, "fingerprint", "component")
+    return rows.join(named, "fingerprint").select(key, "text_hash", "fingerprint", "component")
