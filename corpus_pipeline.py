@@ -34,7 +34,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -
     """Cut passages that an earlier document has. Documents of which nothing
     is left go; a character that is cut in two goes with the passage."""
     left = suffixes.remove_repeats(docs, length=50)
-    text = F.when(F.size("removed") == 0, F.col("text")).otherwise(suffixes.whole_characters("kept"))
+    text = F.when(F.size("removed") == 0, F.col("text")).otherwise(F.col("kept_text"))
     left = left.withColumn("text", text).filter((F.size("removed") == 0) | (F.col("text") != ""))
     if "n_chars" in docs.columns:
         left = left.withColumn("n_chars", F.coalesce(F.length("text"), F.lit(0)).cast(docs.schema["n_chars"].dataType))

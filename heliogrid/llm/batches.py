@@ -33,7 +33,13 @@ def map_batches(df: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], It
     at a size that suits short ones; executors hold several batches at a time,
     so the session's limit on their size is set to ``TEXT_BYTES``."""
     df.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(TEXT_BYTES))
-    return df.mapInArrow(function, schema)
+
+    def tidy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from function(batches)
+        # Workers are used again, by other steps too.
+        pa.default_memory_pool().release_unused()
+
+    return df.mapInArrow(tidy, schema)
 
 
 class Scratch:

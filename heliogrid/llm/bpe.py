@@ -28,7 +28,7 @@ from heliogrid.llm.batches import bounded, map_batches
 # Rank of a pair that no merge joins.
 NO_RANK = np.int32(2**31 - 1)
 # Distinct words a task remembers before it starts over; bounds its memory.
-KNOWN_WORDS = 600_000
+KNOWN_WORDS = 400_000
 
 
 def byte_characters() -> list[str]:

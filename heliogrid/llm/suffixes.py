@@ -24,10 +24,9 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -160,14 +159,19 @@ def packed(entries: dict[str, np.ndarray], bucket: np.ndarray, ids: np.ndarray,
 
 
 def unpacked(table: pa.Table, covered: bool) -> dict[str, np.ndarray]:
-    parts: dict[str, list[np.ndarray]] = {n: [np.empty(0, k)] for n, k in ENTRY.items()}
-    for row in table.filter(pc.equal(table["covered"], covered)).to_pylist():
-        doc = np.frombuffer(row["doc"], dtype=np.uint32)
-        parts["id"].append(np.frombuffer(row["ids"], dtype=np.int64)[doc])
-        parts["text"].append(np.frombuffer(row["texts"], dtype=np.int32)[doc])
-        for name in COVERED[1:] if covered else PARTS:
-            parts[name].append(np.frombuffer(row[name], dtype=ENTRY[name]))
-    return {n: np.concatenate(p) for n, p in parts.items()}
+    rows = table.filter(pc.equal(table["covered"], covered))
+
+    def arrays(name: str, kind: type) -> list[np.ndarray]:
+        return [np.frombuffer(value.as_buffer(), dtype=kind) for value in rows[name]]
+
+    docs = arrays("doc", np.uint32)
+    out = {
+        name: np.concatenate([np.empty(0, ENTRY[name]), *[values[doc] for values, doc in zip(arrays(column, ENTRY[name]), docs)]])
+        for name, column in (("id", "ids"), ("text", "texts"))
+    }
+    for name in COVERED[1:] if covered else PARTS:
+        out[name] = np.concatenate([np.empty(0, ENTRY[name]), *arrays(name, ENTRY[name])])
+    return out
 
 
 def shared_by_ids(ids: np.ndarray, *keys: np.ndarray) -> np.ndarray:
@@ -292,20 +296,11 @@ def repeated_runs(scratch: Scratch, texts: DataFrame, length: int) -> DataFrame:
     return found.filter("not open").unionByName(at_borders).select("id", "text_hash", "start", "count")
 
 
-def whole_characters(column: str) -> Column:
-    """UTF-8 bytes as text, without the parts of characters that were cut in two."""
-
-    @F.pandas_udf(T.StringType())
-    def text(values: pd.Series) -> pd.Series:
-        return values.map(lambda b: b.decode("utf-8", "ignore"))
-
-    return text(F.col(column))
-
-
 def remove_repeats(df: DataFrame, key: str = "doc_id", text: str = "text", length: int = 50) -> DataFrame:
-    """The rows of ``df`` with two more columns:
+    """The rows of ``df`` with three more columns:
 
     - ``kept``: the bytes of the whole text that are left (binary),
+    - ``kept_text``: these as text, without parts of characters cut in two,
     - ``removed``: the removed runs as (start, end) in bytes, end exclusive.
 
     Repeats are judged on the input, not on what is left, and never cross
@@ -314,7 +309,7 @@ def remove_repeats(df: DataFrame, key: str = "doc_id", text: str = "text", lengt
     empty. Columns of these names are replaced.
     """
     scratch = Scratch(df.sparkSession, "suffixes")
-    rest = df.drop("kept", "removed")
+    rest = df.drop("kept", "kept_text", "removed")
     source = F.coalesce(F.col(f"`{text}`"), F.lit(""))
     # Tells apart texts of one id.
     text_hash = F.hash(source)
@@ -327,7 +322,12 @@ def remove_repeats(df: DataFrame, key: str = "doc_id", text: str = "text", lengt
     place = rest.columns.index(text)
     span = T.StructType([T.StructField("start", T.IntegerType(), False), T.StructField("end", T.IntegerType(), False)])
     schema = T.StructType(
-        [*rest.schema.fields, T.StructField("kept", T.BinaryType(), False), T.StructField("removed", T.ArrayType(span, False), False)]
+        [
+            *rest.schema.fields,
+            T.StructField("kept", T.BinaryType(), False),
+            T.StructField("kept_text", T.StringType(), False),
+            T.StructField("removed", T.ArrayType(span, False), False),
+        ]
     )
     spans = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
 
@@ -347,8 +347,8 @@ def remove_repeats(df: DataFrame, key: str = "doc_id", text: str = "text", lengt
                     at = g["end"]
                 kept.append(b"".join([*parts, data[at:]]))
                 removed.append(gone)
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:-1], pa.array(kept, type=pa.binary()), pa.array(removed, type=spans)], names=schema.names
-            )
+            texts = pa.array([k.decode("utf-8", "ignore") for k in kept], type=pa.string())
+            columns = [*batch.columns[:-1], pa.array(kept, type=pa.binary()), texts, pa.array(removed, type=spans)]
+            yield pa.RecordBatch.from_arrays(columns, names=schema.names)
 
     return map_batches(joined, cut, schema)

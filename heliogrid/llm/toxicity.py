@@ -35,7 +35,9 @@ LETTERS = 0.8
 FLOOR = 0.55
 CAUTION = 5
 # Words a task remembers before it starts over; bounds its memory.
-KNOWN_WORDS = 600_000
+KNOWN_WORDS = 250_000
+# Bytes of text whose words are held at once.
+WORDS_BYTES = 1_000_000
 SPACED = re.compile(r"(?<!\S)\S(?:\s\S){2,}(?!\S)")
 
 
@@ -141,7 +143,7 @@ def count_stems(texts: DataFrame) -> DataFrame:
     """(stem, toxic, clean): in how many texts of either label a word starts so."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in bounded(batches, 0):
+        for batch in bounded(batches, 0, WORDS_BYTES):
             counts = Counter()
             for text, label in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 words = {w.strip(".,;:!?\"'()|") for w in words_of(text or "")}
@@ -213,7 +215,7 @@ def fit_toxicity(spark_texts: DataFrame, most_landmarks: int = 24) -> Model:
 def with_kernels(texts: DataFrame, landmarks: list[str]) -> DataFrame:
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kernels = Kernels(landmarks)
-        for batch in bounded(batches, 0):
+        for batch in bounded(batches, 0, WORDS_BYTES):
             rows = pa.array(kernels.of(batch.column(0).to_pylist()).tolist(), type=pa.list_(pa.float64()))
             yield pa.RecordBatch.from_arrays([batch.column(1), rows], names=["label", "kernels"])
 
@@ -241,7 +243,7 @@ def with_toxicity(df: DataFrame, model: Model, text: str = "text", score: str =
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kernels = Kernels(model.landmarks)
-        for batch in bounded(batches, place):
+        for batch in bounded(batches, place, WORDS_BYTES):
             values = model.scores(kernels.of(batch.column(place).to_pylist()))
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(values)], names=schema.names)
 
