@@ -18,10 +18,11 @@ def field_pattern(sep: str = ";", quote: str = '"') -> str:
     """Regex matching one separator followed by one field (group 1).
 
     The line is prefixed with one separator, so every field, including an
-    empty first or last one, is preceded by exactly one separator.
+    empty first or last one, is preceded by exactly one separator. Possessive
+    repeats never go back, so a field of any length takes constant stack.
     """
     s, q = re.escape(sep), re.escape(quote)
-    return f"{s}({q}(?:[^{q}]|{q}{q})*{q}[^{s}]*|[^{s}]*)"
+    return f"{s}({q}[^{q}]*+(?:{q}{q}[^{q}]*+)*+{q}[^{s}]*+|[^{s}]*+)"
 
 
 def raw_fields(line, sep: str = ";", quote: str = '"') -> Column:
@@ -34,7 +35,8 @@ def unquote(field, quote: str = '"') -> Column:
     """Removes quoting: a doubled quote becomes one quote, a single quote goes."""
     field = F.col(field) if isinstance(field, str) else field
     q = re.escape(quote)
-    return F.regexp_replace(field, f"{q}({q}?)", "$1")
+    opened = F.regexp_replace(field, f"^{q}", "")
+    return F.regexp_replace(opened, f"{q}({q}?)", "$1")
 
 
 def split_fields(line, sep: str = ";", quote: str = '"') -> Column:

@@ -97,11 +97,6 @@ def add_hours(ts, hours) -> Column:
     return F.timestamp_micros(F.unix_micros(_col(ts)) + h.cast("long") * F.lit(3_600_000_000))
 
 
-def hours_between(later, earlier) -> Column:
-    """Whole hours from ``earlier`` to ``later`` (both hour-aligned)."""
-    return ((F.unix_micros(_col(later)) - F.unix_micros(_col(earlier))) / F.lit(3_600_000_000)).cast("long")
-
-
 def day_start(day) -> Column:
     """Midnight UTC at the start of a DATE."""
     return F.timestamp_seconds(F.unix_date(_col(day)).cast("long") * F.lit(86_400))

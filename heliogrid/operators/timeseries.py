@@ -17,14 +17,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from heliogrid.functions.time import add_hours, hour_floor, hours_between
+from heliogrid.functions.time import add_hours, hour_floor
 from heliogrid.operators.cleaning import dedup_mean
 
-# Largest gap, in hours, between two consecutive readings of one key that the
-# grid may fill (about ten years). A far-off stray time beyond it fails the job
-# instead of exploding one key into millions of grid rows.
-DEFAULT_MAX_GAP_HOURS = 24 * 3660
-
+# Hours that one row generates at a time. A gap is first cut into stretches of
+# this length, so that no array grows with it.
+STRETCH_HOURS = 1000
 
 
 def hourly_means(df: DataFrame, keys: Sequence[str], ts: str, columns: Sequence[str]) -> DataFrame:
@@ -35,15 +33,19 @@ def hourly_means(df: DataFrame, keys: Sequence[str], ts: str, columns: Sequence[
     )
 
 
-def _grid_hours(hourly: DataFrame, keys: Sequence[str], ts: str, max_gap_hours: int) -> Column:
-    w = Window.partitionBy(*keys).orderBy(ts)
-    nxt = F.lead(ts).over(w)
-    last_hour = F.coalesce(add_hours(nxt, -1), F.col(ts))
-    gap = hours_between(nxt, F.col(ts))
-    return F.when(
-        gap > F.lit(max_gap_hours),
-        F.raise_error(F.lit(f"gap between readings exceeds {max_gap_hours} hours")),
-    ).otherwise(F.sequence(F.col(ts), last_hour, F.expr("INTERVAL 1 HOUR")))
+def _stretches(keys: Sequence[str], ts: str) -> Column:
+    """From each present hour to the one before the next, cut into stretches."""
+    nxt = F.lead(ts).over(Window.partitionBy(*keys).orderBy(ts))
+    last = F.coalesce(add_hours(nxt, -1), F.col(ts))
+    starts = F.sequence(F.col(ts), last, F.expr(f"INTERVAL {STRETCH_HOURS} HOUR"))
+    return F.transform(starts, lambda s: F.struct(s.alias("first"), F.least(add_hours(s, STRETCH_HOURS - 1), last).alias("last")))
+
+
+def _with_hours(staged: DataFrame, ts: str) -> DataFrame:
+    """One row per hour of ``_stretches``, the present hour kept as ``_present``."""
+    cut = staged.withColumnRenamed(ts, "_present").withColumn("_stretch", F.explode("_stretches")).drop("_stretches")
+    hours = F.sequence(F.col("_stretch.first"), F.col("_stretch.last"), F.expr("INTERVAL 1 HOUR"))
+    return cut.withColumn(ts, F.explode(hours)).drop("_stretch")
 
 
 def fill_hour_grid(
@@ -51,12 +53,10 @@ def fill_hour_grid(
     keys: Sequence[str],
     ts: str,
     columns: Sequence[str],
-    max_gap_hours: int = DEFAULT_MAX_GAP_HOURS,
 ) -> DataFrame:
     """Adds a NULL-valued row for every empty hour between a key's first and
     last hour. ``hourly`` must have one row per key and hour."""
-    staged = hourly.select(*keys, ts, *columns, _grid_hours(hourly, keys, ts, max_gap_hours).alias("_hours"))
-    exploded = staged.select(*keys, F.col(ts).alias("_present"), *columns, F.explode("_hours").alias(ts))
+    exploded = _with_hours(hourly.select(*keys, ts, *columns, _stretches(keys, ts).alias("_stretches")), ts)
     own = F.col(ts) == F.col("_present")
     return exploded.select(*keys, ts, *[F.when(own, F.col(c)).alias(c) for c in columns])
 
@@ -78,7 +78,6 @@ def regularize_hourly(
     ts: str,
     columns: Sequence[str],
     interpolate: bool = True,
-    max_gap_hours: int = DEFAULT_MAX_GAP_HOURS,
 ) -> DataFrame:
     """Per key: every hour from the first to the last present hour, with
     measures linearly interpolated in time when ``interpolate`` is set.
@@ -89,7 +88,7 @@ def regularize_hourly(
     Each measure has its own neighbours. ``hourly`` has one row per key and hour.
     """
     if not interpolate:
-        return fill_hour_grid(hourly, keys, ts, columns, max_gap_hours)
+        return fill_hour_grid(hourly, keys, ts, columns)
 
     micros = F.unix_micros(F.col(ts))
     asc = Window.partitionBy(*keys).orderBy(F.col(ts).asc())
@@ -103,20 +102,13 @@ def regularize_hourly(
         *keys,
         ts,
         *columns,
-        _grid_hours(hourly, keys, ts, max_gap_hours).alias("_hours"),
+        _stretches(keys, ts).alias("_stretches"),
         *[F.last(known(c), ignorenulls=True).over(asc_running).alias(f"_prev_{c}") for c in columns],
     ).select(
         "*",
         *[F.last(known(c), ignorenulls=True).over(desc_before).alias(f"_next_{c}") for c in columns],
     )
-    exploded = staged.select(
-        *keys,
-        F.col(ts).alias("_present"),
-        *columns,
-        *[f"_prev_{c}" for c in columns],
-        *[f"_next_{c}" for c in columns],
-        F.explode("_hours").alias(ts),
-    )
+    exploded = _with_hours(staged, ts)
     own = F.col(ts) == F.col("_present")
     t = F.unix_micros(F.col(ts))
     out = []
@@ -132,7 +124,6 @@ def regularize_series(
     ts: str,
     columns: Sequence[str],
     interpolate: bool = True,
-    max_gap_hours: int = DEFAULT_MAX_GAP_HOURS,
 ) -> DataFrame:
     """Readings to a gap-free hourly series per key.
 
@@ -143,7 +134,7 @@ def regularize_series(
     """
     exact = dedup_mean(readings, [*keys, ts], columns)
     hourly = hourly_means(exact, keys, ts, columns)
-    return regularize_hourly(hourly, keys, ts, columns, interpolate, max_gap_hours)
+    return regularize_hourly(hourly, keys, ts, columns, interpolate)
 
 
 def sum_per_hour(df: DataFrame, ts: str, columns: dict[str, str]) -> DataFrame:
@@ -154,9 +145,3 @@ def sum_per_hour(df: DataFrame, ts: str, columns: dict[str, str]) -> DataFrame:
     return df.groupBy(ts).agg(
         *[F.coalesce(F.sum(src), F.lit(0.0)).alias(dst) for src, dst in columns.items()]
     )
-
-
-def filter_between(df: DataFrame, ts: str, lo: Column, hi: Column, hi_inclusive: bool = True) -> DataFrame:
-    c = F.col(ts)
-    upper = c <= hi if hi_inclusive else c < hi
-    return df.where((c >= lo) & upper)

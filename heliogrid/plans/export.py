@@ -163,30 +163,33 @@ def export_period_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
 STORED_COLUMNS = ["file_id", "line_no", "day", "timestamp", "region", "solar_production_mw", "consumption_mw"]
 
 
+# Tasks, and so files, that a stored day is split over.
+FILES_PER_DAY = 4
+
+
 def store_readings(readings: DataFrame, table: str) -> None:
     """Upsert parsed readings into a table partitioned by UTC day.
 
     The files in ``readings`` replace their own earlier rows; rows of other
-    files stay. Only the days the batch touches are rewritten (dynamic
-    partition overwrite): each touched day is rebuilt from its stored rows of
-    other files plus the batch, checkpointed first so the write never reads
-    the partitions it replaces.
+    files stay. Only days with rows of these files, old or new, are rewritten
+    (dynamic partition overwrite). A day that loses its last row is overwritten
+    by an empty marker, a row without a file that readers skip. What the new
+    days hold is written apart first, so the write never reads what it replaces.
     """
     spark = readings.sparkSession
-    batch = readings.withColumn("day", utc_date("timestamp")).select(*STORED_COLUMNS)
+    merged = readings.withColumn("day", utc_date("timestamp")).select(*STORED_COLUMNS)
     if path_exists(spark, table):
-        stored = spark.read.parquet(table).select(*STORED_COLUMNS)
-        touched_days = batch.select("day").distinct()
+        batch = materialize(merged)
+        stored = stored_table(spark, table)
         batch_files = batch.select("file_id").distinct()
-        kept = (
-            stored.join(touched_days, stored["day"].eqNullSafe(touched_days["day"]), "left_semi")
-            .join(batch_files, "file_id", "left_anti")
-        )
-        merged = materialize(kept.unionByName(batch))
-    else:
-        merged = batch
+        left_days = stored.join(batch_files, "file_id", "left_semi").select("day").distinct()
+        touched = left_days.unionByName(batch.select("day")).distinct()
+        kept = stored.join(touched, stored["day"].eqNullSafe(touched["day"]), "left_semi")
+        kept = kept.join(batch_files, "file_id", "left_anti")
+        merged = materialize(kept.unionByName(batch).unionByName(left_days, allowMissingColumns=True))
     (
-        merged.write.mode("overwrite")
+        merged.repartition("day", F.pmod(F.xxhash64("file_id", "line_no"), F.lit(FILES_PER_DAY)))
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("day")
         .parquet(table)
@@ -194,7 +197,7 @@ def store_readings(readings: DataFrame, table: str) -> None:
 
 
 def stored_table(spark: SparkSession, table: str) -> DataFrame:
-    return spark.read.parquet(table).select(*STORED_COLUMNS)
+    return spark.read.parquet(table).select(*STORED_COLUMNS).filter("file_id is not null")
 
 
 def store_regional_readings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,7 +24,6 @@ from pyspark.sql import functions as F
 from heliogrid.functions.time import hour_floor
 from heliogrid.operators.cleaning import apply_bounds, dedup_mean
 from heliogrid.operators.timeseries import (
-    DEFAULT_MAX_GAP_HOURS,
     hourly_means,
     regularize_hourly,
     regularize_series,
@@ -59,10 +58,9 @@ def site_irradiance_means(points: DataFrame) -> DataFrame:
     return hourly_means(valid, ["site_id"], "timestamp", IRRADIANCE_MEASURES)
 
 
-def regional_series(readings: DataFrame, interpolate: bool = True,
-                    max_gap_hours: int = DEFAULT_MAX_GAP_HOURS) -> DataFrame:
+def regional_series(readings: DataFrame, interpolate: bool = True) -> DataFrame:
     """Each region's readings on its own gap-free hourly grid (region as exact text)."""
-    return regularize_series(readings, ["region"], "timestamp", REGIONAL_MEASURES, interpolate, max_gap_hours)
+    return regularize_series(readings, ["region"], "timestamp", REGIONAL_MEASURES, interpolate)
 
 
 def regional_totals_means(series: DataFrame) -> DataFrame:

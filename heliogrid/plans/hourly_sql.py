@@ -9,10 +9,10 @@ each other in the tests.
 
 from __future__ import annotations
 
-from heliogrid.functions.csvline import field_pattern
 from heliogrid.schemas import MAXIMA, MISSING_TOKENS
 
-_PATTERN = field_pattern(";", '"')
+# One separator and the field after it, quoted or not.
+_PATTERN = ';("(?:[^"]|"")*"[^;]*|[^;]*)'
 _TOKENS = ", ".join("'" + t.replace("'", "''") + "'" for t in MISSING_TOKENS)
 _DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 

@@ -12,12 +12,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from heliogrid.functions.time import day_start, hour_floor
-from heliogrid.operators.cleaning import find_duplicates
+from heliogrid.functions.time import day_start, hour_floor, parse_instant, utc_date
+from heliogrid.functions.values import to_decimal
+from heliogrid.operators.cleaning import dedup_auto, find_duplicates
 from heliogrid.operators.stats import long_counts
 from heliogrid.plans import feeds
 from heliogrid.plans import hourly as H
 from heliogrid.schemas import EXPECTED_COLUMNS, HOURLY_COLUMNS, MAXIMA
+from heliogrid.session import materialize
+from heliogrid.sources.landed import read_landed
+from heliogrid.sources.regional import REGIONAL_FIELDS, classify_lines
 
 
 class FeedCheckError(RuntimeError):
@@ -273,3 +277,49 @@ def late_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
         lateness.alias("lateness_hours"),
         F.coalesce("n_feed_rows", F.lit(0)).cast("long").alias("n_feed_rows"),
     )
+
+
+def merge_repeated_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One full record per region and time: readings that were sent again are
+    averaged, and the kind of value is taken from the first line that has one."""
+    fields = {**REGIONAL_FIELDS, "wind_text": "Eolien (MW)", "nature": "Nature"}
+    lines = classify_lines(feeds.regional_lines(spark, data_dir), fields).where("is_row and not is_repeated_header")
+    readings = lines.select(
+        F.col("region_text").alias("region"),
+        parse_instant("time_text", "regional time").alias("timestamp"),
+        to_decimal("solar_text").alias("solar_production_mw"),
+        to_decimal("consumption_text").alias("consumption_mw"),
+        to_decimal("wind_text").alias("wind_production_mw"),
+        "nature",
+        F.struct("file_id", "line_no").alias("line_order"),
+    )
+    return dedup_auto(readings, ["region", "timestamp"], order_by="line_order")
+
+
+def regional_feeder_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per region and UTC day: the lines with a measure and their distinct
+    minutes. Days without any have zeros, up to the last day of all regions, so
+    a region that stopped sending stands out."""
+    measured = F.col("solar_production_mw").isNotNull() | F.col("consumption_mw").isNotNull()
+    readings = feeds.regional_readings(spark, data_dir).where("region is not null and timestamp is not null").where(measured)
+    minute = F.floor(F.unix_micros("timestamp") / 60_000_000)
+    daily = readings.groupBy("region", utc_date("timestamp").alias("day")).agg(
+        F.count_distinct(minute).alias("n_minutes"), F.count(F.lit(1)).alias("n_lines")
+    )
+    daily = materialize(daily)
+    last = daily.agg(F.max("day")).scalar()
+    days = daily.groupBy("region").agg(F.min("day").alias("first")).select("region", F.explode(F.sequence("first", last)).alias("day"))
+    return days.join(daily, ["region", "day"], "left").na.fill(0, ["n_minutes", "n_lines"])
+
+
+def site_bias_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per weather site: number, mean and sample deviation of the hourly
+    differences between its ghi and the average over all sites."""
+    average = H.irradiance_hourly(spark, data_dir).select("timestamp", F.col("ghi").alias("average"))
+    hours = H.site_hourly_irradiance(spark, data_dir).join(average, "timestamp")
+    difference = F.col("ghi") - F.col("average")
+    found = hours.groupBy("site_id").agg(
+        F.count(difference).alias("n_hours"), F.avg(difference).alias("mean_diff"), F.stddev_samp(difference).alias("sd_diff")
+    )
+    sites = read_landed(spark, data_dir, "irradiance_payloads").select("site_id").distinct()
+    return sites.join(found, "site_id", "left").na.fill(0, ["n_hours"])

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -65,19 +64,6 @@ def job_dir(spark: SparkSession, name: str, fresh: bool = False) -> str:
     return f"{base}/heliogrid/{leaf}"
 
 
-def is_local_path(path: str) -> bool:
-    return "://" not in path or path.startswith("file:")
-
-
-def local_path(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
-def ensure_parent(path: str) -> None:
-    if is_local_path(path):
-        os.makedirs(os.path.dirname(local_path(path)) or ".", exist_ok=True)
-
-
 def output_dir(spark: SparkSession, name: str, data_dir: str) -> str:
     """Stable folder for the output ``name`` of a job run over ``data_dir``.
 
