@@ -5,7 +5,9 @@ share, each weighted down by the length it spreads over. An insult with
 characters inserted or left between its letters therefore stays close to the
 plain one. A support vector machine needs the kernel only to a few landmark
 strings (Nyström's method): those that set the toxic texts of a labelled sample
-apart. A text's kernel with a landmark is the highest of its words.
+apart. A text has two kernels with a landmark: the highest of its words, and
+their sum against the text's number of words. The second tells a text full of
+insults from one with a word that only begins like one.
 """
 
 from __future__ import annotations
@@ -34,6 +36,9 @@ START = "^"
 LETTERS = 0.8
 FLOOR = 0.55
 CAUTION = 5
+# The sum of kernels counts in full at one such word in so many; texts count as
+# this much longer, so that one word in a short text is no sign.
+ONE_IN, LONGER = 50, 100
 # Words a task remembers before it starts over; bounds its memory.
 KNOWN_WORDS = 250_000
 # Bytes of text whose words are held at once.
@@ -132,22 +137,25 @@ class Kernels:
         words = [words_of(t or "") for t in texts]
         self.learn(set().union(*words))
         close = set(self.close)
-        out = np.zeros((len(texts), len(self.landmarks)))
-        for row, mine in zip(out, words):
+        highest, total = np.zeros((2, len(texts), len(self.landmarks)))
+        for i, mine in enumerate(words):
             for word in mine & close:
-                np.maximum(row, self.close[word], out=row)
-        return out
+                np.maximum(highest[i], self.close[word], out=highest[i])
+                total[i] += self.close[word]
+        sizes = np.array([len(mine) + LONGER for mine in words]).reshape(-1, 1)
+        return np.hstack([highest, np.minimum(1, ONE_IN * total / sizes)])
 
 
 def count_stems(texts: DataFrame) -> DataFrame:
-    """(stem, toxic, clean): in how many texts of either label a word starts so."""
+    """(stem, toxic, clean): how many words start so, over the texts of either
+    label; a text's repeated words count once."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded(batches, 0, WORDS_BYTES):
             counts = Counter()
             for text, label in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 words = {w.strip(".,;:!?\"'()|") for w in words_of(text or "")}
-                counts.update((w, label) for w in {w[:n] for w in words for n in range(4, min(11, len(w) + 1))})
+                counts.update((w[:n], label) for w in words for n in range(4, min(11, len(w) + 1)))
             keys = list(counts)
             yield pa.RecordBatch.from_arrays(
                 [pa.array([k[0] for k in keys], pa.string())]
@@ -207,6 +215,7 @@ def fit_toxicity(spark_texts: DataFrame, most_landmarks: int = 24) -> Model:
     among = own / np.sqrt(np.outer(np.diag(own), np.diag(own)))
     values, vectors = np.linalg.eigh(among)
     whiten = vectors / np.sqrt(np.maximum(values, 1e-2)) @ vectors.T
+    whiten = np.kron(np.eye(2), whiten)
     weights, bias = fit_margin(x @ whiten, y)
     # The margin's zero is the border of the classes; its slope only sets how fast scores part.
     return Model(landmarks, whiten @ weights, bias, 4.0, 0.0)
