@@ -1,4 +1,4 @@
-"""Code that runs inside Python workers (pandas UDF and grouped-state functions).
+"""Code that runs inside Python workers (pandas UDFs).
 
 This module imports nothing from the package, and it is registered with
 cloudpickle to be shipped by value, so executors run it without having the
@@ -9,65 +9,13 @@ from __future__ import annotations
 
 import sys
 import unicodedata
-from collections.abc import Iterator
 
 import pandas as pd
 from pyspark import cloudpickle
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Hours after the start of an hour at which it closes (48 hours after it ends).
-CLOSE_AFTER_HOURS = 49
-
 
 def normal_names(names: pd.Series) -> pd.Series:
     """NFC form, surrounding white space removed, lower-cased by Unicode rules."""
     return names.map(lambda s: None if s is None else unicodedata.normalize("NFC", s).strip().lower())
-
-
-def _naive_utc(values: pd.Series) -> pd.Series:
-    t = pd.to_datetime(values)
-    return t.dt.tz_convert("UTC").dt.tz_localize(None) if t.dt.tz is not None else t
-
-
-def accumulate_until_close(key: tuple, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """Per hour: running sums of accepted points until the hour closes.
-
-    A point is accepted when its ``landed_at`` is at most CLOSE_AFTER_HOURS
-    after the hour's start. Emits 'state' rows (cumulative, replacing earlier
-    ones) whenever the hour changes or closes, and 'late' rows (increments)
-    for points of an hour whose state is already gone.
-    """
-    hour = pd.Timestamp(key[0])
-    if hour.tzinfo is not None:
-        hour = hour.tz_convert("UTC").tz_localize(None)
-
-    def row(kind, v_sum, v_n, n_acc, n_late):
-        return pd.DataFrame([{"timestamp": hour, "kind": kind, "v_sum": float(v_sum), "v_n": int(v_n),
-                              "n_accepted": int(n_acc), "n_late": int(n_late)}])
-
-    if state.hasTimedOut:
-        v_sum, v_n, n_acc, n_late = state.get
-        state.remove()
-        yield row("state", v_sum, v_n, n_acc, n_late)
-        return
-    close = hour + pd.Timedelta(hours=CLOSE_AFTER_HOURS)
-    v_sum, v_n, n_acc, n_late = state.get if state.exists else (0.0, 0, 0, 0)
-    for pdf in batches:
-        accepted = (_naive_utc(pdf["landed_at"]) <= close).to_numpy()
-        vals = pdf["value"][accepted]
-        v_sum += float(vals.sum(skipna=True))
-        v_n += int(vals.notna().sum())
-        n_acc += int(accepted.sum())
-        n_late += int((~accepted).sum())
-    if not state.exists and n_acc == 0:
-        yield row("late", 0.0, 0, 0, n_late)
-        return
-    close_ms = int(close.value // 1_000_000)
-    if close_ms <= state.getCurrentWatermarkMs():
-        if state.exists:
-            state.remove()
-    else:
-        state.update((v_sum, v_n, n_acc, n_late))
-        state.setTimeoutTimestamp(close_ms)
-    yield row("state", v_sum, v_n, n_acc, n_late)

@@ -1,10 +1,11 @@
 """Exactly-once ingestion of landed files into parsed feed tables.
 
 A stream over the landing manifest drives the work: each micro-batch names
-the deliveries that landed, and ``foreachBatch`` parses their files into the
+the files that landed, and ``foreachBatch`` parses their files into the
 three parsed tables and writes one ingest-log row per landed file. Every
 output of batch ``b`` goes to its own ``batch_id=b`` folder (parsed rows
-further by UTC ``day``), written with overwrite, so a batch replayed after a stop rewrites the same rows instead of
+further by UTC ``day``), written with
+overwrite, so a batch replayed after a stop rewrites the same rows instead of
 adding them twice; the stream checkpoint records which batches are done.
 """
 
@@ -19,21 +20,12 @@ from heliogrid.schemas import IRRADIANCE_POINTS, NATIONAL_POINTS, REGIONAL_READI
 from heliogrid.sources.generation import extract_solar_generation
 from heliogrid.sources.irradiance import extract_irradiance_points
 from heliogrid.sources.regional import classify_lines, readings_from_classified
-from heliogrid.streaming.sources import landed_rows, landing_stream, run_to_end
+from heliogrid.streaming.sources import announced_rows, landing_stream, run_to_end
 
-FEED_OF_MANIFEST = {"generation": "generation", "irradiance": "irradiance", "regional": "regional"}
 
-
-def batch_groups(manifest_batch: DataFrame) -> list[int]:
-    """Delivery groups named in one manifest micro-batch (a handful of values)."""
-    return sorted(r[0] for r in manifest_batch.select("landing_group").distinct().collect())
-
-
-def parse_deliveries(spark: SparkSession, landing_root: str, groups: list[int]) -> dict[str, DataFrame]:
-    """Parsed rows of the files in some deliveries, per feed."""
-    gen = landed_rows(spark, landing_root, "generation", groups)
-    irr = landed_rows(spark, landing_root, "irradiance", groups)
-    lines = landed_rows(spark, landing_root, "regional", groups)
+def parse_announced(spark: SparkSession, landing_root: str, manifest_batch: DataFrame) -> dict[str, DataFrame]:
+    """Parsed rows of the files in one manifest batch, per feed."""
+    gen, irr, lines = (announced_rows(spark, landing_root, f, manifest_batch) for f in ("generation", "irradiance", "regional"))
     return {
         "generation": extract_solar_generation(gen),
         "irradiance": extract_irradiance_points(irr, keep=("file_id",)),
@@ -70,8 +62,7 @@ def ingest_batch(spark: SparkSession, manifest_batch: DataFrame, batch_id: int,
                  landing_root: str, out_root: str) -> dict[str, DataFrame]:
     """Parse one micro-batch of landed files and write its outputs; returns
     the parsed rows as written (read back from the batch folders)."""
-    groups = batch_groups(manifest_batch)
-    parsed = parse_deliveries(spark, landing_root, groups)
+    parsed = parse_announced(spark, landing_root, manifest_batch)
     written = {}
     for feed, df in parsed.items():
         root = parsed_root(out_root, feed)

@@ -7,19 +7,18 @@ Two variants:
   micro-batch emits the hours it changed, and the sink upserts them by hour
   into a versioned table;
 - with a 48-hour close: a point is accepted when its payload landed at most
-  49 hours after the hour started. State per hour lives in
-  ``applyInPandasWithState`` until the arrival-time watermark passes the
-  hour's close; points that arrive later are only counted.
+  49 hours after the hour started; later ones are only counted. A point's own
+  arrival time decides, not a watermark: Spark drops rows behind a watermark
+  before they can be counted, and rows may be stored out of arrival order.
+  Each batch is aggregated per hour and added to a versioned table.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
-from heliogrid.functions.time import hour_floor, parse_instant
-from heliogrid.functions.workers import accumulate_until_close
+from heliogrid.functions.time import add_hours, hour_floor, parse_instant
 from heliogrid.functions.values import bounded, nan_to_null
 from heliogrid.schemas import MAXIMA
 from heliogrid.sources.generation import extract_solar_generation
@@ -32,10 +31,9 @@ RUNNING_SCHEMA = "timestamp timestamp, v_sum double, v_n long, n_points long"
 def solar_points_with_arrival(payloads: DataFrame) -> DataFrame:
     """Solar points of a payload stream with their hour and arrival time."""
     series = payloads.select(
-        "file_id", "landed_at",
-        F.posexplode("actual_generations_per_production_type").alias("series_index", "series"),
+        "landed_at", F.explode("actual_generations_per_production_type").alias("series")
     ).where(F.col("series.production_type") == F.lit("SOLAR"))
-    pts = series.select("file_id", "landed_at", F.explode("series.values").alias("point"))
+    pts = series.select("landed_at", F.explode("series.values").alias("point"))
     ts = parse_instant("point.start_date", "generation start_date")
     return pts.select(
         "landed_at",
@@ -69,64 +67,42 @@ def stream_national_hourly(spark: SparkSession, landing_root: str, out_root: str
     return cleaned_from_running(table.read())
 
 
-def cleaned_from_running(running: DataFrame) -> DataFrame:
+def cleaned_from_running(running: DataFrame, *more: str) -> DataFrame:
     mean = F.when(F.col("v_n") > 0, F.col("v_sum") / F.col("v_n"))
-    return running.select("timestamp", bounded(mean, MAXIMA["solar_production_mw"]).alias("solar_production_mw"))
+    return running.select("timestamp", bounded(mean, MAXIMA["solar_production_mw"]).alias("solar_production_mw"), *more)
 
 
 # ------------------------------------------------------------------ 48-hour close
 
-CLOSED_OUTPUT = "timestamp timestamp, kind string, v_sum double, v_n long, n_accepted long, n_late long"
-CLOSED_STATE = "v_sum double, v_n long, n_accepted long, n_late long"
-
-
-def merge_closed(table: VersionedTable, updates: DataFrame, version: int) -> None:
-    """'state' rows replace the hour's cumulative values; 'late' rows add to n_late."""
-    prev = table.read(before=version)
-    state = updates.where(F.col("kind") == "state").groupBy("timestamp").agg(
-        F.max_by(F.struct("v_sum", "v_n", "n_accepted", "n_late"), "n_accepted").alias("s")
-    ).select(
-        "timestamp",
-        F.col("s.v_sum").alias("s_sum"),
-        F.col("s.v_n").alias("s_n"),
-        F.col("s.n_accepted").alias("s_accepted"),
-        F.col("s.n_late").alias("s_late"),
+# Hours after the start of an hour at which it closes (48 hours after it ends).
+CLOSE_AFTER_HOURS = 49
+CLOSED_TABLE = "timestamp timestamp, v_sum double, v_n long, n_accepted long, n_late long"
+
+
+def accepted_and_late(points: DataFrame) -> DataFrame:
+    """Per hour, the sum and number of accepted values and the points of either
+    kind. A point without an arrival time is late."""
+    accepted = F.coalesce(F.col("landed_at") <= add_hours("timestamp", CLOSE_AFTER_HOURS), F.lit(False))
+    value = F.when(accepted, F.col("value"))
+    return points.groupBy("timestamp").agg(
+        F.coalesce(F.sum(value), F.lit(0.0)).alias("v_sum"),
+        F.count(value).alias("v_n"),
+        F.count_if(accepted).alias("n_accepted"),
+        F.count_if(~accepted).alias("n_late"),
     )
-    late = updates.where(F.col("kind") == "late").groupBy("timestamp").agg(F.sum("n_late").alias("late_add"))
-    joined = prev.join(state, "timestamp", "full_outer").join(late, "timestamp", "full_outer")
-    merged = joined.select(
-        "timestamp",
-        F.coalesce("s_sum", "v_sum", F.lit(0.0)).alias("v_sum"),
-        F.coalesce("s_n", "v_n", F.lit(0)).cast("long").alias("v_n"),
-        F.coalesce("s_accepted", "n_accepted", F.lit(0)).cast("long").alias("n_accepted"),
-        F.coalesce("s_late", "n_late_state", F.lit(0)).cast("long").alias("n_late_state"),
-        (F.coalesce("late_extra", F.lit(0)) + F.coalesce("late_add", F.lit(0))).cast("long").alias("late_extra"),
-    )
-    table.commit(merged.coalesce(1), version)
-
-
-CLOSED_TABLE = "timestamp timestamp, v_sum double, v_n long, n_accepted long, n_late_state long, late_extra long"
 
 
 def stream_national_closed(spark: SparkSession, landing_root: str, out_root: str, checkpoint: str) -> DataFrame:
     """Run the 48-hour-close stream and return, per hour with any point, the
     cleaned mean of accepted points and the accepted and late counts."""
-    payloads = landing_stream(spark, landing_root, "generation")
-    pts = solar_points_with_arrival(payloads).withWatermark("landed_at", "0 seconds")
-    closed = pts.groupBy("timestamp").applyInPandasWithState(
-        accumulate_until_close, CLOSED_OUTPUT, CLOSED_STATE, "update", GroupStateTimeout.EventTimeTimeout
-    )
+    points = solar_points_with_arrival(landing_stream(spark, landing_root, "generation"))
     table = VersionedTable(spark, f"{out_root}/national_closed", CLOSED_TABLE)
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        merge_closed(table, batch, batch_id)
+        both = table.read(before=batch_id).unionByName(accepted_and_late(batch))
+        sums = [F.sum(c).alias(c) for c in ("v_sum", "v_n", "n_accepted", "n_late")]
+        table.commit(both.groupBy("timestamp").agg(*sums), batch_id)
 
-    run_to_end(closed.writeStream.outputMode("update").foreachBatch(each), checkpoint)
-    t = table.read()
-    mean = F.when(F.col("v_n") > 0, F.col("v_sum") / F.col("v_n"))
-    return t.select(
-        "timestamp",
-        bounded(mean, MAXIMA["solar_production_mw"]).alias("solar_production_mw"),
-        F.col("n_accepted").cast("long").alias("n_accepted"),
-        (F.col("n_late_state") + F.col("late_extra")).cast("long").alias("n_late"),
-    )
+    run_to_end(points.writeStream.foreachBatch(each), checkpoint)
+    hours = table.read()
+    return cleaned_from_running(hours, "n_accepted", "n_late")

@@ -3,15 +3,19 @@
 A landing area is a folder per feed that grows as files land. Each folder
 holds Parquet files whose rows carry the landed file's ``file_id``, its
 ``landed_at`` arrival time and a ``landing_group`` (the delivery the file came
-with). The ``manifest`` folder lists every landed file, failed ones included.
-Spark's file source picks up new files oldest first, so deliveries are
-processed in landing order and a landed file is never split over batches
-as long as a delivery is written as one file.
+with). The ``manifest`` folder lists every landed file, failed ones included,
+and is written last: a file that it announces is complete.
+
+A delivery may be any number of Parquet files, with its rows in any of them.
+Spark's file source picks them up oldest first, and a batch may end anywhere
+between them. Jobs that need landed files whole therefore stream the manifest
+and read the rows of exactly the files that a batch announces.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from heliogrid.schemas import LANDED_TABLES
@@ -36,8 +40,8 @@ def landing_schema(folder: str) -> T.StructType:
     return T.StructType(fields + LANDING_COLUMNS)
 
 
-def landing_stream(spark: SparkSession, landing_root: str, folder: str, files_per_batch: int = 1) -> DataFrame:
-    """A landing folder as a stream, ``files_per_batch`` delivery files per micro-batch."""
+def landing_stream(spark: SparkSession, landing_root: str, folder: str, files_per_batch: int = 4) -> DataFrame:
+    """A landing folder as a stream, ``files_per_batch`` of its Parquet files per micro-batch."""
     return (
         spark.readStream.schema(landing_schema(folder))
         .option("maxFilesPerTrigger", files_per_batch)
@@ -45,12 +49,12 @@ def landing_stream(spark: SparkSession, landing_root: str, folder: str, files_pe
     )
 
 
-def landed_rows(spark: SparkSession, landing_root: str, folder: str, groups: list[int]) -> DataFrame:
-    """Rows of a landing folder for some deliveries, read by partition pruning."""
-    from pyspark.sql import functions as F
-
+def announced_rows(spark: SparkSession, landing_root: str, folder: str, announced: DataFrame) -> DataFrame:
+    """All rows of the files in a manifest batch, and no others. Only the
+    folders of their deliveries are read (partition pruning)."""
+    groups = [r[0] for r in announced.select("landing_group").distinct().collect()]
     df = spark.read.schema(landing_schema(folder)).parquet(f"{landing_root}/{folder}")
-    return df.where(F.col("landing_group").isin(groups))
+    return df.where(F.col("landing_group").isin(groups)).join(announced.select("file_id").distinct(), "file_id", "left_semi")
 
 
 def run_to_end(query_writer, checkpoint: str):

@@ -4,15 +4,14 @@ A micro-batch never overwrites the version it reads: batch ``b`` writes
 ``<root>/v=<b>`` and then a commit marker. Readers take the newest committed
 version, so a batch that failed half-way is simply redone from the previous
 version on restart, and a batch that is replayed writes the same version
-again. This gives exactly-once results with plain Parquet files.
+again. This gives exactly-once results with plain Parquet files. Versions that
+a run wrote itself are removed once two newer ones are committed.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from heliogrid.session import path_exists
-
 _MARKER = "_COMMITTED"
 
 
@@ -39,6 +38,7 @@ class VersionedTable:
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
+        self.made: list[int] = []
 
     def latest_version(self, before: int | None = None) -> int | None:
         versions = [v for v in committed_versions(self.spark, self.root) if before is None or v < before]
@@ -51,9 +51,6 @@ class VersionedTable:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(f"{self.root}/v={v}")
 
-    def is_committed(self, version: int) -> bool:
-        return path_exists(self.spark, f"{self.root}/v={version}/{_MARKER}")
-
     def commit(self, df: DataFrame, version: int, partition_by: list[str] | None = None) -> None:
         path = f"{self.root}/v={version}"
         writer = df.write.mode("overwrite")
@@ -62,3 +59,7 @@ class VersionedTable:
         writer.parquet(path)
         fs, jpath = _fs(self.spark, f"{path}/{_MARKER}")
         fs.create(jpath, True).close()
+        self.made = [v for v in self.made if v != version] + [version]
+        while len(self.made) > 2:
+            fs, jpath = _fs(self.spark, f"{self.root}/v={self.made.pop(0)}")
+            fs.delete(jpath, True)
