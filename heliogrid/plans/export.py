@@ -123,10 +123,9 @@ def read_dataset_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read_dataset_csv(spark, folder)
 
 
-def export_period(spark: SparkSession, data_dir: str, start: dt.date, end: dt.date,
-                  out_root: str | None = None) -> DataFrame:
-    """The command-line run: check the period, read and validate the feeds,
-    build the dataset for the period and write it as CSV.
+def period_dataset(spark: SparkSession, data_dir: str, start: dt.date, end: dt.date) -> DataFrame:
+    """Check the period, read and validate the feeds and build the dataset of
+    the period; the counts of values out of bounds and missing are logged.
 
     National points are kept in the fixed-offset day window and irradiance
     points on whole UTC days; regional readings are not filtered, so readings
@@ -145,6 +144,13 @@ def export_period(spark: SparkSession, data_dir: str, start: dt.date, end: dt.da
     build = H.build_hourly(nat, irr, reg)
     dataset = materialize(build.dataset)
     build.log_counts()
+    return dataset
+
+
+def export_period(spark: SparkSession, data_dir: str, start: dt.date, end: dt.date,
+                  out_root: str | None = None) -> DataFrame:
+    """Build the dataset of a period, write it as CSV and read it back."""
+    dataset = period_dataset(spark, data_dir, start, end)
     root = out_root or csv_root(spark, data_dir)
     folder = f"{root}/{dataset_folder_name(start, end)}"
     write_csv(dataset, folder)
@@ -158,6 +164,33 @@ def export_period_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     return export_period(spark, data_dir, DEFAULT_START, DEFAULT_END)
 
 
+FORMATS = {"csv": (write_csv, _read_dataset_csv), "json": (write_json, read_json_dataset)}
+
+
+def export_period_as(spark: SparkSession, data_dir: str, start: dt.date, end: dt.date,
+                     output_format: str = "csv", out_root: str | None = None) -> DataFrame:
+    """Build the dataset of a period, write it to ``solar_dataset_START_END.FORMAT``
+    and read it back. The folder of another format stays as it is."""
+    if output_format not in FORMATS:
+        raise ValueError(f"output_format must be one of {sorted(FORMATS)}, not {output_format!r}")
+    write, read = FORMATS[output_format]
+    dataset = period_dataset(spark, data_dir, start, end)
+    root = out_root or output_dir(spark, "datasets_by_format", data_dir)
+    folder = f"{root}/{dataset_folder_name(start, end)}.{output_format}"
+    write(dataset, folder)
+    log.info("wrote %s", folder)
+    return read(spark, folder)
+
+
+def export_period_in_format(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The run for 2025-10-21 to 2025-10-31 in either format, read back."""
+    csv, json = (
+        export_period_as(spark, data_dir, DEFAULT_START, DEFAULT_END, f).select(F.lit(f).alias("output_format"), *HOURLY_COLUMNS)
+        for f in ("csv", "json")
+    )
+    return csv.unionByName(json)
+
+
 # ------------------------------------------------------------------ stored readings
 
 STORED_COLUMNS = ["file_id", "line_no", "day", "timestamp", "region", "solar_production_mw", "consumption_mw"]
