@@ -98,9 +98,9 @@ def near_vectors(df: DataFrame, least_cosine: float = 0.9, key: str = "vec_id",
     usable = finite(column) & F.coalesce(F.exists(column, lambda x: x != 0), F.lit(False)) & F.col(f"`{key}`").isNotNull()
     rows = df.select(F.col(f"`{key}`").alias(key), F.when(usable, column).alias("vector"))
     distinct = rows.filter("vector is not null").groupBy("vector").agg(F.min(key).cast("long").alias("first"), F.count("*").alias("copies"))
-    # Keys may repeat over different vectors, so distinct vectors get numbers of their own.
-    distinct = scratch.save(distinct)
-    distinct = distinct.withColumn("id", F.monotonically_increasing_id())
+    # Keys may repeat over different vectors, so distinct vectors get numbers of their own. They are
+    # written, as a later scan may cut its files otherwise when executors have come or gone.
+    distinct = scratch.save(distinct.withColumn("id", F.monotonically_increasing_id()))
     total = distinct.count()
     n_pivots = min(MOST_PIVOTS, total // CELL + 1)
     chosen = distinct.orderBy(F.xxhash64("id")).limit(n_pivots).select("vector").toArrow()
