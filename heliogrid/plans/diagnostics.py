@@ -7,12 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from heliogrid.functions.time import add_hours, utc_hour_of_day
+from heliogrid.functions.time import add_hours, hour_floor, utc_hour_of_day
 from heliogrid.functions.workers import normal_names
 from heliogrid.operators import stats
+from heliogrid.operators.timeseries import regularize_series
 from heliogrid.plans import feeds
 from heliogrid.plans import hourly as H
 from heliogrid.plans.profiling import daily_means
+from heliogrid.session import materialize
 from heliogrid.sources.landed import read_landed
 
 PEAK_COLUMNS = ["ghi", "solar_production_mw", "solar_production_mw_csv"]
@@ -99,6 +101,46 @@ def region_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     return spelling_variants(feeds.regional_readings(spark, data_dir))
 
 
+def overcount_steps(readings: DataFrame) -> DataFrame:
+    """Regional solar output per hour after each step towards the total.
+
+    Columns, for every hour of the regional series: ``raw_total`` (all
+    readings), ``distinct_total`` (one value per region and time),
+    ``hourly_total`` (hourly means), ``interpolated_total`` (gaps filled) and
+    ``unified_total`` (the same with all spellings of a region as one).
+
+    Readings are parsed once and summed per region and time; every step
+    starts from these sums, which are written.
+    """
+    solar = "solar_production_mw"
+    known = readings.where("region is not null and timestamp is not null")
+    sums = materialize(known.groupBy("region", "timestamp").agg(F.sum(solar).alias("total"), F.count(solar).alias("n")))
+    exact = sums.withColumn(solar, F.try_divide("total", "n"))
+    names = sums.select("region").distinct().withColumn("norm_name", normal_name("region"))
+    unified = sums.join(names, "region").groupBy(F.col("norm_name").alias("region"), "timestamp").agg(
+        F.try_divide(F.sum("total"), F.sum("n")).alias(solar)
+    )
+    steps = {
+        "raw_total": sums.select("timestamp", F.col("total").alias(solar)),
+        "distinct_total": exact,
+        "hourly_total": regularize_series(exact, ["region"], "timestamp", [solar], interpolate=False),
+        "interpolated_total": regularize_series(exact, ["region"], "timestamp", [solar]),
+        "unified_total": regularize_series(unified, ["region"], "timestamp", [solar]),
+    }
+    stacked = None
+    for name, df in steps.items():
+        part = df.select(hour_floor("timestamp").alias("timestamp"), F.lit(name).alias("step"), F.col(solar).alias("value"))
+        stacked = part if stacked is None else stacked.unionByName(part)
+    totals = [F.coalesce(F.sum(F.when(F.col("step") == name, F.col("value"))), F.lit(0.0)).alias(name) for name in steps]
+    hours = stacked.groupBy("timestamp").agg(*totals, F.count_if(F.col("step") == "interpolated_total").alias("in_series"))
+    return hours.where("in_series > 0").drop("in_series")
+
+
+def regional_overcount_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where repeated readings or misspelt regions inflate the regional total."""
+    return overcount_steps(feeds.regional_readings(spark, data_dir))
+
+
 def duplicate_payload_groups(payloads: DataFrame) -> DataFrame:
     """Groups of payload rows equal in every column but file_id.
 

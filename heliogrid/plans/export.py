@@ -112,15 +112,19 @@ def write_dataset_json(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_json_dataset(spark, folder)
 
 
+def latest_dataset(spark: SparkSession, root: str) -> str | None:
+    """The folder below ``root`` whose dataset was completed last."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{root}/solar_dataset_*/_SUCCESS")
+    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
+    last = max(found or [], key=lambda f: f.getModificationTime(), default=None)
+    return last.getPath().getParent().toString() if last else None
+
+
 def read_dataset_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read back the dataset written by :func:`write_dataset_csv` (writing it
-    first when it is not there yet)."""
-    dataset = materialize(H.build_hourly_dataset(spark, data_dir))
-    start, end = data_period(dataset)
-    folder = f"{csv_root(spark, data_dir)}/{dataset_folder_name(start, end)}"
-    if not path_exists(spark, f"{folder}/_SUCCESS"):
-        write_csv(dataset, folder)
-    return _read_dataset_csv(spark, folder)
+    """Read back the dataset that :func:`write_dataset_csv` wrote last (writing
+    it first when there is none yet)."""
+    folder = latest_dataset(spark, csv_root(spark, data_dir))
+    return _read_dataset_csv(spark, folder) if folder else write_dataset_csv(spark, data_dir)
 
 
 def period_dataset(spark: SparkSession, data_dir: str, start: dt.date, end: dt.date) -> DataFrame:

@@ -7,14 +7,19 @@ dataset's users expect: 100 trees of depth 3, learning rate 0.1, squared loss.
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass
+from functools import reduce
+from multiprocessing.pool import ThreadPool
 
+from pyspark import inheritable_thread_target
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GBTRegressor
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor, LinearRegression, RandomForestRegressor
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from heliogrid.functions.time import day_start, utc_date
 from heliogrid.plans import hourly as H
 from heliogrid.session import materialize
 
@@ -22,6 +27,8 @@ FEATURES = ["ghi", "dni", "dhi"]
 LABEL = "solar_production_mw"
 SEED = 42
 TEST_PERCENT = 20
+# Models of a backtest that are trained at the same time.
+PARALLEL_FITS = 4
 
 
 @dataclass(frozen=True)
@@ -40,12 +47,15 @@ def with_split(df: DataFrame, key: str = "timestamp", seed: int = SEED, test_per
     return df.withColumn("is_test", bucket < F.lit(test_percent))
 
 
+def fit(train: DataFrame, regressor, features: list[str] = FEATURES, label: str = LABEL) -> PipelineModel:
+    assembler = VectorAssembler(inputCols=features, outputCol="features")
+    return Pipeline(stages=[assembler, regressor.setLabelCol(label)]).fit(train.select(*features, label))
+
+
 def fit_gbt(train: DataFrame, features: list[str] = FEATURES, label: str = LABEL,
             params: GbtParams = GbtParams()) -> PipelineModel:
-    assembler = VectorAssembler(inputCols=features, outputCol="features")
     gbt = GBTRegressor(
         featuresCol="features",
-        labelCol=label,
         predictionCol="prediction",
         maxIter=params.trees,
         maxDepth=params.depth,
@@ -55,7 +65,7 @@ def fit_gbt(train: DataFrame, features: list[str] = FEATURES, label: str = LABEL
         subsamplingRate=1.0,
         seed=params.seed,
     )
-    return Pipeline(stages=[assembler, gbt]).fit(train.select(*features, label))
+    return fit(train, gbt, features, label)
 
 
 def importances(model: PipelineModel, features: list[str] = FEATURES) -> list[tuple[str, float]]:
@@ -91,6 +101,60 @@ def train(complete: DataFrame, params: GbtParams = GbtParams()) -> Trained:
     return Trained(split=split, model=model, scored=scored)
 
 
+def compare_models(complete: DataFrame) -> DataFrame:
+    """Held-out error of six kinds of model on the same split, best first by ``rank``."""
+    split = materialize(with_split(complete))
+    training, test = split.where(~F.col("is_test")), split.where("is_test")
+    models = {
+        "linear": fit(training, LinearRegression()),
+        "ridge": fit(training, LinearRegression(regParam=10.0, elasticNetParam=0.0)),
+        "lasso": fit(training, LinearRegression(regParam=10.0, elasticNetParam=1.0)),
+        "decision_tree": fit(training, DecisionTreeRegressor(maxDepth=5, seed=SEED)),
+        "random_forest": fit(training, RandomForestRegressor(numTrees=50, maxDepth=6, seed=SEED)),
+        "gradient_boosting": fit_gbt(training),
+    }
+    n_train, n_test = training.count(), test.count()
+    errors = [
+        regression_metrics(model.transform(test), LABEL).select(
+            F.lit(name).alias("model"), F.lit(n_train).cast("long").alias("n_train"), F.lit(n_test).cast("long").alias("n_test"), "*"
+        )
+        for name, model in models.items()
+    ]
+    # The window holds one row per model.
+    return reduce(DataFrame.unionByName, errors).withColumn("rank", F.row_number().over(Window.orderBy("rmse", "model")))
+
+
+def backtest(complete: DataFrame, irradiance: DataFrame, national: DataFrame, n_days: int = 7) -> DataFrame:
+    """Forecasts of the last ``n_days`` days of ``irradiance``, each by a model
+    that saw only the complete hours before that day. A day without such hours
+    has none."""
+    known = materialize(complete.select("timestamp", *FEATURES, LABEL))
+    hours = materialize(
+        irradiance.select("timestamp", *FEATURES).join(national.select("timestamp", F.col(LABEL).alias("actual")), "timestamp", "left")
+        .withColumn("forecast_day", utc_date("timestamp"))
+    )
+    days = [r[0] for r in hours.select("forecast_day").distinct().orderBy(F.desc("forecast_day")).limit(n_days).collect()]
+    columns = ["timestamp", "forecast_day", "n_train", "actual", "predicted"]
+    forecasts = [
+        hours.limit(0).withColumns({"n_train": F.lit(0).cast("long"), "predicted": F.lit(0.0)}).select(columns)
+    ]
+
+    def forecast(day: dt.date) -> list[DataFrame]:
+        before = known.where(F.col("timestamp") < day_start(F.lit(day)))
+        n_train = before.count()
+        if not n_train:
+            return []
+        wanted = hours.where(F.col("forecast_day") == F.lit(day)).dropna(subset=FEATURES)
+        found = fit_gbt(before).transform(wanted).withColumn("n_train", F.lit(n_train).cast("long"))
+        return [found.withColumnRenamed("prediction", "predicted").select(columns)]
+
+    # Boosting runs many short jobs one after another, so models are trained side by side.
+    with ThreadPool(PARALLEL_FITS) as pool:
+        for found in pool.map(inheritable_thread_target(complete.sparkSession)(forecast), days):
+            forecasts += found
+    return reduce(DataFrame.unionByName, forecasts)
+
+
 # ------------------------------------------------------------------ jobs
 
 
@@ -124,3 +188,15 @@ def train_production_model(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sqrt(sse / n).alias("rmse"),
         (F.lit(1.0) - F.try_divide(sse, sst)).alias("r2"),
     )
+
+
+def compare_production_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank six kinds of model by their held-out error, to choose the production model."""
+    return compare_models(H.complete_hourly_rows(spark, data_dir))
+
+
+def backtest_next_day_forecast(spark: SparkSession, data_dir: str, n_days: int = 7) -> DataFrame:
+    """How well the production model would have forecast each of the last days."""
+    return backtest(
+        H.complete_hourly_rows(spark, data_dir), H.irradiance_hourly(spark, data_dir), H.national_hourly(spark, data_dir), n_days
+    )
