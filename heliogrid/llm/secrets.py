@@ -3,9 +3,9 @@
 A worklist starts with the text itself. Each layer is scanned, and every part
 of it that is percent-encoded, written as Unicode escapes, base64 or a
 compressed stream is decoded and put on the list as a layer of its own, until
-nothing new appears. A layer that was seen before is not scanned again, so
-encodings that yield themselves end. Every layer remembers which characters
-of the text each of its characters came from.
+nothing new appears. A layer that was seen before at the same place of the
+text is not scanned again, so encodings that yield themselves end. Every layer
+remembers which characters of the text each of its characters came from.
 """
 
 from __future__ import annotations
@@ -128,15 +128,18 @@ def find_secrets(text: str) -> list[tuple[str, int, int, int]]:
     exclusive; depth is the number of layers opened. A credential that several
     layers show at one place is reported once, at its least depth."""
     found = {(k, a, b): 0 for k, a, b in scan(text)}
-    work, seen = [(text, None, 0)], {text}
+    work, seen = [(text, None, 0)], {(text, 0, len(text))}
     while work:
         layer, places, depth = work.pop(0)
         for inner, own in layers(layer):
-            if inner in seen or not inner:
+            if not inner:
                 continue
-            seen.add(inner)
             if places is not None:
                 own = [(places[a][0], places[b - 1][1]) for a, b in own]
+            # Copies of an encoded part are layers of their own.
+            if (source := (inner, own[0][0], own[-1][1])) in seen:
+                continue
+            seen.add(source)
             for kind, a, b in scan(inner):
                 found.setdefault((kind, own[a][0], own[b - 1][1]), depth + 1)
             work.append((inner, own, depth + 1))
