@@ -6,6 +6,7 @@ Outputs go below the shared folder named by ``spark.checkpoint.dir``.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,9 +23,10 @@ from heliogrid.plans.period import (
     national_in_period,
 )
 from heliogrid.plans.quality import FeedCheckError, feed_checks
-from heliogrid.schemas import HOURLY, HOURLY_COLUMNS
+from heliogrid.schemas import HOURLY, HOURLY_COLUMNS, LANDED_TABLES
 from heliogrid.session import materialize, output_dir, path_exists
 from heliogrid.sources.files import read_dataset_csv as _read_dataset_csv
+from heliogrid.sources.landed import table_path
 
 log = logging.getLogger(__name__)
 
@@ -91,14 +93,37 @@ def read_json_dataset(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def csv_root(spark: SparkSession, data_dir: str) -> str:
+    """Where datasets of a chosen period are written."""
     return output_dir(spark, "datasets_csv", data_dir)
 
 
+def landed_state(spark: SparkSession, data_dir: str) -> str:
+    """A name for what the landed tables hold now, from their files' paths,
+    sizes and times; it changes when files land, change or go."""
+    jvm, files = spark.sparkContext._jvm, []
+    for name in LANDED_TABLES:
+        path = jvm.org.apache.hadoop.fs.Path(table_path(data_dir, name))
+        fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        found = fs.listFiles(path, True) if fs.exists(path) else None
+        while found is not None and found.hasNext():
+            f = found.next()
+            files.append((f.getPath().toString(), f.getLen(), f.getModificationTime()))
+    return hashlib.sha1(repr(sorted(files)).encode()).hexdigest()[:10]
+
+
+def whole_csv_root(spark: SparkSession, data_dir: str) -> str:
+    """Where the dataset of all that has landed by now is written, apart from
+    those of a chosen period and from those of earlier landed tables."""
+    return f"{output_dir(spark, 'whole_datasets_csv', data_dir)}/{landed_state(spark, data_dir)}"
+
+
 def write_dataset_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the hourly dataset to ``solar_dataset_START_END`` and read it back."""
+    # Files that land during the build belong to a later dataset.
+    root = whole_csv_root(spark, data_dir)
     dataset = materialize(H.build_hourly_dataset(spark, data_dir))
     start, end = data_period(dataset)
-    folder = f"{csv_root(spark, data_dir)}/{dataset_folder_name(start, end)}"
+    folder = f"{root}/{dataset_folder_name(start, end)}"
     write_csv(dataset, folder)
     return _read_dataset_csv(spark, folder)
 
@@ -122,8 +147,8 @@ def latest_dataset(spark: SparkSession, root: str) -> str | None:
 
 def read_dataset_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read back the dataset that :func:`write_dataset_csv` wrote last (writing
-    it first when there is none yet)."""
-    folder = latest_dataset(spark, csv_root(spark, data_dir))
+    it first when there is none yet, or the landed tables have changed since)."""
+    folder = latest_dataset(spark, whole_csv_root(spark, data_dir))
     return _read_dataset_csv(spark, folder) if folder else write_dataset_csv(spark, data_dir)
 
 

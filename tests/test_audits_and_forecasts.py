@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+import shutil
 
 from pyspark.sql import functions as F
 
 from compare import assert_same
 from heliogrid.plans import backfill, diagnostics, export, hourly, model
-from heliogrid.schemas import REGIONAL_READINGS
+from heliogrid.schemas import LANDED_TABLES, REGIONAL_READINGS
 
 DAY = dt.date(2025, 11, 1)
 
@@ -76,3 +77,20 @@ def test_written_dataset_is_found_again(spark, sf0001):
     written = export.write_dataset_csv(spark, sf0001)
     assert export.read_dataset_csv(spark, sf0001).exceptAll(written).count() == 0
     assert export.latest_dataset(spark, export.csv_root(spark, sf0001) + "-none") is None
+
+
+def test_whole_dataset_is_read_after_period_exports_and_later_landings(spark, sf0001, tmp_path):
+    for name in LANDED_TABLES:
+        (tmp_path / f"{name}.parquet").mkdir()
+        shutil.copyfile(f"{sf0001}/{name}.parquet", tmp_path / f"{name}.parquet" / "0.parquet")
+    folder = str(tmp_path)
+    whole = export.write_dataset_csv(spark, folder)
+    first, last = export.data_period(whole)
+    export.export_period(spark, folder, first + dt.timedelta(days=1), first + dt.timedelta(days=3))
+    assert export.data_period(export.read_dataset_csv(spark, folder)) == (first, last)
+    # Another file lands.
+    lines = spark.read.parquet(f"{folder}/regional_export_lines.parquet")
+    lines.limit(0).write.mode("append").parquet(f"{folder}/regional_export_lines.parquet")
+    assert export.latest_dataset(spark, export.whole_csv_root(spark, folder)) is None
+    assert export.read_dataset_csv(spark, folder).count() == whole.count()
+    assert export.latest_dataset(spark, export.whole_csv_root(spark, folder)) is not None
