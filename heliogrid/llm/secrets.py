@@ -11,10 +11,10 @@ remembers which characters of the text each of its characters came from.
 from __future__ import annotations
 
 import base64
-import binascii
 import re
 import zlib
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from itertools import accumulate, pairwise
 from urllib.parse import unquote_to_bytes
 
 import pyarrow as pa
@@ -48,8 +48,19 @@ LEAST_VALUE = 6
 
 PERCENT = re.compile("(?:%[0-9A-Fa-f]{2})+")
 ESCAPE = re.compile(r"(?:\\u[0-9A-Fa-f]{4})+")
-BASE64 = re.compile("[A-Za-z0-9+/_-]{16,}={0,2}")
-TEXT_LIKE = re.compile(r"[^\x00-\x08\x0e-\x1f\x7f]*")
+# Lines of wrapped base64 are one run. A run may also hold what stands around
+# the code, such as the rest of a path.
+BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}(?:\r?\n[ \t]*[A-Za-z0-9+/_-]+)*={0,2}")
+CODE = re.compile("[A-Za-z0-9+/_-]+")
+PLAIN_CODE = str.maketrans("-_", "+/")
+# How gzip and zlib streams begin in base64.
+STREAM = re.compile("H4sI|eA[E-H]|eF[4-7]|eJ[w-z]|eN[o-r]")
+# Characters of UTF-8 text without control characters; no credential, plain or
+# encoded, is shorter than 12.
+READABLE = re.compile(
+    rb"(?:[\t-\r -~]|[\xc2-\xdf][\x80-\xbf]|(?:\xe0[\xa0-\xbf]|\xed[\x80-\x9f]|[\xe1-\xec\xee\xef][\x80-\xbf])[\x80-\xbf]"
+    rb"|(?:\xf0[\x90-\xbf]|\xf4[\x80-\x8f]|[\xf1-\xf3][\x80-\xbf])[\x80-\xbf]{2}){12,}+"
+)
 # Characters a compressed layer may grow to; a larger one is no credential
 # but a decompression bomb, and is left closed.
 LARGEST_LAYER = 32_000_000
@@ -65,21 +76,26 @@ def scan(text: str) -> list[tuple[str, int, int]]:
     return found + [("hex", *m.span()) for m in HEX.finditer(text)]
 
 
-def readable(data: bytes) -> str | None:
-    """The text in ``data``, after decompression if it is a gzip or zlib stream."""
-    if data[:2] == b"\x1f\x8b" or data[:1] == b"\x78" and len(data) > 6 and int.from_bytes(data[:2], "big") % 31 == 0:
-        stream = zlib.decompressobj(wbits=47)
-        try:
-            data = stream.decompress(data, LARGEST_LAYER)
-        except zlib.error:
-            return None
-        if stream.unconsumed_tail:
-            return None
+def readable(data: bytes) -> Iterator[tuple[str, Iterable[int]]]:
+    """The stretches of text in ``data``, with the bytes at which their
+    characters begin and the last one ends."""
+    for m in READABLE.finditer(data):
+        text = m[0].decode()
+        if len(text) == len(m[0]):
+            yield text, range(m.start(), m.end() + 1)
+        else:
+            yield text, accumulate((len(c.encode()) for c in text), initial=m.start())
+
+
+def decompressed(data: memoryview) -> tuple[bytes, int]:
+    """What the gzip or zlib stream at the start of ``data`` holds, and the
+    stream's length; nothing if there is none."""
+    stream = zlib.decompressobj(wbits=47)
     try:
-        text = data.decode()
-    except UnicodeDecodeError:
-        return None
-    return text if TEXT_LIKE.fullmatch(text) else None
+        inner = stream.decompress(data, LARGEST_LAYER)
+    except zlib.error:
+        return b"", 0
+    return (b"", 0) if stream.unconsumed_tail else (inner, len(data) - len(stream.unused_data))
 
 
 def decoded_runs(text: str, pattern: re.Pattern, decode: Callable[[str], str]) -> tuple[str, list[tuple[int, int]]]:
@@ -108,19 +124,32 @@ def layers(text: str) -> Iterator[tuple[str, list[tuple[int, int]]]]:
         if mark in text and pattern.search(text):
             yield decoded_runs(text, pattern, decode)
     for m in BASE64.finditer(text):
-        code = m[0].rstrip("=").replace("-", "+").replace("_", "/")
-        if len(code) % 4 == 1:
-            continue
-        try:
-            data = base64.b64decode(code + "=" * (-len(code) % 4))
-        except binascii.Error:
-            continue
-        if inner := readable(data):
-            if len(inner) == len(data):
-                # Plain characters: three of them came from four of the code.
-                yield inner, [(m.start() + i * 4 // 3, min(m.end(), m.start() + i * 4 // 3 + 2)) for i in range(len(data))]
-            else:
-                yield inner, [m.span()] * len(inner)
+        yield from base64_layers(m)
+
+
+def base64_layers(run: re.Match) -> Iterator[tuple[str, list[tuple[int, int]]]]:
+    """What a run of base64 characters holds. Code may begin anywhere in it, so
+    all four ways to cut it into groups of four are read."""
+    parts = [(m[0], range(run.start() + m.start(), run.start() + m.end())) for m in CODE.finditer(run[0])]
+    code = "".join(p for p, _ in parts).translate(PLAIN_CODE)
+    at = parts[0][1] if len(parts) == 1 else [i for _, places in parts for i in places]
+    read = []
+    for shift in range(4):
+        part = code[shift:]
+        part = part[:-1] if len(part) % 4 == 1 else part
+        read.append(base64.b64decode(part + "=" * (-len(part) % 4)))
+        for inner, borders in readable(read[shift]):
+            # Three bytes came from four characters of the code.
+            yield inner, [
+                (at[shift + a * 4 // 3], at[min(shift + (b - 1) * 4 // 3 + 1, len(at) - 1)] + 1) for a, b in pairwise(borders)
+            ]
+    for m in STREAM.finditer(code):
+        shift, skipped = m.start() % 4, m.start() // 4 * 3
+        data, size = decompressed(memoryview(read[shift])[skipped:])
+        end = m.start() + -(-size * 4 // 3)
+        span = (at[m.start()], at[end - 1] + 1 if end < len(at) else run.end())
+        for inner, _ in readable(data):
+            yield inner, [span] * len(inner)
 
 
 def find_secrets(text: str) -> list[tuple[str, int, int, int]]:
