@@ -27,7 +27,7 @@ from heliogrid.llm.vectors import finite, matrix
 
 # Vectors of one tree, queries that search it together, vectors and pages of one page.
 BLOCK, QUERIES, PAGE, FAN = 4096, 4096, 256, 8
-FOUND = "query_id long, vec_id long, score long"
+FOUND = "query long, query_id long, vec_id long, score long"
 
 
 @dataclass
@@ -116,22 +116,22 @@ def highest_products(df: DataFrame, is_query: str, k: int = 5, key: str = "vec_i
 
     Components become ``floor(scale * x)``, so scores are whole numbers, exact
     up to 2^53. A row is no candidate for its own id; ties go to the smaller id.
+    Rows that repeat an id are queries and candidates each on their own.
     Rows without a key, and vectors that are null, empty or hold null or
     non-finite components, take no part. Shorter vectors count as ending in zeros.
     """
     scratch = Scratch(df.sparkSession, "metric-search")
     whole = F.transform(F.col(f"`{vector}`"), lambda x: F.floor(scale * x.cast("double")).cast("double"))
     rows = df.filter(finite(F.col(f"`{vector}`")) & F.col(f"`{key}`").isNotNull())
-    rows = scratch.save(rows.select(F.col(f"`{key}`").cast("long").alias("id"), whole.alias("vector"), F.expr(is_query).alias("asks")))
+    rows = scratch.save(rows.select(F.col(f"`{key}`").cast("long").alias("id"), whole.alias("vector"), F.expr(is_query).alias("asks"), F.monotonically_increasing_id().alias("row")))
     sizes = rows.agg(F.count("*"), F.count_if("asks")).first()
     blocks, parts = -(-sizes[0] // BLOCK) or 1, -(-sizes[1] // QUERIES) or 1
-    # The written table gives rows the same numbers whenever a task is run again.
-    number = F.xxhash64(F.monotonically_increasing_id())
-    numbered = rows.withColumn("number", number)
+    # Written with the table, row numbers stay the same whenever a task is run again.
+    numbered = rows.withColumn("number", F.xxhash64("row"))
     every = F.sequence(F.lit(0), F.lit(parts - 1))
-    held = numbered.select("id", "vector", F.lit(False).alias("asks"), F.pmod("number", F.lit(blocks)).cast("int").alias("block"), F.explode(every).alias("part"))
+    held = numbered.select("row", "id", "vector", F.lit(False).alias("asks"), F.pmod("number", F.lit(blocks)).cast("int").alias("block"), F.explode(every).alias("part"))
     every = F.sequence(F.lit(0), F.lit(blocks - 1))
-    asked = numbered.filter("asks").select("id", "vector", "asks", F.explode(every).alias("block"), F.pmod("number", F.lit(parts)).cast("int").alias("part"))
+    asked = numbered.filter("asks").select("row", "id", "vector", "asks", F.explode(every).alias("block"), F.pmod("number", F.lit(parts)).cast("int").alias("part"))
 
     def search(table: pa.Table) -> pa.Table:
         ids, vectors = table["id"].to_numpy(), matrix(table["vector"])
@@ -139,11 +139,11 @@ def highest_products(df: DataFrame, is_query: str, k: int = 5, key: str = "vec_i
         found = []
         if asks.any() and not asks.all():
             tree = MTree(ids[~asks], vectors[~asks])
-            for query_id, query in zip(ids[asks].tolist(), vectors[asks]):
-                found += [(query_id, i, s) for s, i in tree.search(query_id, query, k)]
-        columns = zip(*found) if found else ([], [], [])
-        return pa.table([pa.array(c, type=pa.int64()) for c in columns], names=["query_id", "vec_id", "score"])
+            for row, query_id, query in zip(table["row"].to_numpy()[asks].tolist(), ids[asks].tolist(), vectors[asks]):
+                found += [(row, query_id, i, s) for s, i in tree.search(query_id, query, k)]
+        columns = zip(*found) if found else ([], [], [], [])
+        return pa.table([pa.array(c, type=pa.int64()) for c in columns], names=["query", "query_id", "vec_id", "score"])
 
     found = held.unionByName(asked).groupBy("block", "part").applyInArrow(search, FOUND)
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    order = Window.partitionBy("query").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
