@@ -22,12 +22,24 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of every near-identical group.
-    Rows that repeat its id and text are that document. Documents without an
-    id stay, as nothing ranks them."""
+    """Keep one row of every near-identical group: that with the smallest id,
+    nulls last, and of several texts under it the one with the smallest hash.
+    Of rows that repeat both, any one stays."""
+    scratch = Scratch(spark, "near-duplicates")
     groups = simhash.near_duplicates(docs, words_per_shingle=3, max_distance=2)
-    later = groups.filter(F.col("doc_id") != F.col("component")).select("doc_id", F.col("text_hash").alias("__hash")).distinct()
-    return docs.withColumn("__hash", F.xxhash64("text")).join(later, ["doc_id", "__hash"], "left_anti").select(docs.columns)
+    texts = groups.groupBy("group", "doc_id", "text_hash").agg(F.count("*").alias("copies"))
+    texts = texts.withColumn("place", F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "text_hash"))
+    # Written apart, so that the join can split a large group over tasks.
+    first = scratch.save(texts.groupBy("group").agg(F.min("place").alias("first")))
+    texts = texts.join(first, "group").withColumn("stays", F.col("place").eqNullSafe(F.col("first")))
+    # Most documents are alone in their group and pass without a shuffle.
+    repeated = texts.filter("not stays or copies > 1").select(F.col("doc_id").alias("__id"), F.col("text_hash").alias("__text_hash"), "stays")
+    repeated = scratch.save(repeated)
+    hashed = docs.withColumn("__hash", F.xxhash64("text"))
+    same = F.col("doc_id").eqNullSafe(F.col("__id")) & (F.col("__hash") == F.col("__text_hash"))
+    alone = hashed.join(repeated, same, "left_anti")
+    one_of_copies = hashed.join(repeated.filter("stays"), same, "left_semi").dropDuplicates(["doc_id", "__hash"])
+    return alone.unionByName(one_of_copies).select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -96,8 +96,9 @@ def fingerprint_links(fingerprints: DataFrame, max_distance: int) -> DataFrame:
 def near_duplicates(
     df: DataFrame, key: str = "doc_id", text: str = "text", words_per_shingle: int = 3, max_distance: int = 2
 ) -> DataFrame:
-    """(key, text_hash, fingerprint, component): for every row, the smallest
-    key of its group; ``text_hash`` (xxhash64) tells apart texts of one key.
+    """(key, text_hash, fingerprint, component, group): for every row, the
+    smallest key of its group; ``text_hash`` (xxhash64) tells apart texts of one
+    key, and ``group`` tells apart groups whose smallest keys are equal or null.
 
     Texts are linked if their fingerprints differ in at most ``max_distance``
     bits; groups follow links of any length. Rows with equal keys or equal
@@ -114,5 +115,5 @@ def near_duplicates(
         "fingerprint", "first", F.coalesce("component", "fingerprint").alias("group")
     )
     names = grouped.groupBy("group").agg(F.min("first").alias("component"))
-    named = scratch.save(grouped.join(names, "group").select("fingerprint", "component"))
-    return rows.join(named, "fingerprint").select(key, "text_hash", "fingerprint", "component")
+    named = scratch.save(grouped.join(names, "group").select("fingerprint", "component", "group"))
+    return rows.join(named, "fingerprint").select(key, "text_hash", "fingerprint", "component", "group")
