@@ -12,6 +12,9 @@ Each module holds one operator that takes and returns DataFrames:
 - ``url_filter``   allow and block rules for page addresses
 - ``metric_search``  exact highest inner products
 - ``metric_join``  exact links between similar vectors
+- ``vector_codes``  vectors as short codes with trained codebooks
+- ``positional_index``  exact phrase and proximity search in texts
+- ``word_runs``    removal of periodically repeated words
 
 ``jobs`` applies them to a folder of tables. Functions that run on executors
 are shipped by value, so the package need not be installed there.

@@ -17,13 +17,18 @@ from heliogrid.llm import (
     metric_join,
     metric_search,
     packing,
+    positional_index,
     secrets,
     sharding,
     simhash,
     suffixes,
     toxicity,
     url_filter,
+    vector_codes,
+    word_runs,
 )
+from heliogrid.llm.batches import Scratch
+from heliogrid.operators.joins import broadcast_if_small
 from heliogrid.sources.landed import table_path
 
 
@@ -150,3 +155,54 @@ def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vector's links at a cosine of 0.9 or more, and its group's smallest id."""
     found = metric_join.near_vectors(read_table(spark, data_dir, "embeddings"), least_cosine=0.9)
     return found.withColumnRenamed("component", "component_id")
+
+
+def encode_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's code of eight parts and its error, with the summed error of
+    all vectors of its label."""
+    scratch = Scratch(spark, "encoded-vectors")
+    codes, books = vector_codes.compress_vectors(read_table(spark, data_dir, "embeddings").select("vec_id", "label", "embedding"))
+    codes = scratch.save(codes)
+    # The smaller side of the join, as one label may have most of the vectors.
+    labels = scratch.save(codes.groupBy(F.col("label").alias("same")).agg(F.sum("error").alias("label_error")))
+    return codes.join(broadcast_if_small(labels), F.col("label").eqNullSafe(F.col("same"))).select(
+        "vec_id", F.lower(F.hex("codes")).alias("code"), "error", "label_error", F.lit(books.digest()).alias("codebooks_sha256")
+    )
+
+
+def find_benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document lie in ten-word passages of benchmark
+    items, and which items these are."""
+    index = Scratch(spark, "benchmark-index").save(positional_index.index_documents(read_table(spark, data_dir, "documents")))
+    found = positional_index.find_phrases(index, read_table(spark, data_dir, "benchmark"), length=10)
+    n_hit = F.aggregate("hits", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
+    items = F.array_sort(F.transform("items", lambda i: i.cast("string")))
+    return found.select(
+        F.col("key").alias("doc_id"),
+        F.col("n_words").cast("long").alias("n_words"),
+        n_hit.alias("n_hit"),
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join(items, ",").cast("binary"), 256).alias("items_sha256"),
+        (F.size("hits") > 0).alias("contaminated"),
+    )
+
+
+def summarize_runs(docs: DataFrame) -> DataFrame:
+    """Each document's longest periodic run of words, with digests of all runs
+    and of the text without their repeats."""
+    found = word_runs.collapse_runs(docs.select("doc_id", "text"), least=12).drop("text")
+    # Ties go to the smallest start, then the smallest period.
+    ranked = F.transform("runs", lambda r: F.struct(r["length"].alias("length"), (-r["start"]).alias("start"), (-r["period"]).alias("period")))
+    found = found.withColumn("longest", F.array_max(ranked))
+    length, period = F.col("longest.length"), -F.col("longest.period")
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return found.select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        (-F.col("longest.start")).alias("start"),
+        length.alias("length"),
+        period.alias("period"),
+        F.floor(1000 * length / period).alias("exponent_milli"),
+        F.sha2(F.array_join(lines, "").cast("binary"), 256).alias("runs_sha256"),
+        F.sha2(F.col("collapsed").cast("binary"), 256).alias("collapsed_sha256"),
+    )
