@@ -12,11 +12,12 @@ repeat meets at one.
    document they are covered; where only some of the bytes are shared, they
    stay open. Equal suffixes have equal keys, so none is cut off by a splitter.
 2. The open windows, which lie at the borders of repeats, are compared one by
-   one in the same buckets.
+   one, in buckets by their hash.
 3. Covered bytes are cut out of the texts.
 
-A passage that stands in very many documents leaves each task only once,
-for the smallest id there; later copies are covered at once.
+A passage that stands in very many documents leaves each few megabytes of text
+only once, for the smallest id there. Later copies are covered at once and join
+no bucket.
 """
 
 from __future__ import annotations
@@ -35,9 +36,10 @@ from heliogrid.llm.batches import Scratch, bounded, map_batches
 # Leading bytes by which suffixes are compared.
 GRAM = 16
 # Text whose suffixes one bucket sorts.
-BUCKET_BYTES = 32_000_000
-# Suffixes per bucket that the splitters are taken from.
-SAMPLED = 200
+BUCKET_BYTES = 8_000_000
+# Suffixes per splitter that are sampled, and splitters at most; with more
+# buckets, each range of suffixes is dealt over several by a hash.
+SAMPLED, MOST_SPLITTERS = 200, 4096
 MIX = (np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F))
 # What is known of a suffix, or of a single window: its document and the hash
 # of its text, the windows from ``start`` on, of which the first ``before`` lie
@@ -51,14 +53,14 @@ ENTRY = {
     "left": np.uint16,
     "right": np.uint16,
     "start": np.uint32,
-    "count": np.uint8,
-    "before": np.uint8,
+    "count": np.uint16,
+    "before": np.uint16,
 }
 PARTS = list(ENTRY)[2:]
-# All that a suffix needs once it is known to be covered.
-COVERED = ("doc", "start", "count")
-ROWS = "bucket int, covered boolean, ids binary, texts binary, doc binary, " + ", ".join(f"{n} binary" for n in PARTS)
-RUNS = "id long, text_hash int, bucket int, start int, count int, open boolean"
+# Runs of covered windows: in rows of their own, whose buckets are negative.
+COVERED = {"start": np.uint32, "count": np.uint32}
+ROWS = "bucket long, ids binary, texts binary, doc binary, " + ", ".join(f"{n} binary" for n in PARTS)
+RUNS = "id long, text_hash int, start int, count int, open boolean"
 
 
 def raw(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -142,102 +144,115 @@ def found_earlier(ids: np.ndarray, *keys: np.ndarray) -> np.ndarray:
     return out
 
 
-def packed(entries: dict[str, np.ndarray], bucket: np.ndarray, ids: np.ndarray, texts: np.ndarray, covered: bool) -> pa.RecordBatch:
-    """Entries as one row for each bucket, with their arrays as bytes."""
-    order = np.argsort(bucket, kind="stable")
-    cuts = np.append(np.flatnonzero(np.diff(bucket[order], prepend=-1)), len(order))
-    rows = []
-    for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist()):
-        mine = order[a:b]
-        docs, doc = np.unique(entries["doc"][mine], return_inverse=True)
-        row = [int(bucket[mine[0]]), covered, ids[docs].tobytes(), texts[docs].tobytes(), doc.astype(np.uint32).tobytes()]
-        row += [entries[n][mine].astype(ENTRY[n]).tobytes() if n in entries else b"" for n in PARTS]
-        rows.append(row)
-    kinds = [pa.int32(), pa.bool_()] + [pa.binary()] * (3 + len(PARTS))
+def in_runs(doc: np.ndarray, start: np.ndarray, count: np.ndarray) -> dict[str, np.ndarray]:
+    """Windows that follow each other in a document, put together. Two given
+    runs of a document are equal or have no window in common."""
+    order = np.lexsort((start, doc))
+    doc, start, end = (x[order].astype(np.int64) for x in (doc, start, start + count))
+    first = np.flatnonzero(np.append(True, (doc[1:] != doc[:-1]) | (start[1:] > end[:-1]))[: len(doc)])
+    last = np.append(first[1:], len(doc))[: len(first)] - 1
+    return {"doc": doc[first], "start": start[first], "count": end[last] - start[first]}
+
+
+def row_of(bucket: int, kinds: dict[str, type], entries: dict[str, np.ndarray], ids: np.ndarray, texts: np.ndarray) -> list:
+    docs, doc = np.unique(entries["doc"], return_inverse=True)
+    row = [bucket, ids[docs].tobytes(), texts[docs].tobytes(), doc.astype(np.uint32).tobytes()]
+    return row + [entries[n].astype(kinds[n]).tobytes() if n in kinds and n in entries else b"" for n in PARTS]
+
+
+def packed(entries: dict[str, np.ndarray], bucket: np.ndarray, ids: np.ndarray, texts: np.ndarray, covered: np.ndarray) -> pa.RecordBatch:
+    """Entries as one row for each bucket, with their arrays as bytes. Covered
+    ones get a row, and a bucket, to themselves."""
+    rest = np.flatnonzero(~covered)
+    order = rest[np.argsort(bucket[rest], kind="stable")]
+    cuts = np.append(np.flatnonzero(np.diff(bucket[order].astype(np.int64), prepend=-1)), len(order)).tolist()
+    rows = [row_of(int(bucket[order[a]]), ENTRY, {n: v[order[a:b]] for n, v in entries.items()}, ids, texts) for a, b in zip(cuts, cuts[1:])]
+    if covered.any():
+        runs = in_runs(*[entries[n][covered] for n in ("doc", "start", "count")])
+        # Any number will do, as long as it differs between most rows.
+        own = -1 - int((ids.sum(dtype=np.int64) * 31 + texts.sum(dtype=np.int64)) & 0xFFFFFFFFFF)
+        rows.append(row_of(own, COVERED, runs, ids, texts))
+    kinds = [pa.int64()] + [pa.binary()] * (3 + len(PARTS))
     names = [c.split()[0] for c in ROWS.split(", ")]
     return pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], type=k) for i, k in enumerate(kinds)], names=names)
 
 
-def unpacked(table: pa.Table, covered: bool) -> dict[str, np.ndarray]:
-    rows = table.filter(pc.equal(table["covered"], covered))
-
+def unpacked(table: pa.Table, kinds: dict[str, type]) -> dict[str, np.ndarray]:
     def arrays(name: str, kind: type) -> list[np.ndarray]:
-        return [np.frombuffer(value.as_buffer(), dtype=kind) for value in rows[name]]
+        return [np.empty(0, kind), *[np.frombuffer(value.as_buffer(), dtype=kind) for value in table[name]]]
 
     docs = arrays("doc", np.uint32)
-    out = {
-        name: np.concatenate([np.empty(0, ENTRY[name]), *[values[doc] for values, doc in zip(arrays(column, ENTRY[name]), docs)]])
-        for name, column in (("id", "ids"), ("text", "texts"))
-    }
-    for name in COVERED[1:] if covered else PARTS:
-        out[name] = np.concatenate([np.empty(0, ENTRY[name]), *arrays(name, ENTRY[name])])
-    return out
+    out = {name: np.concatenate([v[d] for v, d in zip(arrays(column, ENTRY[name]), docs)]) for name, column in (("id", "ids"), ("text", "texts"))}
+    return out | {name: np.concatenate(arrays(name, kind)) for name, kind in kinds.items()}
 
 
-def shared_by_ids(ids: np.ndarray, *keys: np.ndarray) -> np.ndarray:
-    """Which entries have an equal one with another id."""
-    return found_earlier(ids, *keys) | found_earlier(-ids, *keys)
-
-
-def runs(bucket: int, groups: list[tuple[dict[str, np.ndarray], np.ndarray, bool]]) -> pa.Table:
+def runs(groups: list[tuple[dict[str, np.ndarray], np.ndarray, bool]]) -> pa.Table:
     out = []
     for entries, chosen, is_open in groups:
-        n = int(chosen.sum())
-        out.append(
-            pa.table(
-                {
-                    "id": entries["id"][chosen],
-                    "text_hash": entries["text"][chosen],
-                    "bucket": np.full(n, bucket, np.int32),
-                    "start": entries["start"][chosen].astype(np.int32),
-                    "count": entries["count"][chosen].astype(np.int32),
-                    "open": np.full(n, is_open),
-                }
-            )
-        )
+        columns = [entries["id"], entries["text"], *[entries[n].astype(np.int32) for n in ("start", "count")]]
+        out.append(pa.table([*[c[chosen] for c in columns], np.full(int(chosen.sum()), is_open)], names=[c.split()[0] for c in RUNS.split(", ")]))
     return pa.concat_tables(out)
 
 
+def known_runs(table: pa.Table) -> pa.Table:
+    """Runs that were known to be covered before the buckets were filled."""
+    mine = unpacked(table, COVERED)
+    return runs([(mine, np.ones(len(mine["id"]), bool), False)])
+
+
+def shared_keys(entries: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
+    """The entries whose key another id has too, sorted by key. Most suffixes
+    stand only once and are done with."""
+    order = np.argsort(entries["key"], kind="stable")
+    key, ids = entries["key"][order], entries["id"][order]
+    first = np.flatnonzero(np.append(True, key[1:] != key[:-1])[: len(key)])
+    if not len(first):
+        return entries
+    shared = np.minimum.reduceat(ids, first) != np.maximum.reduceat(ids, first)
+    order = order[np.repeat(shared, np.diff(np.append(first, len(key))))]
+    return {n: v[order] for n, v in entries.items()}
+
+
 def compare_suffixes(key: tuple, table: pa.Table) -> pa.Table:
     """Sort one bucket's suffixes and tell which windows are covered or open."""
-    mine, earlier = unpacked(table, False), unpacked(table, True)
+    if key[0].as_py() < 0:
+        return known_runs(table)
+    mine = shared_keys(unpacked(table, {n: ENTRY[n] for n in PARTS}))
     covered = found_earlier(mine["id"], mine["key"], mine["mark"], mine["left"], mine["right"])
-    rest = {n: v[~covered] for n, v in mine.items()}
-    halves = []
+    rest, halves = {n: v[~covered] for n, v in mine.items()}, []
     for side, chosen in (("left", rest["before"] > 0), ("right", rest["before"] < rest["count"])):
         half = {n: v[chosen] for n, v in rest.items()}
         if side == "left":
             half["count"] = half["before"]
         else:
             half["start"], half["count"] = half["start"] + half["before"], half["count"] - half["before"]
-        halves.append((half, shared_by_ids(half["id"], half["key"], half[side]), True))
-    return runs(key[0].as_py(), [(mine, covered, False), (earlier, np.ones(len(earlier["id"]), bool), False), *halves])
+        # Smaller ids take part too: a later copy is measured against them.
+        earlier, later = (found_earlier(sign * half["id"], half["key"], half[side]) for sign in (1, -1))
+        halves.append((half, earlier | later, True))
+    return runs([(mine, covered, False), *halves])
 
 
 def compare_windows(key: tuple, table: pa.Table) -> pa.Table:
     """Tell which of one bucket's single windows are covered, in runs."""
-    mine, earlier = unpacked(table, False), unpacked(table, True)
+    if key[0].as_py() < 0:
+        return known_runs(table)
+    mine = shared_keys(unpacked(table, {"key": ENTRY["key"], "start": ENTRY["start"]}))
     covered = found_earlier(mine["id"], mine["key"])
-    joined = {n: np.concatenate([mine[n][covered], earlier[n]]) for n in ("id", "text", "start")}
-    order = np.lexsort((joined["start"], joined["text"], joined["id"]))
-    joined = {n: v[order] for n, v in joined.items()}
-    begins = np.ones(len(order), dtype=bool)
-    begins[1:] = (joined["start"][1:] - joined["start"][:-1] > 1) | (joined["text"][1:] != joined["text"][:-1])
-    first = np.flatnonzero(begins)
-    last = np.append(first[1:], len(order))[: len(first)] - 1
-    joined["count"] = np.zeros(len(order), dtype=np.int64)
-    joined["count"][first] = joined["start"][last].astype(np.int64) - joined["start"][first] + 1
-    return runs(key[0].as_py(), [(joined, begins, False)])
-
-
-def splitters(texts: DataFrame, length: int) -> np.ndarray:
-    """Keys that part the corpus's suffixes into buckets of bounded size."""
+    texts, doc = np.unique(np.stack([mine["id"][covered], mine["text"][covered]]), axis=1, return_inverse=True)
+    found = in_runs(doc.reshape(-1), mine["start"][covered], np.ones(len(doc.reshape(-1)), np.int64))
+    found |= {"id": texts[0][found["doc"]], "text": texts[1][found["doc"]].astype(np.int32)}
+    return runs([(found, np.ones(len(found["id"]), bool), False)])
+
+
+def bucket_limits(texts: DataFrame, length: int) -> tuple[np.ndarray, int]:
+    """Keys that part the corpus's suffixes into ranges of about equal size, and
+    the number of buckets for each range."""
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = int(size // BUCKET_BYTES) + 1
-    if buckets == 1:
-        return np.empty(0, dtype=np.uint64)
+    ranges = min(int(size // BUCKET_BYTES) + 1, MOST_SPLITTERS)
+    if ranges == 1:
+        return np.empty(0, dtype=np.uint64), 1
     # About one suffix in 17 bytes is marked; of these, one in 50 is looked at.
-    share = min(1.0, buckets * SAMPLED * 50 * 17 / size)
+    share = min(1.0, ranges * SAMPLED * 50 * 17 / size)
 
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded(batches, 0, 1_000_000):
@@ -246,12 +261,15 @@ def splitters(texts: DataFrame, length: int) -> np.ndarray:
 
     rows = map_batches(texts.select("text").sample(share, seed=1), sample, "key long").toPandas()
     keys = np.sort(rows["key"].to_numpy(dtype=np.int64).view(np.uint64))
-    return np.unique(keys[np.linspace(0, len(keys) - 1, buckets + 1).astype(int)[1:-1]]) if len(keys) else keys
+    limits = np.unique(keys[np.linspace(0, len(keys) - 1, ranges + 1).astype(int)[1:-1]]) if len(keys) else keys
+    return limits, int(size // BUCKET_BYTES // ranges) + 1
 
 
 def repeated_runs(scratch: Scratch, texts: DataFrame, length: int) -> DataFrame:
     """(id, text_hash, start, count): runs of windows that start in an earlier document."""
-    limits = scratch.spark.sparkContext.broadcast(splitters(texts, length))
+    limits, per_range = bucket_limits(texts, length)
+    buckets = (len(limits) + 1) * per_range
+    shared = scratch.spark.sparkContext.broadcast(limits)
 
     def suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in bounded(batches, 0):
@@ -263,15 +281,11 @@ def repeated_runs(scratch: Scratch, texts: DataFrame, length: int) -> DataFrame:
                 done += batch.num_rows
             mine = {n: np.concatenate([p[n] for p in parts]) for n in parts[0]}
             covered = found_earlier(ids[mine["doc"]], mine["key"], mine["mark"], mine["left"], mine["right"])
-            bucket = np.searchsorted(limits.value, mine["key"], side="right")
-            for state in (False, True):
-                chosen = covered == state
-                yield packed({n: v[chosen] for n, v in mine.items() if not state or n in COVERED}, bucket[chosen], ids, texts_, state)
+            bucket = np.searchsorted(shared.value, mine["key"], side="right") * per_range
+            yield packed(mine, bucket + (mine["key"] % np.uint64(per_range)).astype(np.int64), ids, texts_, covered)
 
     found = scratch.save(map_batches(texts, suffixes, ROWS).groupBy("bucket").applyInArrow(compare_suffixes, RUNS))
-    by_text = (
-        found.filter("open").groupBy("id", "text_hash").agg(F.collect_list(F.struct("bucket", "start", "count")).alias("runs"))
-    )
+    by_text = found.filter("open").groupBy("id", "text_hash").agg(F.collect_set(F.struct("start", "count")).alias("runs"))
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded(batches, 0, 1_000_000):
@@ -279,17 +293,14 @@ def repeated_runs(scratch: Scratch, texts: DataFrame, length: int) -> DataFrame:
             ids, texts_ = (batch.column(i).to_numpy(zero_copy_only=False) for i in (1, 2))
             lists = batch.column(3)
             run = lists.flatten()
-            bucket, start, count = (run.field(i).to_numpy(zero_copy_only=False).astype(np.int64) for i in range(3))
+            start, count = (run.field(i).to_numpy(zero_copy_only=False).astype(np.int64) for i in range(2))
             doc = np.repeat(np.arange(batch.num_rows), pc.list_value_length(lists).to_numpy(zero_copy_only=False))
             each = np.repeat(np.arange(len(doc)), count)
             start = start[each] + np.arange(len(each)) - np.repeat(np.cumsum(count) - count, count)
-            doc, bucket = doc[each], bucket[each]
+            doc = doc[each]
             mark = digest(eights(data), start + bounds[doc], np.full(len(doc), length), length)
             mine = {"doc": doc, "key": mark, "start": start, "count": np.ones(len(doc), np.int64)}
-            covered = found_earlier(ids[doc], mark)
-            for state in (False, True):
-                chosen = covered == state
-                yield packed({n: v[chosen] for n, v in mine.items() if not state or n in COVERED}, bucket[chosen], ids, texts_, state)
+            yield packed(mine, (mark % np.uint64(buckets)).astype(np.int64), ids, texts_, found_earlier(ids[doc], mark))
 
     with_open = texts.join(by_text, ["id", "text_hash"]).select("text", "id", "text_hash", "runs")
     at_borders = map_batches(with_open, windows, ROWS).groupBy("bucket").applyInArrow(compare_windows, RUNS)
@@ -308,6 +319,8 @@ def remove_repeats(df: DataFrame, key: str = "doc_id", text: str = "text", lengt
     document of the order: its text stays and covers nothing. A null text is
     empty. Columns of these names are replaced.
     """
+    if not GRAM <= length <= 2**15:
+        raise ValueError(f"length must be from {GRAM} to {2**15}")
     scratch = Scratch(df.sparkSession, "suffixes")
     rest = df.drop("kept", "kept_text", "removed")
     source = F.coalesce(F.col(f"`{text}`"), F.lit(""))
@@ -315,7 +328,7 @@ def remove_repeats(df: DataFrame, key: str = "doc_id", text: str = "text", lengt
     text_hash = F.hash(source)
     texts = rest.select(source.alias("text"), F.col(f"`{key}`").cast("long").alias("id"), text_hash.alias("text_hash"))
     found = repeated_runs(scratch, texts.filter("id is not null"), length)
-    found = found.groupBy("id", "text_hash").agg(F.collect_list(F.struct("start", "count")).alias("__runs"))
+    found = found.groupBy("id", "text_hash").agg(F.collect_set(F.struct("start", "count")).alias("__runs"))
     found = found.select(F.col("id").alias("__id"), F.col("text_hash").alias("__text_hash"), "__runs")
     joined = rest.join(found, (F.col(f"`{key}`").cast("long") == F.col("__id")) & (text_hash == F.col("__text_hash")), "left")
     joined = joined.select(*[F.col(f"`{c}`") for c in rest.columns], "__runs")
