@@ -28,6 +28,20 @@ def bounded(batches: Iterator[pa.RecordBatch], column: int, limit: int = TEXT_BY
             start = stop
 
 
+def gathered(batches: Iterator[pa.RecordBatch], column: int, limit: int) -> Iterator[pa.RecordBatch]:
+    """Like ``bounded``, but small batches are also put together, up to ``limit``."""
+    waiting, size = [], 0
+    for batch in bounded(batches, column, limit):
+        more = pc.sum(pc.binary_length(batch.column(column))).as_py() or 0
+        if waiting and size + more > limit:
+            yield pa.concat_batches(waiting)
+            waiting, size = [], 0
+        waiting.append(batch)
+        size += more
+    if waiting:
+        yield pa.concat_batches(waiting)
+
+
 def map_batches(df: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: T.StructType | str) -> DataFrame:
     """``mapInArrow`` for tables of long texts. Spark cuts batches by rows and
     at a size that suits short ones; executors hold several batches at a time,

@@ -13,22 +13,25 @@ from __future__ import annotations
 import json
 import re
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from itertools import chain, count, islice
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from heliogrid.llm.batches import bounded, map_batches
+from heliogrid.llm.batches import gathered, map_batches
 
 # Rank of a pair that no merge joins.
 NO_RANK = np.int32(2**31 - 1)
 # Distinct words a task remembers before it starts over; bounds its memory.
 KNOWN_WORDS = 400_000
+# Bytes of text that are encoded at once, as merging has a cost for each rank.
+ENCODED_BYTES = 6_000_000
 
 
 def byte_characters() -> list[str]:
@@ -46,7 +49,6 @@ def read_vocabulary(path: str) -> dict:
     ids = spec["model"]["vocab"]
     pairs = [m.split(" ") if isinstance(m, str) else m for m in spec["model"]["merges"]]
     keys = np.array([(ids[a] << 32) | ids[b] for a, b in pairs], dtype=np.int64)
-    order = np.argsort(keys, kind="stable")
     to_byte = {c: b for b, c in enumerate(byte_characters())}
     pieces = [b""] * (1 + max([*ids.values(), *(t["id"] for t in spec["added_tokens"])]))
     for token, i in ids.items():
@@ -55,8 +57,7 @@ def read_vocabulary(path: str) -> dict:
     for token, i in added.items():
         pieces[i] = token.encode()
     return {
-        "keys": keys[order],
-        "ranks": order.astype(np.int32),
+        "pairs": pair_table(keys),
         "merged": np.array([ids[a + b] for a, b in pairs], dtype=np.int32),
         "bytes": np.array([ids[c] for c in byte_characters()], dtype=np.int32),
         "pieces": pieces,
@@ -64,11 +65,39 @@ def read_vocabulary(path: str) -> dict:
     }
 
 
+def slots(keys: np.ndarray, size: int) -> np.ndarray:
+    mixed = keys.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    return (mixed >> np.uint64(65 - size.bit_length())).astype(np.int64)
+
+
+def pair_table(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Keys and their ranks in a hash table. A key whose slot is taken lies in
+    one of the next; most of the table is empty."""
+    size = 1 << (16 * len(keys)).bit_length()
+    held, ranks = np.full(size, -1, np.int64), np.full(size, NO_RANK)
+    left, slot = np.arange(len(keys), dtype=np.int32), slots(keys, size)
+    while len(left):
+        free = held[slot] < 0
+        held[slot[free]], ranks[slot[free]] = keys[left[free]], left[free]
+        out = held[slot] != keys[left]
+        left, slot = left[out], (slot[out] + 1) % size
+    return held, ranks
+
+
 def pair_ranks(vocabulary: dict, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    keys = vocabulary["keys"]
+    held, ranks = vocabulary["pairs"]
     wanted = (left.astype(np.int64) << 32) | right
-    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-    return np.where(keys[at] == wanted, vocabulary["ranks"][at], NO_RANK)
+    slot = slots(wanted, len(held))
+    found = held[slot]
+    out = np.where(found == wanted, ranks[slot], NO_RANK)
+    again = np.flatnonzero((found != wanted) & (found >= 0))
+    while len(again):
+        slot[again] = (slot[again] + 1) % len(held)
+        found = held[slot[again]]
+        same = found == wanted[again]
+        out[again[same]] = ranks[slot[again[same]]]
+        again = again[~same & (found >= 0)]
+    return out
 
 
 def merge_words(vocabulary: dict, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -92,8 +121,8 @@ def merge_words(vocabulary: dict, words: list[bytes]) -> tuple[np.ndarray, np.nd
         positions, ranks = positions[known], ranks[known]
         if not len(ranks):
             return
-        order = np.argsort(ranks, kind="stable")
-        positions, ranks = positions[order], ranks[order]
+        both = np.sort(ranks.astype(np.int64) << 32 | positions)
+        positions, ranks = (both & 0xFFFFFFFF).astype(np.int32), both >> 32
         cuts = np.flatnonzero(ranks[1:] != ranks[:-1]) + 1
         bounds = [0, *cuts.tolist(), len(ranks)]
         for r, a, b in zip(ranks[bounds[:-1]].tolist(), bounds, bounds[1:]):
@@ -145,15 +174,16 @@ class Encoder:
     A text is cut before every space that follows a non-space character, which
     no word of the vocabulary's splitting pattern crosses. Texts with longer
     white space keep it together in one cut. Cuts are remembered without their
-    leading space; those that have none are marked by a character that no text
-    can hold.
+    leading space; those that have none are marked by a byte that no text can
+    hold. Each batch looks up its distinct cuts only.
     """
 
-    bare = "\ud800"
+    bare = b"\xff"
     wide_space = re.compile(r"\s ")
     cuts = re.compile(r"\s*\S+(?:\s+\Z)?|\s+")
     # The library's splitting pattern, for cuts of ASCII and Latin letters only.
     latin = re.compile("[\t\n -~À-ÖØ-öø-ž]*")
+    latin_word = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ž]+")
     latin_words = re.compile(
         "'s|'t|'re|'ve|'m|'ll|'d| ?[A-Za-zÀ-ž]+| ?[0-9]+| ?[^\\sA-Za-zÀ-ž0-9]+|\\s+(?!\\S)|\\s+"
     )
@@ -167,32 +197,41 @@ class Encoder:
         self.forget()
 
     def forget(self) -> None:
-        self.number: dict[str, int] = defaultdict(count().__next__)
+        self.number: dict[bytes, int] = defaultdict(count().__next__)
         self.ids = np.empty(0, dtype=np.int32)
         self.starts = np.empty(0, dtype=np.int64)
         self.sizes = np.empty(0, dtype=np.int64)
 
-    def numbers(self, text: str) -> np.ndarray:
-        """The numbers of a text's cuts, in order."""
-        if self.special and any(s in text for s in self.vocabulary["added"]):
-            parts = [[self.bare + p] if p in self.vocabulary["added"] else self.split(p) for p in self.special.split(text)]
-            cuts = [c for part in parts for c in part]
-        else:
-            cuts = self.split(text)
-        return np.fromiter(map(self.number.__getitem__, cuts), dtype=np.int64, count=len(cuts))
-
-    def split(self, text: str) -> list[str]:
-        if not text:
-            return []
-        if self.wide_space.search(text) or text[-1] == " ":
-            return [c[1:] if c[0] == " " else self.bare + c for c in self.cuts.findall(text)]
-        cuts = text.split(" ")
-        if cuts[0]:
-            cuts[0] = self.bare + cuts[0]
-            return cuts
-        return cuts[1:]
+    def marked(self, cut: str) -> bytes:
+        return cut[1:].encode() if cut[0] == " " else self.bare + cut.encode()
+
+    def numbers(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The numbers of all texts' cuts one after another, and how many each text has."""
+        plain, others = [], []
+        for text in pc.fill_null(texts, "").to_pylist():
+            special = self.special is not None and any(s in text for s in self.vocabulary["added"])
+            if special or not text or text[-1] == " " or self.wide_space.search(text):
+                parts = self.special.split(text) if special else [text]
+                others.append([self.marked(c) for p in parts for c in ([p] if p in self.vocabulary["added"] else self.cuts.findall(p))])
+                plain.append(None)
+            else:
+                plain.append(self.marked(text))
+        lists = pc.split_pattern(pa.array(plain, pa.binary()), " ")
+        rest = pa.array([c for cuts in others for c in cuts], pa.binary())
+        coded = pa.concat_arrays([lists.flatten(), rest]).dictionary_encode()
+        known = np.fromiter(map(self.number.__getitem__, coded.dictionary.to_pylist()), dtype=np.int64, count=len(coded.dictionary))
+        numbers = known[coded.indices.to_numpy()]
+        sizes = pc.fill_null(pc.list_value_length(lists), 0).to_numpy(zero_copy_only=False).astype(np.int64)
+        if not others:
+            return numbers, sizes
+        starts, at = np.cumsum(sizes) - sizes, np.flatnonzero(lists.is_null())
+        sizes[at] = [len(cuts) for cuts in others]
+        starts[at] = len(numbers) - len(rest) + np.cumsum(sizes[at]) - sizes[at]
+        return gather(numbers, starts, sizes, np.arange(len(sizes)))[0], sizes
 
     def words(self, cut: str) -> list[str]:
+        if self.latin_word.fullmatch(cut):
+            return [cut]
         return self.latin_words.findall(cut) if self.latin.fullmatch(cut) else [cut[a:b] for _, (a, b) in self.any_words(cut)]
 
     def learn(self) -> None:
@@ -201,12 +240,12 @@ class Encoder:
         if not new:
             return
         added = self.vocabulary["added"]
-        cuts = [c[1:] if c[:1] == self.bare else " " + c for c in new]
-        words = [[self.bare + c] if c in added else self.words(c) for c in cuts]
+        cuts = [c[1:].decode() if c[:1] == self.bare else " " + c.decode() for c in new]
+        words = [[c] if c in added else self.words(c) for c in cuts]
         per_cut = np.fromiter(map(len, words), dtype=np.int64, count=len(words))
         word_number: dict[str, int] = defaultdict(count().__next__)
         flat = np.fromiter(map(word_number.__getitem__, chain.from_iterable(words)), dtype=np.int64, count=int(per_cut.sum()))
-        special = {i: added[w[1:]] for w, i in word_number.items() if w[0] == self.bare}
+        special = {i: added[w] for w, i in word_number.items() if w in added}
         ids, sizes = merge_words(self.vocabulary, [b"" if i in special else w.encode() for i, w in enumerate(word_number)])
         if special:
             at = np.fromiter(special, dtype=np.int64)
@@ -219,14 +258,13 @@ class Encoder:
         self.sizes = np.append(self.sizes, new_sizes)
         self.ids = np.append(self.ids, ids)
 
-    def encode(self, texts: Iterable[str | None]) -> tuple[np.ndarray, np.ndarray]:
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids one after another, and the number of ids of each text."""
         if len(self.number) > KNOWN_WORDS:
             self.forget()
-        numbers = [self.numbers(t or "") for t in texts]
+        numbers, cuts = self.numbers(texts)
         self.learn()
-        cuts = np.array([len(x) for x in numbers], dtype=np.int64)
-        ids, sizes = gather(self.ids, self.starts, self.sizes, np.concatenate([np.empty(0, np.int64), *numbers]))
+        ids, sizes = gather(self.ids, self.starts, self.sizes, numbers)
         ends = np.append(0, np.cumsum(sizes))[np.cumsum(cuts)]
         return ids, np.diff(np.append(0, ends))
 
@@ -256,8 +294,8 @@ def encode_texts(df: DataFrame, tokenizer: str, text: str = "text", ids: str = "
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(vocabulary.value)
-        for batch in bounded(batches, place):
-            values, sizes = encoder.encode(batch.column(place).to_pylist())
+        for batch in gathered(batches, place, ENCODED_BYTES):
+            values, sizes = encoder.encode(batch.column(place))
             offsets = pa.array(np.append(0, np.cumsum(sizes)), type=pa.int32())
             column = pa.ListArray.from_arrays(offsets, pa.array(values, type=pa.int32()))
             yield pa.RecordBatch.from_arrays([*batch.columns, column], names=[*batch.schema.names, ids])

@@ -3,8 +3,8 @@
 Every document is encoded and closed by an end token, then cut into pieces
 whose lengths are powers of two: as many of the longest length as fit, then
 the binary digits of the rest. Each piece is a sequence of its own, so no
-sequence crosses documents and none needs padding. Training reads sequences
-of one length together.
+sequence crosses documents and none needs padding. Training draws its batches
+from sequences of one length, so these are put together in buckets.
 """
 
 from __future__ import annotations
@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from heliogrid.llm.batches import bounded, map_batches
-from heliogrid.llm.bpe import Encoder, read_vocabulary
+from heliogrid.llm.batches import gathered, map_batches
+from heliogrid.llm.bpe import ENCODED_BYTES, Encoder, read_vocabulary
 
 PIECE_FIELDS = [
     T.StructField("start", T.LongType(), False),
@@ -45,6 +45,8 @@ def pack_documents(
     - ``sequence_id``: unique in the result; ``offset``: 0, as a sequence
       holds one piece.
 
+    Rows come in buckets of equal length: every few megabytes of text give all
+    their longest sequences first, then those of half the length, and so on.
     ``longest`` is a power of two. A null or empty text is one end token.
     Repeated rows are packed each on their own. The cut needs no shuffle:
     document sizes do not have to be balanced, as a task streams its texts.
@@ -59,8 +61,8 @@ def pack_documents(
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(vocabulary.value)
-        for batch in bounded(batches, 0):
-            ids, sizes = encoder.encode(batch.column(0).to_pylist())
+        for batch in gathered(batches, 0, ENCODED_BYTES):
+            ids, sizes = encoder.encode(batch.column(0))
             ids = np.insert(ids, np.cumsum(sizes), end_token).astype("<u4")
             totals = sizes + 1
             lengths = [piece_lengths(n, longest) for n in totals.tolist()]
@@ -73,7 +75,8 @@ def pack_documents(
             start = ends - length - (np.cumsum(totals) - totals)[row]
             kept = [c.take(pa.array(row)) for c in batch.columns[1:]]
             columns = [*kept, pa.array(start), pa.array(length), pa.array(totals[row]), tokens]
-            yield pa.RecordBatch.from_arrays(columns, names=schema.names)
+            in_buckets = pa.array(np.argsort(-length, kind="stable"))
+            yield pa.RecordBatch.from_arrays(columns, names=schema.names).take(in_buckets)
 
     return (
         map_batches(source, pack, schema)
