@@ -5,7 +5,9 @@ of it that is percent-encoded, written as Unicode escapes, base64 or a
 compressed stream is decoded and put on the list as a layer of its own, until
 nothing new appears. A layer that was seen before at the same place of the
 text is not scanned again, so encodings that yield themselves end. Every layer
-remembers which characters of the text each of its characters came from.
+can tell which characters of the text a part of it came from. What a compressed
+stream holds is read in pieces, so that a small one that grows very large needs
+no more memory than others.
 """
 
 from __future__ import annotations
@@ -13,10 +15,13 @@ from __future__ import annotations
 import base64
 import re
 import zlib
-from collections.abc import Callable, Iterable, Iterator
-from itertools import accumulate, pairwise
+from array import array
+from bisect import bisect_right
+from collections import deque
+from collections.abc import Callable, Iterator, Sequence
 from urllib.parse import unquote_to_bytes
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -61,9 +66,12 @@ READABLE = re.compile(
     rb"(?:[\t-\r -~]|[\xc2-\xdf][\x80-\xbf]|(?:\xe0[\xa0-\xbf]|\xed[\x80-\x9f]|[\xe1-\xec\xee\xef][\x80-\xbf])[\x80-\xbf]"
     rb"|(?:\xf0[\x90-\xbf]|\xf4[\x80-\x8f]|[\xf1-\xf3][\x80-\xbf])[\x80-\xbf]{2}){12,}+"
 )
-# Characters a compressed layer may grow to; a larger one is no credential
-# but a decompression bomb, and is left closed.
-LARGEST_LAYER = 32_000_000
+# Bytes of a compressed stream's content that are scanned at once.
+PIECE = 8_000_000
+# A piece ends where neither a code nor a key and its value can go on.
+BREAK = re.compile(rb"[^A-Za-z0-9+/_=.:'\"%\\\s-]")
+# From a stretch of a layer to the stretch of the outer layer that it came from.
+Origin = Callable[[int, int], tuple[int, int]]
 
 
 def scan(text: str) -> list[tuple[str, int, int]]:
@@ -76,7 +84,7 @@ def scan(text: str) -> list[tuple[str, int, int]]:
     return found + [("hex", *m.span()) for m in HEX.finditer(text)]
 
 
-def readable(data: bytes) -> Iterator[tuple[str, Iterable[int]]]:
+def readable(data: bytes) -> Iterator[tuple[str, Sequence[int]]]:
     """The stretches of text in ``data``, with the bytes at which their
     characters begin and the last one ends."""
     for m in READABLE.finditer(data):
@@ -84,30 +92,62 @@ def readable(data: bytes) -> Iterator[tuple[str, Iterable[int]]]:
         if len(text) == len(m[0]):
             yield text, range(m.start(), m.end() + 1)
         else:
-            yield text, accumulate((len(c.encode()) for c in text), initial=m.start())
-
-
-def decompressed(data: memoryview) -> tuple[bytes, int]:
-    """What the gzip or zlib stream at the start of ``data`` holds, and the
-    stream's length; nothing if there is none."""
-    stream = zlib.decompressobj(wbits=47)
+            begins = np.frombuffer(m[0], np.uint8) & 0xC0 != 0x80
+            yield text, np.append(np.flatnonzero(begins), len(m[0])) + m.start()
+
+
+def pieces(data: memoryview) -> Iterator[bytes]:
+    """What the gzip or zlib stream at the start of ``data`` holds. A credential
+    lies whole in one of the pieces; nothing comes from what is no stream."""
+    stream, piece = zlib.decompressobj(wbits=47), b""
+    while data:
+        try:
+            piece += stream.decompress(data, PIECE)
+        except zlib.error:
+            return
+        data = stream.unconsumed_tail
+        if data and len(piece) >= PIECE:
+            for last in BREAK.finditer(piece, len(piece) // 2):
+                yield piece[: last.end()]
+                piece = piece[last.end() :]
+                break
+    yield piece
+
+
+def stream_size(data: memoryview) -> int:
+    """The length of the gzip or zlib stream at the start of ``data``, 0 if there is none."""
+    stream, rest = zlib.decompressobj(wbits=47), data
     try:
-        inner = stream.decompress(data, LARGEST_LAYER)
+        while rest:
+            stream.decompress(rest, PIECE)
+            rest = stream.unconsumed_tail
     except zlib.error:
-        return b"", 0
-    return (b"", 0) if stream.unconsumed_tail else (inner, len(data) - len(stream.unused_data))
+        return 0
+    return len(data) - len(stream.unused_data)
 
 
-def decoded_runs(text: str, pattern: re.Pattern, decode: Callable[[str], str]) -> tuple[str, list[tuple[int, int]]]:
+def decoded_runs(text: str, pattern: re.Pattern, decode: Callable[[str], str]) -> tuple[str, Origin]:
     """The layer with its runs of ``pattern`` decoded. All else stays and keeps
     its place: a keyword may stand before an encoded value."""
-    out, places, at = [], [], 0
+    out, done, at = [], 0, 0
+    # Where each stretch begins in the new layer and in the old one, by turns
+    # one that stays and one that is decoded.
+    begins, sources = array("q"), array("q")
     for m in pattern.finditer(text):
         inner = decode(m[0])
         out += [text[at : m.start()], inner]
-        places += [(i, i + 1) for i in range(at, m.start())] + [m.span()] * len(inner)
-        at = m.end()
-    return "".join([*out, text[at:]]), places + [(i, i + 1) for i in range(at, len(text))]
+        begins.extend((done, done + m.start() - at))
+        sources.extend((at, m.start()))
+        done, at = begins[-1] + len(inner), m.end()
+    begins.append(done)
+    sources.append(at)
+
+    def origin(start: int, end: int) -> tuple[int, int]:
+        first, last = (bisect_right(begins, i) - 1 for i in (start, end - 1))
+        left = sources[first] if first % 2 else sources[first] + start - begins[first]
+        return left, sources[last + 1] if last % 2 else sources[last] + end - begins[last]
+
+    return "".join([*out, text[at:]]), origin
 
 
 def from_percent(run: str) -> str:
@@ -118,8 +158,8 @@ def from_escapes(run: str) -> str:
     return b"".join(int(x, 16).to_bytes(2, "big") for x in run.split("\\u")[1:]).decode("utf-16-be", "replace")
 
 
-def layers(text: str) -> Iterator[tuple[str, list[tuple[int, int]]]]:
-    """Decoded parts of one layer, with the places in it their characters came from."""
+def layers(text: str) -> Iterator[tuple[str, Origin]]:
+    """Decoded parts of one layer, with the places in it that they came from."""
     for mark, pattern, decode in (("%", PERCENT, from_percent), ("\\u", ESCAPE, from_escapes)):
         if mark in text and pattern.search(text):
             yield decoded_runs(text, pattern, decode)
@@ -127,29 +167,33 @@ def layers(text: str) -> Iterator[tuple[str, list[tuple[int, int]]]]:
         yield from base64_layers(m)
 
 
-def base64_layers(run: re.Match) -> Iterator[tuple[str, list[tuple[int, int]]]]:
+def base64_layers(run: re.Match) -> Iterator[tuple[str, Origin]]:
     """What a run of base64 characters holds. Code may begin anywhere in it, so
     all four ways to cut it into groups of four are read."""
-    parts = [(m[0], range(run.start() + m.start(), run.start() + m.end())) for m in CODE.finditer(run[0])]
-    code = "".join(p for p, _ in parts).translate(PLAIN_CODE)
-    at = parts[0][1] if len(parts) == 1 else [i for _, places in parts for i in places]
+    parts = [(run.start() + m.start(), run.start() + m.end()) for m in CODE.finditer(run[0])]
+    code = "".join(run.string[a:b] for a, b in parts).translate(PLAIN_CODE)
+    at = range(*parts[0]) if len(parts) == 1 else np.concatenate([np.arange(a, b) for a, b in parts])
     read = []
     for shift in range(4):
         part = code[shift:]
         part = part[:-1] if len(part) % 4 == 1 else part
         read.append(base64.b64decode(part + "=" * (-len(part) % 4)))
         for inner, borders in readable(read[shift]):
-            # Three bytes came from four characters of the code.
-            yield inner, [
-                (at[shift + a * 4 // 3], at[min(shift + (b - 1) * 4 // 3 + 1, len(at) - 1)] + 1) for a, b in pairwise(borders)
-            ]
+
+            def origin(start: int, end: int, shift: int = shift, borders: Sequence[int] = borders) -> tuple[int, int]:
+                # Three bytes came from four characters of the code.
+                last = shift + (int(borders[end]) - 1) * 4 // 3 + 1
+                return int(at[shift + int(borders[start]) * 4 // 3]), int(at[min(last, len(at) - 1)]) + 1
+
+            yield inner, origin
     for m in STREAM.finditer(code):
-        shift, skipped = m.start() % 4, m.start() // 4 * 3
-        data, size = decompressed(memoryview(read[shift])[skipped:])
-        end = m.start() + -(-size * 4 // 3)
-        span = (at[m.start()], at[end - 1] + 1 if end < len(at) else run.end())
-        for inner, _ in readable(data):
-            yield inner, [span] * len(inner)
+        data = memoryview(read[m.start() % 4])[m.start() // 4 * 3 :]
+        if size := stream_size(data):
+            end = m.start() + -(-size * 4 // 3)
+            span = int(at[m.start()]), int(at[end - 1]) + 1 if end < len(at) else run.end()
+            for piece in pieces(data):
+                for inner, _ in readable(piece):
+                    yield inner, lambda start, end, span=span: span
 
 
 def find_secrets(text: str) -> list[tuple[str, int, int, int]]:
@@ -157,21 +201,20 @@ def find_secrets(text: str) -> list[tuple[str, int, int, int]]:
     exclusive; depth is the number of layers opened. A credential that several
     layers show at one place is reported once, at its least depth."""
     found = {(k, a, b): 0 for k, a, b in scan(text)}
-    work, seen = [(text, None, 0)], {(text, 0, len(text))}
+    work, seen = deque([(text, None, 0)]), {(text, 0, len(text))}
     while work:
-        layer, places, depth = work.pop(0)
+        layer, outer, depth = work.popleft()
         for inner, own in layers(layer):
             if not inner:
                 continue
-            if places is not None:
-                own = [(places[a][0], places[b - 1][1]) for a, b in own]
+            origin = own if outer is None else lambda start, end, own=own, outer=outer: outer(*own(start, end))
             # Copies of an encoded part are layers of their own.
-            if (source := (inner, own[0][0], own[-1][1])) in seen:
+            if (source := (inner, *origin(0, len(inner)))) in seen:
                 continue
             seen.add(source)
             for kind, a, b in scan(inner):
-                found.setdefault((kind, own[a][0], own[b - 1][1]), depth + 1)
-            work.append((inner, own, depth + 1))
+                found.setdefault((kind, *origin(a, b)), depth + 1)
+            work.append((inner, origin, depth + 1))
     return sorted(((k, a, b, d) for (k, a, b), d in found.items()), key=lambda x: (x[1], KINDS.index(x[0]), x[2]))
 
 
