@@ -45,9 +45,12 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str)
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cut passages that an earlier document has. Documents of which nothing
     is left go; a character that is cut in two goes with the passage."""
-    left = suffixes.remove_repeats(docs, length=50)
+    # The other columns travel as one, as their names may be those of the result.
+    others = F.struct("doc_id", *[F.col(f"`{c}`") for c in docs.columns if c not in ("doc_id", "text")])
+    left = suffixes.remove_repeats(docs.select("doc_id", "text", others.alias("__others")), length=50)
     text = F.when(F.size("removed") == 0, F.col("text")).otherwise(F.col("kept_text"))
     left = left.withColumn("text", text).filter((F.size("removed") == 0) | (F.col("text") != ""))
+    left = left.select("text", "__others.*")
     if "n_chars" in docs.columns:
         left = left.withColumn("n_chars", F.coalesce(F.length("text"), F.lit(0)).cast(docs.schema["n_chars"].dataType))
     return left.select(docs.columns)
