@@ -1,166 +1,163 @@
-"""The hourly dataset kept current as files land, upserting only changed hours.
-
-State, one versioned table each (version = micro-batch id):
-
-- ``nat_means``   national mean per hour, before bounds
-- ``irr_means``   site-averaged irradiance per hour, before bounds
-- ``reg_hourly``  per region and hour, the mean of exact-timestamp means (no grid)
-- ``reg_series``  per region, the gap-free interpolated hourly series
-- ``reg_totals``  regional sums per hour, before bounds
-- ``hourly``      the dataset itself
-
-For each batch of newly parsed rows:
-
-1. national and irradiance: the hours the batch touches are recomputed from
-   all parsed points of those hours;
-2. regional: the (region, day) pairs the batch touches are recomputed from
-   all readings of those pairs; the touched regions' series are rebuilt from
-   their hourly means (a late reading changes interpolated hours on both
-   sides of it), and the hours whose series changed get new totals;
-3. the dataset rows of every affected hour are rebuilt from the three
-   branches and replace the old ones; hours no longer in all three branches
-   disappear.
-
-Every table of batch ``b`` is computed from the versions before ``b``, so a
-replayed batch recomputes the same version: restarts are exactly-once.
+"""The hourly dataset kept current as files land, rewriting only changed days.
+
+Three tables, each partitioned by UTC day:
+
+- ``regional_means``   per region and hour, the mean of exact-timestamp means (no grid)
+- ``regional_series``  per region, the gap-free interpolated hourly series
+- ``hourly``           the dataset itself
+
+A new reading changes its region's series only between the last hour known
+before it and the first one known after it, as that is how far interpolation
+reaches. Each batch therefore recomputes, for every region it touches, the hours
+between these two, and then the dataset rows of the days that hold them or a new
+national or irradiance point. Days whose rows come out the same keep their files.
+
+All of this follows from the parsed rows and from hours that the batch does not
+reach, never from what an earlier attempt at it has written. So a batch that
+failed half-way can be repeated.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heliogrid.functions.time import hour_floor, utc_date
-from heliogrid.operators.cleaning import apply_bounds
-from heliogrid.operators.timeseries import regularize_hourly
+from heliogrid.operators.cleaning import dedup_mean
+from heliogrid.operators.timeseries import hourly_means, regularize_hourly
 from heliogrid.plans import hourly as H
-from heliogrid.schemas import MAXIMA
+from heliogrid.session import materialize
 from heliogrid.streaming.ingest import ingest_batch, read_parsed
-from heliogrid.streaming.sources import landing_stream, run_to_end
-from heliogrid.streaming.tables import VersionedTable
+from heliogrid.streaming.sources import feed_files_stream, landing_stream, run_to_end
+from heliogrid.streaming.tables import DayTable
 
-SCHEMAS = {
-    "nat_means": "timestamp timestamp, solar_production_mw double",
-    "irr_means": "timestamp timestamp, ghi double, dni double, dhi double",
-    "reg_hourly": "region string, timestamp timestamp, solar_production_mw double, consumption_mw double",
-    "reg_series": "region string, timestamp timestamp, solar_production_mw double, consumption_mw double",
-    "reg_totals": "timestamp timestamp, solar_production_mw_csv double, consumption_mw double",
-    "hourly": ("timestamp timestamp, solar_production_mw double, ghi double, dni double, dhi double, "
-               "solar_production_mw_csv double, consumption_mw double"),
-}
+REGIONAL = "region string, timestamp timestamp, solar_production_mw double, consumption_mw double"
+DATASET = ("timestamp timestamp, solar_production_mw double, ghi double, dni double, dhi double, "
+           "solar_production_mw_csv double, consumption_mw double")
 
 
 class DatasetState:
     def __init__(self, spark: SparkSession, root: str):
-        self.tables = {name: VersionedTable(spark, f"{root}/state/{name}", schema) for name, schema in SCHEMAS.items()}
-
-    def read(self, name: str, before: int | None = None) -> DataFrame:
-        return self.tables[name].read(before)
-
-    def commit(self, name: str, df: DataFrame, version: int) -> DataFrame:
-        self.tables[name].commit(df, version)
-        return self.tables[name].read(version + 1)
-
-
-def _replace(old: DataFrame, keys: DataFrame, new: DataFrame, on: list[str]) -> DataFrame:
-    return old.join(keys, on, "left_anti").unionByName(new)
-
-
-def _changed_keys(old: DataFrame, new: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
-    """Keys present in only one side, or whose values differ (NULL-safe)."""
-    o = old.select(*keys, *[F.col(v).alias(f"o_{v}") for v in values], F.lit(True).alias("o_here"))
-    n = new.select(*keys, *[F.col(v).alias(f"n_{v}") for v in values], F.lit(True).alias("n_here"))
-    j = o.join(n, keys, "full_outer")
-    same = F.col("o_here").isNotNull() & F.col("n_here").isNotNull()
-    for v in values:
-        same = same & F.col(f"o_{v}").eqNullSafe(F.col(f"n_{v}"))
-    return j.where(~same).select(*keys).distinct()
+        self.means = DayTable(spark, f"{root}/state/regional_means", REGIONAL)
+        self.series = DayTable(spark, f"{root}/state/regional_series", REGIONAL)
+        self.hourly = DayTable(spark, f"{root}/state/hourly", DATASET)
 
 
-def _days(df: DataFrame) -> list:
-    """UTC days a batch touches: a short list, used to prune parsed tables."""
-    return [r[0] for r in df.select(utc_date("timestamp").alias("d")).distinct().collect() if r[0] is not None]
+def touched_days(df: DataFrame) -> set[dt.date]:
+    """UTC days that a batch touches: a short list, used to prune partitions."""
+    return {r[0] for r in df.select(utc_date("timestamp")).distinct().collect() if r[0] is not None}
 
 
-def refresh_batch(spark: SparkSession, state: DatasetState, batch: dict[str, DataFrame],
-                  out_root: str, version: int) -> None:
-    """Apply one batch of parsed rows (``generation``, ``irradiance``,
-    ``regional``) to the state tables and the dataset.
+def changed_spans(means: DataFrame, changed: DataFrame) -> DataFrame:
+    """How far new readings reach in each region's series.
 
-    Parsed rows are re-read only for the UTC days the batch touches, so the
-    work per batch follows the batch, not everything ingested so far.
+    ``changed`` holds each touched region's ``first`` and ``last`` hour with new
+    readings. Per measure, values may change from ``from_<measure>`` to
+    ``to_<measure>``: from the last known hour before them to the first known
+    one after them, or to the end of the series, where the last value repeats.
+    ``low`` to ``high`` also covers hours that join the series as it grows.
     """
-    # national
-    new_nat = batch["generation"].where(F.col("timestamp").isNotNull())
-    nat_hours = new_nat.select(hour_floor("timestamp").alias("timestamp")).distinct()
-    all_nat = read_parsed(spark, out_root, "generation", _days(new_nat))
-    nat_pts = all_nat.join(nat_hours, hour_floor(all_nat["timestamp"]) == nat_hours["timestamp"], "left_semi")
-    nat = state.commit("nat_means", _replace(state.read("nat_means", version), nat_hours,
-                                             H.national_means(nat_pts), ["timestamp"]), version)
-    # irradiance
-    new_irr = batch["irradiance"].where(F.col("timestamp").isNotNull())
-    irr_hours = new_irr.select(hour_floor("timestamp").alias("timestamp")).distinct()
-    all_irr = read_parsed(spark, out_root, "irradiance", _days(new_irr))
-    irr_pts = all_irr.join(irr_hours, hour_floor(all_irr["timestamp"]) == irr_hours["timestamp"], "left_semi")
-    irr = state.commit("irr_means", _replace(state.read("irr_means", version), irr_hours,
-                                             H.irradiance_means(irr_pts), ["timestamp"]), version)
-    # regional
-    new_reg = batch["regional"].where(F.col("region").isNotNull() & F.col("timestamp").isNotNull())
-    touched = new_reg.select("region", utc_date("timestamp").alias("day")).distinct()
-    all_reg = read_parsed(spark, out_root, "regional", _days(new_reg))
-    reg_rows = all_reg.join(
-        touched, (all_reg["region"] == touched["region"]) & (utc_date(all_reg["timestamp"]) == touched["day"]),
-        "left_semi",
-    )
-    exact = reg_rows.groupBy("region", "timestamp").agg(*[F.avg(c).alias(c) for c in H.REGIONAL_MEASURES])
-    recomputed = exact.groupBy("region", hour_floor("timestamp").alias("timestamp")).agg(
-        *[F.avg(c).alias(c) for c in H.REGIONAL_MEASURES]
-    )
-    old_hourly = state.read("reg_hourly", version)
-    kept = old_hourly.join(
-        touched, (old_hourly["region"] == touched["region"]) & (utc_date(old_hourly["timestamp"]) == touched["day"]),
-        "left_anti",
+    ts, first, last = F.col("timestamp"), F.col("first"), F.col("last")
+    before, after = ts < first, ts > last
+    known = {c: F.col(c).isNotNull() for c in H.REGIONAL_MEASURES}
+    found = means.join(changed, "region").groupBy("region", "first", "last").agg(
+        F.max("timestamp").alias("end"),
+        F.max(F.when(before, ts)).alias("present_before"),
+        F.min(F.when(after, ts)).alias("present_after"),
+        *[F.max(F.when(before & k, ts)).alias(f"before_{c}") for c, k in known.items()],
+        *[F.min(F.when(after & k, ts)).alias(f"after_{c}") for c, k in known.items()],
+        *[F.max(F.when(k, ts)).alias(f"ever_{c}") for c, k in known.items()],
     )
-    reg_hourly = state.commit("reg_hourly", kept.unionByName(recomputed), version)
-    regions = touched.select("region").distinct()
-    new_series = regularize_hourly(reg_hourly.join(regions, "region", "left_semi"), ["region"], "timestamp",
-                                   H.REGIONAL_MEASURES)
-    old_series_all = state.read("reg_series", version)
-    old_series = old_series_all.join(regions, "region", "left_semi")
-    changed = _changed_keys(old_series, new_series, ["region", "timestamp"], H.REGIONAL_MEASURES)
-    changed_hours = changed.select("timestamp").distinct()
-    series = state.commit("reg_series", _replace(old_series_all, regions, new_series, ["region"]), version)
-    totals_new = H.regional_totals_means(series.join(changed_hours, "timestamp", "left_semi"))
-    totals = state.commit("reg_totals", _replace(state.read("reg_totals", version), changed_hours,
-                                                 totals_new, ["timestamp"]), version)
-    # dataset rows of affected hours
-    affected = nat_hours.unionByName(irr_hours).unionByName(changed_hours).distinct()
-
-    def only(df: DataFrame) -> DataFrame:
-        return df.join(affected, "timestamp", "left_semi")
-
-    rows = H.join_on_hour(
-        apply_bounds(only(nat), ["solar_production_mw"], MAXIMA),
-        apply_bounds(only(irr), H.IRRADIANCE_MEASURES, MAXIMA),
-        apply_bounds(only(totals), list(H.REGIONAL_TOTALS.values()), MAXIMA),
-    )
-    state.commit("hourly", _replace(state.read("hourly", version), affected, rows, ["timestamp"]), version)
+    froms = {f"from_{c}": F.coalesce(f"before_{c}", "first") for c in known}
+    tos = {f"to_{c}": F.when(F.col(f"ever_{c}").isNull(), last).otherwise(F.coalesce(f"after_{c}", "end")) for c in known}
+    found = found.withColumns(froms | tos)
+    low = F.least("first", "present_before", *froms)
+    high = F.greatest("last", "present_after", *tos)
+    return found.select("region", low.alias("low"), high.alias("high"), *froms, *tos)
+
+
+def within(spans: DataFrame, rows: DataFrame, how: str) -> DataFrame:
+    """Rows joined to the span of their region that holds their hour."""
+    near = spans.withColumnRenamed("region", "_region")
+    inside = (rows["region"] == near["_region"]) & rows["timestamp"].between(near["low"], near["high"])
+    return rows.join(near, inside, how)
+
+
+def revised_series(means: DataFrame, series: DataFrame, spans: DataFrame) -> DataFrame:
+    """``series`` with the hours of ``spans`` interpolated anew from ``means``.
+    A measure keeps its old values where new readings do not reach."""
+    fresh = regularize_hourly(within(spans, means, "left_semi"), ["region"], "timestamp", H.REGIONAL_MEASURES)
+    old = series.select("region", "timestamp", *[F.col(c).alias(f"old_{c}") for c in H.REGIONAL_MEASURES])
+
+    def value(c: str) -> Column:
+        reached = F.col("timestamp").between(F.col(f"from_{c}"), F.col(f"to_{c}"))
+        return F.when(reached, F.col(c)).otherwise(F.col(f"old_{c}")).alias(c)
+
+    fresh = fresh.join(spans, "region").join(old, ["region", "timestamp"], "left")
+    fresh = fresh.select("region", "timestamp", *[value(c) for c in H.REGIONAL_MEASURES])
+    return within(spans, series, "left_anti").unionByName(fresh)
+
+
+def refresh_regional(spark: SparkSession, state: DatasetState, new: DataFrame, out_root: str) -> set[dt.date]:
+    """Bring the regional tables up to date; returns the days that new readings reach."""
+    new = new.where(F.col("region").isNotNull() & F.col("timestamp").isNotNull())
+    days = touched_days(new)
+    if not days:
+        return days
+    readings = read_parsed(spark, out_root, "regional", days)
+    exact = dedup_mean(readings, ["region", "timestamp"], H.REGIONAL_MEASURES)
+    state.means.revise(hourly_means(exact, ["region"], "timestamp", H.REGIONAL_MEASURES), days)
+    hour = hour_floor("timestamp")
+    changed = new.groupBy("region").agg(F.min(hour).alias("first"), F.max(hour).alias("last"))
+    spans = materialize(changed_spans(state.means.read(), changed))
+    every_day = F.explode(F.sequence(utc_date("low"), utc_date("high")))
+    days = {r[0] for r in spans.select(every_day).distinct().collect()}
+    state.series.revise(revised_series(state.means.read(days), state.series.read(days), spans), days)
+    return days
+
+
+def refresh_batch(spark: SparkSession, state: DatasetState, batch: dict[str, DataFrame], out_root: str) -> None:
+    """Apply one batch of parsed rows (``generation``, ``irradiance``,
+    ``regional``) to the tables. Work follows the days that the batch reaches,
+    not everything ingested so far."""
+    days = refresh_regional(spark, state, batch["regional"], out_root)
+    days |= touched_days(batch["generation"]) | touched_days(batch["irradiance"])
+    if days:
+        rows = H.join_on_hour(
+            H.national_hourly_from(read_parsed(spark, out_root, "generation", days)),
+            H.irradiance_hourly_from(read_parsed(spark, out_root, "irradiance", days)),
+            H.regional_totals_from(state.series.read(days)),
+        )
+        state.hourly.revise(rows, days)
+
+
+def _run(spark: SparkSession, files: DataFrame, landing_root: str, out_root: str, checkpoint: str) -> DataFrame:
+    state = DatasetState(spark, out_root)
+
+    def each(batch: DataFrame, batch_id: int) -> None:
+        parsed = ingest_batch(spark, batch, batch_id, landing_root, out_root)
+        refresh_batch(spark, state, parsed, out_root)
+
+    run_to_end(files.writeStream.foreachBatch(each), checkpoint)
+    return state.hourly.read().orderBy("timestamp")
 
 
 def refresh_dataset(spark: SparkSession, landing_root: str, out_root: str, checkpoint: str,
                     deliveries_per_batch: int = 4) -> DataFrame:
-    """Keep the stored dataset current over everything landed so far, one
-    micro-batch of deliveries at a time, and return it.
+    """Bring the stored dataset up to date with all deliveries announced since
+    the last call, and return it. Each micro-batch costs a fixed number of small
+    jobs, so several deliveries are taken at a time."""
+    return _run(spark, landing_stream(spark, landing_root, "manifest", deliveries_per_batch), landing_root, out_root, checkpoint)
 
-    Each micro-batch costs a fixed number of small jobs (parse, state reads
-    and commits), so several deliveries are taken per batch.
-    """
-    state = DatasetState(spark, out_root)
 
-    def each(manifest_batch: DataFrame, batch_id: int) -> None:
-        parsed = ingest_batch(spark, manifest_batch, batch_id, landing_root, out_root)
-        refresh_batch(spark, state, parsed, out_root, batch_id)
+def stream_dataset(spark: SparkSession, landing_root: str, out_root: str, checkpoint: str,
+                   files_per_batch: int = 4) -> DataFrame:
+    """The same dataset, fed by the three feeds themselves instead of announced
+    deliveries: a new Parquet file in any of them revises the hours it reaches.
 
-    run_to_end(landing_stream(spark, landing_root, "manifest", deliveries_per_batch).writeStream.foreachBatch(each),
-               checkpoint)
-    return state.read("hourly").orderBy("timestamp")
+    A landed file may arrive in parts. Whenever one comes, all that has landed of
+    that file is parsed again and replaces what was known of it.
+    """
+    return _run(spark, feed_files_stream(spark, landing_root, files_per_batch), landing_root, out_root, checkpoint)

@@ -11,6 +11,8 @@ adding them twice; the stream checkpoint records which batches are done.
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -72,7 +74,7 @@ def ingest_batch(spark: SparkSession, manifest_batch: DataFrame, batch_id: int,
     for feed, df in written.items():
         c = df.groupBy("file_id").agg(F.count(F.lit(1)).alias("rows_written")).withColumn("feed", F.lit(feed))
         counts = c if counts is None else counts.unionByName(c)
-    log = manifest_batch.select("file_id", "feed").join(counts, ["file_id", "feed"], "left").select(
+    log = manifest_batch.select("file_id", "feed").distinct().join(counts, ["file_id", "feed"], "left").select(
         "file_id", "feed", F.coalesce("rows_written", F.lit(0)).cast("long").alias("rows_written")
     )
     write_batch(log, f"{out_root}/ingest_log", batch_id)
@@ -94,11 +96,14 @@ def read_ingest_log(spark: SparkSession, out_root: str) -> DataFrame:
     return spark.read.parquet(f"{out_root}/ingest_log").select("file_id", "feed", "rows_written")
 
 
-def read_parsed(spark: SparkSession, out_root: str, feed: str, days: list | None = None) -> DataFrame:
-    """A parsed table, all batches; with ``days``, only those UTC days are
-    read (partition pruning on the ``day`` folders)."""
+def read_parsed(spark: SparkSession, out_root: str, feed: str, days: Collection | None = None) -> DataFrame:
+    """A parsed table; with ``days``, only those UTC days are read (partition
+    pruning on the ``day`` folders). Of a file that came in several batches, the
+    rows of the last one count."""
     schema = _with(PARSED_SCHEMAS[feed], T.StructField("batch_id", T.IntegerType()))
     df = spark.read.schema(schema).parquet(parsed_root(out_root, feed))
     if days is not None:
-        df = df.where(F.col("day").isin(days))
-    return df.drop("batch_id", "day")
+        df = df.where(F.col("day").isin(list(days)))
+    log = spark.read.parquet(f"{out_root}/ingest_log").where(F.col("feed") == feed)
+    latest = log.groupBy("file_id").agg(F.max("batch_id").alias("batch_id"))
+    return df.join(latest, ["file_id", "batch_id"], "left_semi").select(*[f.name for f in PARSED_SCHEMAS[feed] if f.name != "day"])

@@ -10,7 +10,8 @@ Two variants:
   49 hours after the hour started; later ones are only counted. A point's own
   arrival time decides, not a watermark: Spark drops rows behind a watermark
   before they can be counted, and rows may be stored out of arrival order.
-  Each batch is aggregated per hour and added to a versioned table.
+  Whether a point counts thus follows from the point alone, and no hour has to
+  be kept open: each batch writes its own sums per hour, which readers add up.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from heliogrid.functions.time import add_hours, hour_floor, parse_instant
 from heliogrid.functions.values import bounded, nan_to_null
 from heliogrid.schemas import MAXIMA
 from heliogrid.sources.generation import extract_solar_generation
+from heliogrid.streaming.ingest import write_batch
 from heliogrid.streaming.sources import landing_stream, run_to_end
 from heliogrid.streaming.tables import VersionedTable
 
@@ -76,7 +78,6 @@ def cleaned_from_running(running: DataFrame, *more: str) -> DataFrame:
 
 # Hours after the start of an hour at which it closes (48 hours after it ends).
 CLOSE_AFTER_HOURS = 49
-CLOSED_TABLE = "timestamp timestamp, v_sum double, v_n long, n_accepted long, n_late long"
 
 
 def accepted_and_late(points: DataFrame) -> DataFrame:
@@ -96,13 +97,17 @@ def stream_national_closed(spark: SparkSession, landing_root: str, out_root: str
     """Run the 48-hour-close stream and return, per hour with any point, the
     cleaned mean of accepted points and the accepted and late counts."""
     points = solar_points_with_arrival(landing_stream(spark, landing_root, "generation"))
-    table = VersionedTable(spark, f"{out_root}/national_closed", CLOSED_TABLE)
+    root = f"{out_root}/national_closed"
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        both = table.read(before=batch_id).unionByName(accepted_and_late(batch))
-        sums = [F.sum(c).alias(c) for c in ("v_sum", "v_n", "n_accepted", "n_late")]
-        table.commit(both.groupBy("timestamp").agg(*sums), batch_id)
+        write_batch(accepted_and_late(batch), root, batch_id)
 
     run_to_end(points.writeStream.foreachBatch(each), checkpoint)
-    hours = table.read()
-    return cleaned_from_running(hours, "n_accepted", "n_late")
+    return read_closed_hours(spark, root)
+
+
+def read_closed_hours(spark: SparkSession, root: str) -> DataFrame:
+    """Per hour with any point, the cleaned mean of the accepted points and the
+    numbers of accepted and late ones."""
+    sums = [F.sum(c).alias(c) for c in ("v_sum", "v_n", "n_accepted", "n_late")]
+    return cleaned_from_running(spark.read.parquet(root).groupBy("timestamp").agg(*sums), "n_accepted", "n_late")

@@ -49,6 +49,15 @@ def landing_stream(spark: SparkSession, landing_root: str, folder: str, files_pe
     )
 
 
+def feed_files_stream(spark: SparkSession, landing_root: str, files_per_batch: int = 4) -> DataFrame:
+    """All three feeds as one stream that names the landed file of every row."""
+    names = [
+        landing_stream(spark, landing_root, folder, files_per_batch).select("file_id", "landing_group", F.lit(folder).alias("feed"))
+        for folder in ("generation", "irradiance", "regional")
+    ]
+    return names[0].unionByName(names[1]).unionByName(names[2])
+
+
 def announced_rows(spark: SparkSession, landing_root: str, folder: str, announced: DataFrame) -> DataFrame:
     """All rows of the files in a manifest batch, and no others. Only the
     folders of their deliveries are read (partition pruning)."""
