@@ -6,7 +6,6 @@ Outputs go below the shared folder named by ``spark.checkpoint.dir``.
 from __future__ import annotations
 
 import datetime as dt
-import hashlib
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,10 +22,10 @@ from heliogrid.plans.period import (
     national_in_period,
 )
 from heliogrid.plans.quality import FeedCheckError, feed_checks
-from heliogrid.schemas import HOURLY, HOURLY_COLUMNS, LANDED_TABLES
+from heliogrid.schemas import HOURLY, HOURLY_COLUMNS
 from heliogrid.session import materialize, output_dir, path_exists
 from heliogrid.sources.files import read_dataset_csv as _read_dataset_csv
-from heliogrid.sources.landed import table_path
+from heliogrid.sources.landed import landed_state
 
 log = logging.getLogger(__name__)
 
@@ -97,20 +96,6 @@ def csv_root(spark: SparkSession, data_dir: str) -> str:
     return output_dir(spark, "datasets_csv", data_dir)
 
 
-def landed_state(spark: SparkSession, data_dir: str) -> str:
-    """A name for what the landed tables hold now, from their files' paths,
-    sizes and times; it changes when files land, change or go."""
-    jvm, files = spark.sparkContext._jvm, []
-    for name in LANDED_TABLES:
-        path = jvm.org.apache.hadoop.fs.Path(table_path(data_dir, name))
-        fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        found = fs.listFiles(path, True) if fs.exists(path) else None
-        while found is not None and found.hasNext():
-            f = found.next()
-            files.append((f.getPath().toString(), f.getLen(), f.getModificationTime()))
-    return hashlib.sha1(repr(sorted(files)).encode()).hexdigest()[:10]
-
-
 def whole_csv_root(spark: SparkSession, data_dir: str) -> str:
     """Where the dataset of all that has landed by now is written, apart from
     those of a chosen period and from those of earlier landed tables."""

@@ -8,7 +8,8 @@ from heliogrid.session import pin_utc
 from heliogrid.sources.generation import extract_solar_generation as _extract_solar
 from heliogrid.sources.irradiance import extract_irradiance_points as _extract_irradiance
 from heliogrid.sources.landed import read_landed, spread
-from heliogrid.sources.regional import parse_regional_lines as _parse_regional
+from heliogrid.sources.parsed import parsed_lines
+from heliogrid.sources.regional import line_counts_of, quarantine_of, readings_of
 
 
 def national_points(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,8 +23,9 @@ def irradiance_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def regional_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed regional readings; files that were parsed before are not parsed again."""
     pin_utc(spark)
-    return _parse_regional(regional_lines(spark, data_dir))
+    return readings_of(parsed_lines(spark, data_dir))
 
 
 def regional_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,9 +48,8 @@ def parse_regional_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def count_rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per landed regional file: lines, parsed rows and rejected lines."""
-    from heliogrid.sources.regional import count_rejected_lines as counts
-
-    return counts(regional_lines(spark, data_dir))
+    pin_utc(spark)
+    return line_counts_of(parsed_lines(spark, data_dir))
 
 
 def quarantine_regional_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,10 +59,10 @@ def quarantine_regional_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     resent; the returned rows are that table.
     """
     from heliogrid.session import output_dir
-    from heliogrid.sources.regional import quarantine_regional_lines as quarantine
 
+    pin_utc(spark)
     path = output_dir(spark, "quarantined_regional_lines", data_dir)
-    quarantine(regional_lines(spark, data_dir)).write.mode("overwrite").parquet(path)
+    quarantine_of(parsed_lines(spark, data_dir)).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 

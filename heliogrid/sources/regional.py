@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from heliogrid.functions.csvline import split_fields
-from heliogrid.functions.time import parse_instant
+from heliogrid.functions.time import strict, try_parse_instant
 from heliogrid.functions.values import missing_to_null, to_decimal
 from heliogrid.operators.joins import DEFAULT_BROADCAST_ROWS, broadcast_if_small
 from heliogrid.schemas import REGIONAL_HEADER
@@ -103,53 +103,72 @@ def classify_lines(
     return staged.withColumns({"is_row": is_row, "is_repeated_header": repeated})
 
 
-def readings_from_classified(classified: DataFrame) -> DataFrame:
-    """Typed readings from classified lines (repeated headers dropped first)."""
-    kept = classified.where(F.col("is_row") & ~F.col("is_repeated_header"))
-    return kept.select(
-        "file_id",
-        "line_no",
-        parse_instant("time_text", "regional time").alias("timestamp"),
+def typed_lines(classified: DataFrame) -> DataFrame:
+    """Classified lines with typed values, from which readings, counts and the
+    quarantine follow without parsing anything again.
+
+    Text that is no time is kept in ``bad_time``; it fails only jobs that use
+    the time. ``line`` is kept for body lines without a usable reading.
+    """
+    time = try_parse_instant("time_text")
+    usable = F.col("is_row") & ~F.col("is_repeated_header") & time.isNotNull() & F.col("region_text").isNotNull()
+    return classified.select(
+        "line_id", "file_id", "line_no", "is_body", "is_blank", "too_many_fields", "is_row", "is_repeated_header",
+        time.alias("time"),
+        F.when(time.isNull(), F.col("time_text")).alias("bad_time"),
         F.col("region_text").alias("region"),
         to_decimal("solar_text").alias("solar_production_mw"),
         to_decimal("consumption_text").alias("consumption_mw"),
+        F.when(F.col("is_body") & ~usable, F.col("line")).alias("line"),
     )
 
 
-def parse_regional_lines(lines: DataFrame, **kwargs) -> DataFrame:
-    """Typed regional readings: one row per line the tolerant reader keeps.
+def _time() -> Column:
+    return strict(F.col("time"), "bad_time", "regional time")
 
-    Columns: file_id, line_no, timestamp, region, solar_production_mw, consumption_mw.
-    """
-    return readings_from_classified(classify_lines(lines, **kwargs))
 
+def readings_of(typed: DataFrame) -> DataFrame:
+    """The readings among typed lines (repeated headers dropped first)."""
+    kept = typed.where(F.col("is_row") & ~F.col("is_repeated_header"))
+    return kept.select("file_id", "line_no", _time().alias("timestamp"), "region", "solar_production_mw", "consumption_mw")
 
-def count_rejected_lines(lines: DataFrame, **kwargs) -> DataFrame:
+
+def line_counts_of(lines: DataFrame) -> DataFrame:
     """Per file: lines after the header, lines read as rows (repeated headers
     included) and lines skipped (blank or with too many fields)."""
-    c = classify_lines(lines, **kwargs)
-    return (
-        c.groupBy("file_id")
-        .agg(
-            F.count_if(F.col("is_body")).alias("n_lines"),
-            F.count_if(F.col("is_row")).alias("n_rows"),
-        )
-        .withColumn("n_rejected", F.col("n_lines") - F.col("n_rows"))
-    )
+    counts = lines.groupBy("file_id").agg(F.count_if("is_body").alias("n_lines"), F.count_if("is_row").alias("n_rows"))
+    return counts.withColumn("n_rejected", F.col("n_lines") - F.col("n_rows"))
 
 
-def quarantine_regional_lines(lines: DataFrame, **kwargs) -> DataFrame:
+def quarantine_of(typed: DataFrame) -> DataFrame:
     """Body lines that yield no usable reading, with the first reason that applies:
     blank, too_many_fields, repeated_header, no_time, no_region."""
-    c = classify_lines(lines, **kwargs).where("is_body")
     reason = (
         F.when(F.col("is_blank"), F.lit("blank"))
         .when(F.col("too_many_fields"), F.lit("too_many_fields"))
         .when(F.col("is_repeated_header"), F.lit("repeated_header"))
-        .when(parse_instant("time_text", "regional time").isNull(), F.lit("no_time"))
-        .when(F.col("region_text").isNull(), F.lit("no_region"))
-    )
-    return (
-        c.select("line_id", "file_id", "line_no", reason.alias("reason"), "line")
-        .where(F.col("reason").isNotNull())
+        .when(_time().isNull(), F.lit("no_time"))
+        .when(F.col("region").isNull(), F.lit("no_region"))
     )
+    rows = typed.where("is_body").select("line_id", "file_id", "line_no", reason.alias("reason"), "line")
+    return rows.where(F.col("reason").isNotNull())
+
+
+def readings_from_classified(classified: DataFrame) -> DataFrame:
+    return readings_of(typed_lines(classified))
+
+
+def parse_regional_lines(lines: DataFrame, **kwargs) -> DataFrame:
+    """Typed regional readings: one row per line the tolerant reader keeps.
+
+    Columns: file_id, line_no, timestamp, region, solar_production_mw, consumption_mw.
+    """
+    return readings_from_classified(classify_lines(lines, **kwargs))
+
+
+def count_rejected_lines(lines: DataFrame, **kwargs) -> DataFrame:
+    return line_counts_of(classify_lines(lines, **kwargs))
+
+
+def quarantine_regional_lines(lines: DataFrame, **kwargs) -> DataFrame:
+    return quarantine_of(typed_lines(classify_lines(lines, **kwargs)))

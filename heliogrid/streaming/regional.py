@@ -13,19 +13,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from heliogrid.sources.regional import classify_lines, readings_from_classified
+from heliogrid.sources.regional import classify_lines, line_counts_of, readings_from_classified
 from heliogrid.streaming.ingest import write_batch
 from heliogrid.streaming.sources import announced_rows, landing_stream, run_to_end
 
 
-def line_counts(classified: DataFrame) -> DataFrame:
-    return (
-        classified.groupBy("file_id")
-        .agg(F.count_if(F.col("is_body")).alias("n_lines"), F.count_if(F.col("is_row")).alias("n_rows"))
-        .withColumn("n_rejected", F.col("n_lines") - F.col("n_rows"))
-    )
-
-
 def stream_regional(spark: SparkSession, landing_root: str, out_root: str, checkpoint: str) -> None:
     """Run the regional line stream over everything landed so far."""
 
@@ -33,7 +25,7 @@ def stream_regional(spark: SparkSession, landing_root: str, out_root: str, check
         lines = announced_rows(spark, landing_root, "regional", announced).select("line_id", "file_id", "line_no", "line").persist()
         classified = classify_lines(lines)
         write_batch(readings_from_classified(classified), f"{out_root}/readings", batch_id)
-        write_batch(line_counts(classified), f"{out_root}/line_counts", batch_id)
+        write_batch(line_counts_of(classified), f"{out_root}/line_counts", batch_id)
         lines.unpersist()
 
     run_to_end(landing_stream(spark, landing_root, "manifest").writeStream.foreachBatch(each), checkpoint)
