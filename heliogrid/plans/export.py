@@ -137,9 +137,10 @@ def read_dataset_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read_dataset_csv(spark, folder) if folder else write_dataset_csv(spark, data_dir)
 
 
-def period_dataset(spark: SparkSession, data_dir: str, start: dt.date, end: dt.date) -> DataFrame:
+def period_dataset(spark: SparkSession, data_dir: str, start: dt.date, end: dt.date) -> H.HourlyBuild:
     """Check the period, read and validate the feeds and build the dataset of
-    the period; the counts of values out of bounds and missing are logged.
+    the period, with the counts of values out of bounds and missing. Where the
+    feeds share no hour, the dataset is empty.
 
     National points are kept in the fixed-offset day window and irradiance
     points on whole UTC days; regional readings are not filtered, so readings
@@ -155,19 +156,30 @@ def period_dataset(spark: SparkSession, data_dir: str, start: dt.date, end: dt.d
     failed = [r for r in checks if not r["ok"]]
     if failed:
         raise FeedCheckError(f"feeds failed validation: {[r.asDict() for r in failed]}")
-    build = H.build_hourly(nat, irr, reg)
-    dataset = materialize(build.dataset)
+    build = H.build_hourly(nat, irr, reg, stored=True)
+    build = H.HourlyBuild(materialize(build.dataset), materialize(build.counts))
     build.log_counts()
-    return dataset
+    return build
+
+
+def write_counts(build: H.HourlyBuild, folder: str) -> None:
+    """Write a dataset's counts beside it, as a small table."""
+    build.counts.coalesce(1).write.mode("overwrite").parquet(f"{folder}.counts")
+
+
+def read_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """The counts of a period's dataset that was written to ``folder``."""
+    return spark.read.parquet(f"{folder}.counts")
 
 
 def export_period(spark: SparkSession, data_dir: str, start: dt.date, end: dt.date,
                   out_root: str | None = None) -> DataFrame:
     """Build the dataset of a period, write it as CSV and read it back."""
-    dataset = period_dataset(spark, data_dir, start, end)
+    build = period_dataset(spark, data_dir, start, end)
     root = out_root or csv_root(spark, data_dir)
     folder = f"{root}/{dataset_folder_name(start, end)}"
-    write_csv(dataset, folder)
+    write_csv(build.dataset, folder)
+    write_counts(build, folder)
     log.info("wrote %s", folder)
     return _read_dataset_csv(spark, folder).orderBy("timestamp")
 
@@ -188,10 +200,11 @@ def export_period_as(spark: SparkSession, data_dir: str, start: dt.date, end: dt
     if output_format not in FORMATS:
         raise ValueError(f"output_format must be one of {sorted(FORMATS)}, not {output_format!r}")
     write, read = FORMATS[output_format]
-    dataset = period_dataset(spark, data_dir, start, end)
+    build = period_dataset(spark, data_dir, start, end)
     root = out_root or output_dir(spark, "datasets_by_format", data_dir)
     folder = f"{root}/{dataset_folder_name(start, end)}.{output_format}"
-    write(dataset, folder)
+    write(build.dataset, folder)
+    write_counts(build, folder)
     log.info("wrote %s", folder)
     return read(spark, folder)
 
@@ -214,10 +227,11 @@ STORED_COLUMNS = ["file_id", "line_no", "day", "timestamp", "region", "solar_pro
 FILES_PER_DAY = 4
 
 
-def store_readings(readings: DataFrame, table: str) -> None:
+def store_readings(readings: DataFrame, table: str, files: DataFrame | None = None) -> None:
     """Upsert parsed readings into a table partitioned by UTC day.
 
-    The files in ``readings`` replace their own earlier rows; rows of other
+    The files in ``readings``, or those in the column ``file_id`` of ``files``,
+    which may have no readings (any more), replace their own earlier rows; rows of other
     files stay. Only days with rows of these files, old or new, are rewritten
     (dynamic partition overwrite). A day that loses its last row is overwritten
     by an empty marker, a row without a file that readers skip. What the new
@@ -228,7 +242,7 @@ def store_readings(readings: DataFrame, table: str) -> None:
     if path_exists(spark, table):
         batch = materialize(merged)
         stored = stored_table(spark, table)
-        batch_files = batch.select("file_id").distinct()
+        batch_files = (batch if files is None else files).select("file_id").distinct()
         left_days = stored.join(batch_files, "file_id", "left_semi").select("day").distinct()
         touched = left_days.unionByName(batch.select("day")).distinct()
         kept = stored.join(touched, stored["day"].eqNullSafe(touched["day"]), "left_semi")
@@ -250,5 +264,6 @@ def stored_table(spark: SparkSession, table: str) -> DataFrame:
 def store_regional_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the parsed regional readings by UTC day and return the table."""
     table = output_dir(spark, "regional_readings", data_dir)
-    store_readings(feeds.regional_readings(spark, data_dir), table)
+    files = feeds.regional_lines(spark, data_dir).select("file_id").distinct()
+    store_readings(feeds.regional_readings(spark, data_dir), table, files)
     return stored_table(spark, table)

@@ -15,10 +15,9 @@ the join, so the join inputs grow with the period, not with the raw data.
 from __future__ import annotations
 
 import logging
-import uuid
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heliogrid.functions.time import hour_floor
@@ -31,6 +30,7 @@ from heliogrid.operators.timeseries import (
 )
 from heliogrid.plans import feeds
 from heliogrid.schemas import HOURLY_COLUMNS, MAXIMA
+from heliogrid.session import materialize
 
 log = logging.getLogger(__name__)
 
@@ -93,64 +93,57 @@ def join_on_hour(national: DataFrame, irradiance: DataFrame, regional: DataFrame
     return joined.select(*HOURLY_COLUMNS).orderBy("timestamp")
 
 
-def _observation(name: str) -> Observation:
-    """An observation with a name unique to this build, so that two builds
-    combined in one plan do not collide."""
-    return Observation(f"{name}_{uuid.uuid4().hex[:8]}")
+BRANCHES = {
+    "national": ["solar_production_mw"],
+    "irradiance": IRRADIANCE_MEASURES,
+    "regional": list(REGIONAL_TOTALS.values()),
+}
 
 
-def _bounds_metrics(df: DataFrame, columns: list[str], name: str) -> tuple[DataFrame, Observation]:
-    obs = _observation(name)
-    exprs = []
-    for c in columns:
-        exprs.append(F.count_if(F.col(c) < 0).alias(f"{c}.negative"))
-        exprs.append(F.count_if(F.col(c) > F.lit(MAXIMA[c])).alias(f"{c}.above"))
-    return df.observe(obs, *exprs), obs
+def count_problems(df: DataFrame, source: str, problems: dict[tuple[str, str], Column]) -> DataFrame:
+    """(source, column, problem, n): how many rows meet each condition, in one aggregate."""
+    wide = df.agg(*[F.count_if(condition).alias(f"{c}/{p}") for (c, p), condition in problems.items()])
+    rows = [F.struct(F.lit(c).alias("column"), F.lit(p).alias("problem"), F.col(f"`{c}/{p}`").alias("n")) for c, p in problems]
+    return wide.select(F.lit(source).alias("source"), F.inline(F.array(*rows)))
 
 
 @dataclass
 class HourlyBuild:
-    """The dataset and the counts gathered while it is computed.
+    """The dataset, and what its cleaning met.
 
-    ``bounds`` holds, per feed, how many hourly values the bounds clip or null;
-    ``nulls`` holds NULL counts per output column. Both are filled by the first
-    action on ``dataset`` (``Observation.get`` waits for it).
+    ``counts`` has one row per source, column and problem: the hourly values of
+    each feed that were ``negative`` or ``above_maximum`` before the bounds, and
+    those ``missing`` from the ``dataset``. It is a table of its own, so it is
+    also there when the feeds share no hour.
     """
 
     dataset: DataFrame
-    bounds: dict[str, Observation] = field(default_factory=dict)
-    nulls: Observation | None = None
+    counts: DataFrame
 
     def log_counts(self) -> None:
-        for source, obs in self.bounds.items():
-            log.info("bounds %s: %s", source, obs.get)
-        if self.nulls is not None:
-            log.info("nulls after merge: %s", self.nulls.get)
+        for row in self.counts.where("n > 0").collect():
+            log.info("%s.%s: %d values %s", row["source"], row["column"], row["n"], row["problem"])
 
 
 def build_hourly(national_points: DataFrame, irradiance_points: DataFrame, readings: DataFrame,
-                 observe: bool = True) -> HourlyBuild:
-    """Compose the full plan from the three parsed feeds."""
-    nat = national_means(national_points)
-    irr = irradiance_means(irradiance_points)
-    reg = regional_totals_means(regional_series(readings))
-    build = HourlyBuild(dataset=None)
-    if observe:
-        nat, build.bounds["national"] = _bounds_metrics(nat, ["solar_production_mw"], "national_bounds")
-        irr, build.bounds["irradiance"] = _bounds_metrics(irr, IRRADIANCE_MEASURES, "irradiance_bounds")
-        reg, build.bounds["regional"] = _bounds_metrics(reg, list(REGIONAL_TOTALS.values()), "regional_bounds")
-    dataset = join_on_hour(
-        apply_bounds(nat, ["solar_production_mw"], MAXIMA),
-        apply_bounds(irr, IRRADIANCE_MEASURES, MAXIMA),
-        apply_bounds(reg, list(REGIONAL_TOTALS.values()), MAXIMA),
-    )
-    if observe:
-        build.nulls = _observation("hourly_nulls")
-        dataset = dataset.observe(
-            build.nulls, *[F.count_if(F.col(c).isNull()).alias(c) for c in HOURLY_COLUMNS]
-        )
-    build.dataset = dataset
-    return build
+                 stored: bool = False) -> HourlyBuild:
+    """Compose the full plan from the three parsed feeds. With ``stored``, each
+    feed's hourly means are written first (one row per hour), so that using both
+    the dataset and the counts computes them once."""
+    means = {
+        "national": national_means(national_points),
+        "irradiance": irradiance_means(irradiance_points),
+        "regional": regional_totals_means(regional_series(readings)),
+    }
+    if stored:
+        means = {source: materialize(df) for source, df in means.items()}
+    dataset = join_on_hour(*[apply_bounds(means[source], columns, MAXIMA) for source, columns in BRANCHES.items()])
+    counts = count_problems(dataset, "dataset", {(c, "missing"): F.col(c).isNull() for c in HOURLY_COLUMNS})
+    for source, columns in BRANCHES.items():
+        below = {(c, "negative"): F.col(c) < 0 for c in columns}
+        above = {(c, "above_maximum"): F.col(c) > MAXIMA[c] for c in columns}
+        counts = counts.unionByName(count_problems(means[source], source, below | above))
+    return HourlyBuild(dataset, counts)
 
 
 # --------------------------------------------------------------- jobs over landed tables
@@ -197,7 +190,8 @@ def build_hourly_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly training dataset from the three landed feeds.
 
     The feeds are validated first (non-empty, expected columns); a failing
-    feed stops the job before the merge.
+    feed stops the job before the merge. The values out of bounds and missing
+    are counted and logged; :func:`build_hourly` returns the counts to callers.
     """
     from heliogrid.plans.quality import require_feeds
 
@@ -207,7 +201,9 @@ def build_hourly_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
         feeds.regional_readings(spark, data_dir),
     )
     require_feeds(nat, irr, reg)
-    return build_hourly(nat, irr, reg).dataset
+    build = build_hourly(nat, irr, reg, stored=True)
+    build.log_counts()
+    return build.dataset
 
 
 def materialized_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -218,8 +214,6 @@ def materialized_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     hour of the period, so writing it is cheap, and it cuts the lineage back
     to the raw feeds.
     """
-    from heliogrid.session import materialize
-
     return materialize(build_hourly_dataset(spark, data_dir))
 
 

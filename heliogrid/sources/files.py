@@ -1,20 +1,19 @@
 """Raw text files and written datasets.
 
 Raw delimited files become the same ``(line_id, file_id, line_no, line)``
-shape as the landed line tables, so one tolerant parser serves both. Each
-file is read whole (``wholetext``) to keep its line numbers, which suits
-export files of a few megabytes; Spark spreads the files over tasks.
+shape as the landed line tables, so one tolerant parser serves both.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from heliogrid.functions.time import parse_instant
 from heliogrid.functions.values import to_decimal
 from heliogrid.schemas import HOURLY_COLUMNS, MEASURES
+from heliogrid.session import materialize
 from heliogrid.sources.regional import classify_lines, readings_from_classified
 
 
@@ -24,21 +23,28 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     Columns: line_id, file_id (a hash of the file path), file_path, line_no
     (1-based) and line, without its line break (and without a trailing '\\r').
     A final line break does not start an extra empty line.
+
+    A large file is read by several tasks, one for each split. Lines are numbered
+    within their split and moved on by the lines of the splits before it. They are
+    written once in between, as a second scan might split the files otherwise.
     """
-    files = spark.read.text(path, wholetext=True).select(
-        F.col("_metadata.file_path").alias("file_path"), F.col("value")
+    lines = materialize(
+        spark.read.option("lineSep", "\n").text(path).select(
+            F.col("_metadata.file_path").alias("file_path"),
+            F.col("_metadata.file_block_start").alias("split"),
+            F.monotonically_increasing_id().alias("at"),
+            F.regexp_replace("value", r"\r$", "").alias("line"),
+        )
     )
-    body = F.regexp_replace("value", r"\r?\n$", "")
-    lines = files.select(
-        "file_path",
+    splits = lines.groupBy("file_path", "split").agg(F.count("*").alias("n"), F.min("at").alias("first"))
+    earlier = Window.partitionBy("file_path").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
+    splits = splits.select("file_path", "split", "first", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
+    line_no = F.col("at") - F.col("first") + F.col("before") + 1
+    return lines.join(splits, ["file_path", "split"]).select(
+        F.xxhash64("file_path", line_no).alias("line_id"),
         F.xxhash64("file_path").alias("file_id"),
-        F.posexplode(F.split(body, r"\r?\n", -1)).alias("pos", "line"),
-    )
-    return lines.select(
-        F.xxhash64("file_path", "pos").alias("line_id"),
-        "file_id",
         "file_path",
-        (F.col("pos") + 1).cast("int").alias("line_no"),
+        line_no.cast("int").alias("line_no"),
         "line",
     )
 

@@ -6,7 +6,7 @@ import datetime as dt
 import json
 
 from heliogrid.plans.hourly import build_hourly
-from heliogrid.sources.files import read_generation_json, read_irradiance_json, read_regional_csv
+from heliogrid.sources.files import read_generation_json, read_irradiance_json, read_regional_csv, read_lines
 from heliogrid.sources.generation import extract_solar_generation
 from heliogrid.sources.irradiance import extract_irradiance_points
 from test_rules import EXPORT
@@ -57,10 +57,27 @@ def test_dataset_from_raw_files(spark, tmp_path):
         (h(10), None, 310.0, 170.0, 40.0, 155.0, 3600.0),
         (h(11), 22000.0, None, 210.0, 50.0, 75.0, 1300.0),
     ]
-    assert build.nulls.get == {"timestamp": 0, "solar_production_mw": 1, "ghi": 1, "dni": 0, "dhi": 0,
-                               "solar_production_mw_csv": 0, "consumption_mw": 0}
-    nat_bounds = build.bounds["national"].get
-    assert nat_bounds["solar_production_mw.negative"] == 1 and nat_bounds["solar_production_mw.above"] == 1
+    counts = {(r["source"], r["column"], r["problem"]): r["n"] for r in build.counts.where("n > 0").collect()}
+    assert counts["dataset", "solar_production_mw", "missing"] == counts["dataset", "ghi", "missing"] == 1
+    assert counts["national", "solar_production_mw", "negative"] == counts["national", "solar_production_mw", "above_maximum"] == 1
+    assert sum(n for (source, _, _), n in counts.items() if source == "dataset") == 2
+
+
+def test_large_files_are_numbered_across_their_splits(spark, tmp_path):
+    # Lines of many lengths, some empty, with either line break.
+    files = {name: [("x" * (i * 7 % 90)) + str(i) if i % 11 else "" for i in range(n)] for name, n in (("a.txt", 5000), ("b.txt", 3))}
+    for name, lines in files.items():
+        (tmp_path / name).write_bytes("".join(x + ("\r\n" if i % 2 else "\n") for i, x in enumerate(lines)).encode())
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        rows = read_lines(spark, str(tmp_path)).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    for name, lines in files.items():
+        mine = sorted((r["line_no"], r["line"]) for r in rows if r["file_path"].endswith(name))
+        assert mine == list(enumerate(lines, 1))
+    assert len({r["line_id"] for r in rows}) == 5003
 
 
 def test_dataset_csv_reader_is_tolerant(spark, tmp_path):

@@ -50,6 +50,10 @@ def test_a_file_sent_again_with_fewer_days_leaves_only_its_new_rows(spark, tmp_p
     store_readings(readings(spark, [(1, 2, 20, 5.0)]), table)
     got = {(r.file_id, r.day.day, r.solar_production_mw) for r in stored_table(spark, table).collect()}
     assert got == {(1, 20, 5.0), (2, 21, 4.0)}
+    # Sent once more, without any valid reading.
+    files = spark.createDataFrame([(1,)], "file_id long")
+    store_readings(readings(spark, []), table, files)
+    assert [r.file_id for r in stored_table(spark, table).collect()] == [2]
 
 
 def test_a_stored_day_has_few_files(spark, tmp_path):

@@ -10,7 +10,8 @@ import pytest
 from compare import diff_rows, rows_of_spark
 from conftest import data_root
 from heliogrid.plans import export, versions
-from heliogrid.schemas import HOURLY
+from heliogrid.schemas import HOURLY, LANDED_TABLES
+from heliogrid.session import job_dir
 
 START, END = dt.date(2025, 10, 21), dt.date(2025, 10, 31)
 
@@ -54,6 +55,30 @@ def test_both_formats_hold_the_same_rows(spark):
     assert not diff_rows(rows_of_spark(csv), rows_of_spark(export.export_period_dataset(spark, folder)))
 
 
+def test_a_period_without_a_common_hour_gives_an_empty_dataset_with_counts(spark):
+    # One value of each feed, each in another hour; made up for the test.
+    folder = job_dir(spark, "no-common-hour", fresh=True)
+    point = [{"production_type": "SOLAR", "values": [{"start_date": "2025-10-22T01:00:00+00:00", "value": -5.0}]}]
+    sky = {"time": ["2025-10-22T02:00"], "shortwave_radiation_instant": [1500.0], "direct_radiation_instant": [1.0], "diffuse_radiation_instant": [1.0]}
+    lines = ["Région;Date;Date - Heure;Consommation (MW);Solaire (MW)", "north;2025-10-22;2025-10-22T03:00+00:00;1;2"]
+    rows = {
+        "generation_payloads": [{"file_id": 1, "actual_generations_per_production_type": point}],
+        "irradiance_payloads": [{"payload_id": 1, "file_id": 2, "site_id": 1, "hourly": sky}],
+        "regional_export_lines": [{"line_id": i, "file_id": 3, "line_no": i + 1, "line": x} for i, x in enumerate(lines)],
+    }
+    for name, table in rows.items():
+        schema = LANDED_TABLES[name]
+        df = spark.createDataFrame([tuple(r.get(c) for c in schema.names) for r in table], schema)
+        df.write.parquet(f"{folder}/{name}.parquet")
+    for output_format in ("csv", "json"):
+        out = f"{folder}/out-{output_format}"
+        assert export.export_period_as(spark, folder, START, END, output_format, out).collect() == []
+        written = f"{out}/{export.dataset_folder_name(START, END)}.{output_format}"
+        counts = {(r["source"], r["column"], r["problem"]): r["n"] for r in export.read_counts(spark, written).collect()}
+        assert {k for k, n in counts.items() if n} == {("national", "solar_production_mw", "negative"), ("irradiance", "ghi", "above_maximum")}
+        assert counts["dataset", "ghi", "missing"] == 0
+
+
 def test_wrong_format_or_period_fails_before_reading(spark):
     with pytest.raises(ValueError, match="output_format"):
         export.export_period_as(spark, "/nowhere", START, END, "CSV")
