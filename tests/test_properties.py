@@ -87,7 +87,9 @@ def test_series_ignores_partitioning(spark, sf0001):
 
 
 def test_flagship_plan_has_no_python_and_no_global_window(spark, sf0001):
-    plan = hourly.build_hourly_dataset(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    # The plan as a whole: the job itself stores the hourly means of each feed in between.
+    points, sky, readings = (f(spark, sf0001) for f in (feeds.national_points, feeds.irradiance_points, feeds.regional_readings))
+    plan = hourly.build_hourly(points, sky, readings).dataset._jdf.queryExecution().executedPlan().toString()
     assert "EvalPython" not in plan and "FlatMapGroupsInPandas" not in plan
     windows = [line for line in plan.splitlines() if "Window [" in line]
     assert windows and all("[region#" in line for line in windows)
