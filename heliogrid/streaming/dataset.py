@@ -145,19 +145,22 @@ def _run(spark: SparkSession, files: DataFrame, landing_root: str, out_root: str
 
 
 def refresh_dataset(spark: SparkSession, landing_root: str, out_root: str, checkpoint: str,
-                    deliveries_per_batch: int = 4) -> DataFrame:
+                    deliveries_per_batch: int | None = None) -> DataFrame:
     """Bring the stored dataset up to date with all deliveries announced since
-    the last call, and return it. Each micro-batch costs a fixed number of small
-    jobs, so several deliveries are taken at a time."""
+    the last call, and return it. They are taken at once unless
+    ``deliveries_per_batch`` (manifest files) is given: late files reach the same
+    days again and again, and each batch computes the days it reaches anew."""
     return _run(spark, landing_stream(spark, landing_root, "manifest", deliveries_per_batch), landing_root, out_root, checkpoint)
 
 
 def stream_dataset(spark: SparkSession, landing_root: str, out_root: str, checkpoint: str,
-                   files_per_batch: int = 4) -> DataFrame:
+                   files_per_batch: int | None = None) -> DataFrame:
     """The same dataset, fed by the three feeds themselves instead of announced
     deliveries: a new Parquet file in any of them revises the hours it reaches.
 
     A landed file may arrive in parts. Whenever one comes, all that has landed of
-    that file is parsed again and replaces what was known of it.
+    that file is parsed again and replaces what was known of it. All new files are
+    taken at once unless ``files_per_batch`` (of each feed) is given: the number of
+    Parquet files grows with the data, and so would the number of batches.
     """
     return _run(spark, feed_files_stream(spark, landing_root, files_per_batch), landing_root, out_root, checkpoint)

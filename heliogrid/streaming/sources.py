@@ -40,16 +40,16 @@ def landing_schema(folder: str) -> T.StructType:
     return T.StructType(fields + LANDING_COLUMNS)
 
 
-def landing_stream(spark: SparkSession, landing_root: str, folder: str, files_per_batch: int = 4) -> DataFrame:
-    """A landing folder as a stream, ``files_per_batch`` of its Parquet files per micro-batch."""
-    return (
-        spark.readStream.schema(landing_schema(folder))
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(f"{landing_root}/{folder}")
-    )
+def landing_stream(spark: SparkSession, landing_root: str, folder: str, files_per_batch: int | None = 4) -> DataFrame:
+    """A landing folder as a stream, ``files_per_batch`` of its Parquet files per
+    micro-batch, or with None all that have landed."""
+    reader = spark.readStream.schema(landing_schema(folder))
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(f"{landing_root}/{folder}")
 
 
-def feed_files_stream(spark: SparkSession, landing_root: str, files_per_batch: int = 4) -> DataFrame:
+def feed_files_stream(spark: SparkSession, landing_root: str, files_per_batch: int | None = None) -> DataFrame:
     """All three feeds as one stream that names the landed file of every row."""
     names = [
         landing_stream(spark, landing_root, folder, files_per_batch).select("file_id", "landing_group", F.lit(folder).alias("feed"))

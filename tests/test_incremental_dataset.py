@@ -98,3 +98,11 @@ def test_a_batch_that_failed_half_way_is_repeated(spark, monkeypatch):
         dataset.refresh_dataset(*args)
     monkeypatch.setattr(hourly, "join_on_hour", join)
     assert not diff_rows(rows_of_spark(dataset.refresh_dataset(*args)), rows_of_spark(built_at_once(spark, root)))
+
+
+def test_more_files_do_not_make_more_batches(spark):
+    root = job_dir(spark, "incremental-files", fresh=True)
+    deliver(spark, root, 1, [0, 1, 2, 3], {"north": [0, 1, 2, 3]}, parts=9)
+    got = dataset.stream_dataset(spark, f"{root}/landing", f"{root}/out", f"{root}/checkpoint")
+    assert not diff_rows(rows_of_spark(got), rows_of_spark(built_at_once(spark, root)))
+    assert [f for f in os.listdir(f"{root}/checkpoint/commits") if f.isdigit()] == ["0"]
