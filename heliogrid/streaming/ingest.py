@@ -68,7 +68,9 @@ def ingest_batch(spark: SparkSession, manifest_batch: DataFrame, batch_id: int,
     written = {}
     for feed, df in parsed.items():
         root = parsed_root(out_root, feed)
-        write_batch(df.withColumn("day", utc_date("timestamp")), root, batch_id, ["day"])
+        # Each day goes to few files, as all later reads by day open them.
+        by_day = df.withColumn("day", utc_date("timestamp")).hint("rebalance", F.col("day"))
+        write_batch(by_day, root, batch_id, ["day"])
         written[feed] = spark.read.schema(PARSED_SCHEMAS[feed]).parquet(f"{root}/batch_id={batch_id}")
     counts = None
     for feed, df in written.items():
