@@ -46,6 +46,8 @@ def split_fields(line, sep: str = ";", quote: str = '"') -> Column:
     only lines with quotes take the regular-expression path.
     """
     line = F.col(line) if isinstance(line, str) else line
-    quoted = F.transform(raw_fields(line, sep, quote), lambda f: unquote(f, quote))
+    quoted = F.transform(
+        raw_fields(line, sep, quote), lambda f: F.when(F.instr(f, quote) == 0, f).otherwise(unquote(f, quote))
+    )
     plain = F.split(line, re.escape(sep), -1)
     return F.when(F.instr(line, quote) == 0, plain).otherwise(quoted)

@@ -47,12 +47,13 @@ def try_parse_naive_utc(text) -> Column:
 
 
 def strict(parsed: Column, text, what: str) -> Column:
-    """Fail the job when non-NULL text did not parse; NULL text stays NULL."""
+    """Fail the job when non-NULL text did not parse; NULL text stays NULL.
+
+    ``parsed`` stands here only once, as Spark would parse each text as often
+    as it is named in different branches."""
     text = _col(text)
-    return F.when(
-        text.isNotNull() & parsed.isNull(),
-        F.raise_error(F.concat(F.lit(f"unparseable {what}: "), text)),
-    ).otherwise(parsed)
+    failure = F.raise_error(F.concat(F.lit(f"unparseable {what}: "), text))
+    return F.coalesce(parsed, F.when(text.isNotNull(), failure))
 
 
 def parse_instant(text, what: str = "time") -> Column:

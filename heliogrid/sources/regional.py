@@ -110,11 +110,13 @@ def typed_lines(classified: DataFrame) -> DataFrame:
     Text that is no time is kept in ``bad_time``; it fails only jobs that use
     the time. ``line`` is kept for body lines without a usable reading.
     """
-    time = try_parse_instant("time_text")
+    # In a projection of its own, so that each text is parsed once.
+    classified = classified.withColumn("time", try_parse_instant("time_text"))
+    time = F.col("time")
     usable = F.col("is_row") & ~F.col("is_repeated_header") & time.isNotNull() & F.col("region_text").isNotNull()
     return classified.select(
         "line_id", "file_id", "line_no", "is_body", "is_blank", "too_many_fields", "is_row", "is_repeated_header",
-        time.alias("time"),
+        time,
         F.when(time.isNull(), F.col("time_text")).alias("bad_time"),
         F.col("region_text").alias("region"),
         to_decimal("solar_text").alias("solar_production_mw"),

@@ -182,3 +182,9 @@ def test_empty_or_incomplete_feed_stops_the_build(spark):
         require_feeds(nat.limit(0), irr, reg)
     with pytest.raises(FeedCheckError, match="irradiance feed lacks columns"):
         require_feeds(nat, irr.drop("dhi"), reg)
+
+
+def test_a_time_is_parsed_once_per_text(spark):
+    df = spark.createDataFrame([("2026-03-01T23:30:00+00:00",)], "t string")
+    plan = df.select(parse_instant("t").alias("t"))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("RLIKE") == 1
