@@ -45,10 +45,13 @@ def solar_points_with_arrival(payloads: DataFrame) -> DataFrame:
 
 
 def upsert_by_key(table: VersionedTable, updates: DataFrame, keys: list[str], version: int) -> None:
-    """New version = previous version without the updated keys, plus the updates."""
+    """New version = previous version without the updated keys, plus the updates.
+
+    It is one file, written by a task of its own: were all partitions of the join
+    put into one task, that would hold the memory of all of them."""
     previous = table.read(before=version)
     merged = previous.join(updates.select(*keys).distinct(), keys, "left_anti").unionByName(updates)
-    table.commit(merged.coalesce(1), version)
+    table.commit(merged.repartition(1), version)
 
 
 def stream_national_hourly(spark: SparkSession, landing_root: str, out_root: str, checkpoint: str) -> DataFrame:
