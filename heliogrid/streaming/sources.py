@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from heliogrid.operators.joins import broadcast_if_small
 from heliogrid.schemas import LANDED_TABLES
 
 LANDING_COLUMNS = [T.StructField("landing_group", T.IntegerType())]
@@ -60,10 +61,12 @@ def feed_files_stream(spark: SparkSession, landing_root: str, files_per_batch: i
 
 def announced_rows(spark: SparkSession, landing_root: str, folder: str, announced: DataFrame) -> DataFrame:
     """All rows of the files in a manifest batch, and no others. Only the
-    folders of their deliveries are read (partition pruning)."""
+    folders of their deliveries are read (partition pruning), and rows are not
+    shuffled unless the batch announces millions of files."""
     groups = [r[0] for r in announced.select("landing_group").distinct().collect()]
     df = spark.read.schema(landing_schema(folder)).parquet(f"{landing_root}/{folder}")
-    return df.where(F.col("landing_group").isin(groups)).join(announced.select("file_id").distinct(), "file_id", "left_semi")
+    files = broadcast_if_small(announced.select("file_id").distinct())
+    return df.where(F.col("landing_group").isin(groups)).join(files, "file_id", "left_semi")
 
 
 def run_to_end(query_writer, checkpoint: str):

@@ -33,6 +33,14 @@ def no_small_tables(spark):
     spark.conf.set(key, before)
 
 
+def test_lines_of_announced_files_are_not_sorted(spark, tmp_path, no_small_tables):
+    lines = spark.createDataFrame([(1, 7, 1, "a;b", AT, 0), (2, 8, 1, "a;b", AT, 0)], landing_schema("regional"))
+    lines.write.partitionBy("landing_group").parquet(f"{tmp_path}/regional")
+    rows = announced_rows(spark, str(tmp_path), "regional", spark.createDataFrame([(7, 0)], "file_id long, landing_group int"))
+    assert "SortMergeJoin" not in plan(rows)
+    assert [r["file_id"] for r in rows.collect()] == [7]
+
+
 def test_running_hours_are_not_merged_in_one_task(spark):
     class Table:
         def read(self, before):
