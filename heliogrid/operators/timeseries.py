@@ -1,7 +1,7 @@
 """Time-series steps: hourly resampling on a per-key grid and time interpolation.
 
-Plan shape. Readings are first aggregated (exact timestamp, then hour) with
-partial aggregates, which spread evenly even when one key is hot. Only the
+Plan shape. Readings are dealt out by key and hour and then aggregated (exact
+timestamp, then hour) where they are, so a hot key is spread over its hours. Only the
 hourly rows, at most one per key and hour, reach the per-key windows, so a
 window partition is bounded by the key's span in hours rather than by its
 raw row count. Missing grid hours are generated from each present hour up to
@@ -13,12 +13,13 @@ built and joined; interpolation neighbours come from two running frames
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from heliogrid.functions.time import add_hours, hour_floor
-from heliogrid.operators.cleaning import dedup_mean
 
 # Hours that one row generates at a time. A gap is first cut into stretches of
 # this length, so that no array grows with it.
@@ -33,6 +34,27 @@ def hourly_means(df: DataFrame, keys: Sequence[str], ts: str, columns: Sequence[
     )
 
 
+def deal_out(df: DataFrame, *columns: str) -> DataFrame:
+    """Rows dealt out by ``columns`` into as many partitions as shuffles have here.
+
+    Without a number, Spark merges partitions up to a size in bytes. Narrow rows
+    take few, but each needs room of its own where it is a group.
+    """
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *columns)
+
+
+def by_hour(df: DataFrame, keys: Sequence[str], ts: str) -> DataFrame:
+    """Rows dealt out by key and UTC hour, with that hour as ``_hour``. Rows with a
+    NULL key or time are left out.
+
+    For means of rows that seldom share a key and time. Aggregating these before a
+    shuffle merges hardly any, but holds each task's whole input in memory, and a
+    compact file has many millions of rows.
+    """
+    known = reduce(and_, [F.col(c).isNotNull() for c in (*keys, ts)])
+    return deal_out(df.where(known).withColumn("_hour", hour_floor(ts)), *keys, "_hour")
+
+
 def _stretches(keys: Sequence[str], ts: str) -> Column:
     """From each present hour to the one before the next, cut into stretches."""
     nxt = F.lead(ts).over(Window.partitionBy(*keys).orderBy(ts))
@@ -132,8 +154,9 @@ def regularize_series(
     NULL key or time are ignored. Values 10 and 30 at 09:00 and 50 at 09:30
     give 35 at 09:00, a mean of means.
     """
-    exact = dedup_mean(readings, [*keys, ts], columns)
-    hourly = hourly_means(exact, keys, ts, columns)
+    near = by_hour(readings.select(*keys, ts, *columns), keys, ts)
+    exact = near.groupBy(*keys, "_hour", ts).agg(*[F.avg(c).alias(c) for c in columns])
+    hourly = exact.groupBy(*keys, F.col("_hour").alias(ts)).agg(*[F.avg(c).alias(c) for c in columns])
     return regularize_hourly(hourly, keys, ts, columns, interpolate)
 
 

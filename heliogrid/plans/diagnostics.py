@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 from heliogrid.functions.time import add_hours, hour_floor, utc_hour_of_day
 from heliogrid.functions.workers import normal_names
 from heliogrid.operators import stats
-from heliogrid.operators.timeseries import regularize_series
+from heliogrid.operators.timeseries import deal_out, regularize_series
 from heliogrid.plans import feeds
 from heliogrid.plans import hourly as H
 from heliogrid.plans.profiling import daily_means
@@ -114,10 +114,14 @@ def overcount_steps(readings: DataFrame) -> DataFrame:
     """
     solar = "solar_production_mw"
     known = readings.where("region is not null and timestamp is not null")
-    sums = materialize(known.groupBy("region", "timestamp").agg(F.sum(solar).alias("total"), F.count(solar).alias("n")))
+    # Dealt out first: few readings share a region and time, so that sums before
+    # the shuffle would only fill each task's memory.
+    near = deal_out(known.select("region", "timestamp", solar), "region", "timestamp")
+    sums = materialize(near.groupBy("region", "timestamp").agg(F.sum(solar).alias("total"), F.count(solar).alias("n")))
     exact = sums.withColumn(solar, F.try_divide("total", "n"))
     names = sums.select("region").distinct().withColumn("norm_name", normal_name("region"))
-    unified = sums.join(names, "region").groupBy(F.col("norm_name").alias("region"), "timestamp").agg(
+    named = sums.join(names, "region").select(F.col("norm_name").alias("region"), "timestamp", "total", "n")
+    unified = deal_out(named, "region", "timestamp").groupBy("region", "timestamp").agg(
         F.try_divide(F.sum("total"), F.sum("n")).alias(solar)
     )
     steps = {
