@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from heliogrid.functions.time import hour_floor
 from heliogrid.operators.cleaning import apply_bounds, dedup_mean
 from heliogrid.operators.timeseries import (
+    by_hour,
     hourly_means,
     regularize_hourly,
     regularize_series,
@@ -54,8 +55,8 @@ def irradiance_means(points: DataFrame) -> DataFrame:
 
 def site_irradiance_means(points: DataFrame) -> DataFrame:
     """Mean per site and UTC hour over the site's rows (sites not averaged)."""
-    valid = points.where(F.col("site_id").isNotNull() & F.col("timestamp").isNotNull())
-    return hourly_means(valid, ["site_id"], "timestamp", IRRADIANCE_MEASURES)
+    near = by_hour(points.select("site_id", "timestamp", *IRRADIANCE_MEASURES), ["site_id"], "timestamp")
+    return near.groupBy("site_id", F.col("_hour").alias("timestamp")).agg(*[F.avg(c).alias(c) for c in IRRADIANCE_MEASURES])
 
 
 def regional_series(readings: DataFrame, interpolate: bool = True) -> DataFrame:

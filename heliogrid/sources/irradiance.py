@@ -31,10 +31,6 @@ def extract_irradiance_points(payloads: DataFrame, keep: tuple[str, ...] = ()) -
     bad = h.isNull() | times.isNull()
     for arr in arrays.values():
         bad = bad | arr.isNull() | (F.size(arr) != n)
-    # Lengths are checked below, so arrays_zip never pads; the cast names the fields.
-    zipped = F.arrays_zip(times, *arrays.values()).cast(
-        "array<struct<time:string," + ",".join(f"{name}:double" for name in arrays) + ">>"
-    )
     checked = F.when(
         bad,
         F.raise_error(
@@ -44,13 +40,18 @@ def extract_irradiance_points(payloads: DataFrame, keep: tuple[str, ...] = ()) -
                 F.lit(": hourly is missing or its arrays differ in length"),
             )
         ),
-    ).otherwise(zipped)
-    points = payloads.select("payload_id", "site_id", *keep, F.posexplode(checked).alias("position", "p"))
+    ).otherwise(times)
+    # Only the times are exploded; values are looked up by position, as zipping
+    # the arrays first would build a struct for every point.
+    points = payloads.select(
+        "payload_id", "site_id", *keep, *[arr.alias(f"_{name}") for name, arr in arrays.items()],
+        F.posexplode(checked).alias("position", "time"),
+    )
     return points.select(
         "payload_id",
         "site_id",
         F.col("position").cast("int").alias("position"),
-        parse_naive_utc("p.time", "irradiance time").alias("timestamp"),
-        *[nan_to_null(F.col(f"p.{name}")).alias(name) for name in ARRAYS],
+        parse_naive_utc("time", "irradiance time").alias("timestamp"),
+        *[nan_to_null(F.get(f"_{name}", F.col("position"))).alias(name) for name in ARRAYS],
         *keep,
     )

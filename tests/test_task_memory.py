@@ -33,6 +33,11 @@ def no_small_tables(spark):
     spark.conf.set(key, before)
 
 
+def test_site_means_are_not_built_before_the_shuffle(spark):
+    points = spark.createDataFrame([(1, AT, 1.0, 2.0, 3.0)], "site_id long, timestamp timestamp, ghi double, dni double, dhi double")
+    assert "Aggregate" not in before_first_shuffle(hourly.site_irradiance_means(points))
+
+
 def test_regional_means_are_not_built_before_the_shuffle(spark):
     readings = spark.createDataFrame([("r", AT, 1.0, 2.0)], "region string, timestamp timestamp, solar_production_mw double, consumption_mw double")
     assert "Aggregate" not in before_first_shuffle(hourly.regional_series(readings))
@@ -43,6 +48,10 @@ def test_regional_means_are_not_built_before_the_shuffle(spark):
     assert "Aggregate" not in before_first_shuffle(seen[0])
 
 
+def test_irradiance_arrays_are_not_zipped(spark):
+    assert "arrays_zip" not in plan(extract_irradiance_points(spark.createDataFrame([], IRRADIANCE_PAYLOADS)))
+
+
 def test_lines_of_announced_files_are_not_sorted(spark, tmp_path, no_small_tables):
     lines = spark.createDataFrame([(1, 7, 1, "a;b", AT, 0), (2, 8, 1, "a;b", AT, 0)], landing_schema("regional"))
     lines.write.partitionBy("landing_group").parquet(f"{tmp_path}/regional")
