@@ -194,13 +194,15 @@ FORMATS = {"csv": (write_csv, _read_dataset_csv), "json": (write_json, read_json
 
 
 def export_period_as(spark: SparkSession, data_dir: str, start: dt.date, end: dt.date,
-                     output_format: str = "csv", out_root: str | None = None) -> DataFrame:
+                     output_format: str = "csv", out_root: str | None = None,
+                     build: H.HourlyBuild | None = None) -> DataFrame:
     """Build the dataset of a period, write it to ``solar_dataset_START_END.FORMAT``
-    and read it back. The folder of another format stays as it is."""
+    and read it back. The folder of another format stays as it is. ``build`` is that
+    period's :func:`period_dataset` where a caller has it already."""
     if output_format not in FORMATS:
         raise ValueError(f"output_format must be one of {sorted(FORMATS)}, not {output_format!r}")
     write, read = FORMATS[output_format]
-    build = period_dataset(spark, data_dir, start, end)
+    build = build or period_dataset(spark, data_dir, start, end)
     root = out_root or output_dir(spark, "datasets_by_format", data_dir)
     folder = f"{root}/{dataset_folder_name(start, end)}.{output_format}"
     write(build.dataset, folder)
@@ -210,9 +212,13 @@ def export_period_as(spark: SparkSession, data_dir: str, start: dt.date, end: dt
 
 
 def export_period_in_format(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The run for 2025-10-21 to 2025-10-31 in either format, read back."""
+    """The run for 2025-10-21 to 2025-10-31 in either format, read back. Both
+    formats are written from one build of the dataset."""
+    build = period_dataset(spark, data_dir, DEFAULT_START, DEFAULT_END)
     csv, json = (
-        export_period_as(spark, data_dir, DEFAULT_START, DEFAULT_END, f).select(F.lit(f).alias("output_format"), *HOURLY_COLUMNS)
+        export_period_as(spark, data_dir, DEFAULT_START, DEFAULT_END, f, build=build).select(
+            F.lit(f).alias("output_format"), *HOURLY_COLUMNS
+        )
         for f in ("csv", "json")
     )
     return csv.unionByName(json)

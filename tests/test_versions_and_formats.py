@@ -84,3 +84,11 @@ def test_wrong_format_or_period_fails_before_reading(spark):
         export.export_period_as(spark, "/nowhere", START, END, "CSV")
     with pytest.raises(ValueError):
         export.export_period_as(spark, "/nowhere", END, START)
+
+
+def test_both_formats_are_written_from_one_build(spark, monkeypatch):
+    built, build = [], export.period_dataset
+    monkeypatch.setattr(export, "period_dataset", lambda *args: built.append(args) or build(*args))
+    rows = export.export_period_in_format(spark, os.path.join(data_root(), "sf0.001"))
+    assert {r[0] for r in rows.select("output_format").distinct().collect()} == {"csv", "json"}
+    assert len(built) == 1
