@@ -13,8 +13,9 @@ from heliogrid.schemas import HOURLY_COLUMNS
 from heliogrid.session import materialize, pin_utc
 from heliogrid.sources.generation import extract_solar_generation
 from heliogrid.sources.irradiance import extract_irradiance_points
-from heliogrid.sources.landed import read_landed
-from heliogrid.sources.regional import parse_regional_lines
+from heliogrid.sources.landed import read_landed, spread
+from heliogrid.sources.parsed import parsed_lines
+from heliogrid.sources.regional import readings_of
 
 DEFAULT_AS_OF = dt.datetime(2025, 11, 10, tzinfo=dt.timezone.utc)
 # Smaller differences come from the order in which values were added up.
@@ -27,10 +28,14 @@ def dataset_as_of(spark: SparkSession, data_dir: str, as_of: dt.datetime) -> Dat
     pin_utc(spark)
     landed = feeds.landed_files(spark, data_dir).where(F.col("landed_at") <= F.lit(as_of)).select("file_id").distinct()
     payloads, sites, lines = (
-        read_landed(spark, data_dir, name).join(landed, "file_id", "left_semi")
-        for name in ("generation_payloads", "irradiance_payloads", "regional_export_lines")
+        df.join(landed, "file_id", "left_semi")
+        for df in (
+            read_landed(spark, data_dir, "generation_payloads"),
+            spread(read_landed(spark, data_dir, "irradiance_payloads")),
+            parsed_lines(spark, data_dir),
+        )
     )
-    return H.build_hourly(extract_solar_generation(payloads), extract_irradiance_points(sites), parse_regional_lines(lines)).dataset
+    return H.build_hourly(extract_solar_generation(payloads), extract_irradiance_points(sites), readings_of(lines)).dataset
 
 
 def compare_datasets(old: DataFrame, new: DataFrame) -> DataFrame:

@@ -92,3 +92,8 @@ def test_both_formats_are_written_from_one_build(spark, monkeypatch):
     rows = export.export_period_in_format(spark, os.path.join(data_root(), "sf0.001"))
     assert {r[0] for r in rows.select("output_format").distinct().collect()} == {"csv", "json"}
     assert len(built) == 1
+
+
+def test_an_earlier_version_reads_stored_lines(spark):
+    dataset = versions.dataset_as_of(spark, os.path.join(data_root(), "sf0.001"), versions.DEFAULT_AS_OF)
+    assert not [f for f in dataset.inputFiles() if "regional_export_lines.parquet" in f]
