@@ -22,11 +22,11 @@ def stream_regional(spark: SparkSession, landing_root: str, out_root: str, check
     """Run the regional line stream over everything landed so far."""
 
     def each(announced: DataFrame, batch_id: int) -> None:
-        lines = announced_rows(spark, landing_root, "regional", announced).select("line_id", "file_id", "line_no", "line").persist()
+        # Read twice rather than kept: kept lines, unpacked, outgrow memory and go to disk.
+        lines = announced_rows(spark, landing_root, "regional", announced).select("line_id", "file_id", "line_no", "line")
         classified = classify_lines(lines)
         write_batch(readings_from_classified(classified), f"{out_root}/readings", batch_id)
         write_batch(line_counts_of(classified), f"{out_root}/line_counts", batch_id)
-        lines.unpersist()
 
     run_to_end(landing_stream(spark, landing_root, "manifest").writeStream.foreachBatch(each), checkpoint)
 
