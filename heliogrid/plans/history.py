@@ -3,13 +3,15 @@
 Building the dataset anew as of each day would read all feeds once a day. Means
 are kept as running sums instead: what lands on a day adds to the sums of its own
 hours, and an hour gets a new state only on days that change it. Only the regional
-series depend on neighbouring hours; a region's series is built anew for the days
-on which readings of that region landed.
+series depend on neighbouring hours; on a day on which readings of a region landed,
+its series is built anew between the nearest known hours around what they changed.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -17,7 +19,7 @@ from pyspark.sql import functions as F
 from heliogrid.functions.time import hour_floor, utc_date
 from heliogrid.operators.cleaning import apply_bounds
 from heliogrid.operators.joins import broadcast_if_small
-from heliogrid.operators.timeseries import regularize_hourly
+from heliogrid.operators.timeseries import deal_out, regularize_hourly
 from heliogrid.plans import feeds
 from heliogrid.plans import hourly as H
 from heliogrid.plans.versions import TOLERANCE
@@ -72,15 +74,36 @@ def hour_states(values: DataFrame, keys: Sequence[str], columns: Sequence[str])
     return means_by_day(changes, [*keys, "timestamp"], columns)
 
 
+def changed_stretches(hours: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """For each region and day (``version``) on which hours of it changed, the hours
+    as they were then, from the last one before the changes to the first one after
+    them that have all values. What lies beyond is interpolated as before.
+
+    ``hours`` has states with the day ``_until`` which they hold. All rows of a region
+    are brought together first, so that the rows of its versions are never shuffled.
+    """
+    changes = materialize(
+        hours.groupBy("region", F.col("day").alias("version")).agg(F.min("timestamp").alias("_first"), F.max("timestamp").alias("_last"))
+    )
+    hours = deal_out(hours, "region")
+    valid = (F.col("day") <= F.col("version")) & (F.col("_until").isNull() | (F.col("_until") > F.col("version")))
+    at, whole = F.col("timestamp"), reduce(and_, [F.col(c).isNotNull() for c in columns])
+    spans = hours.join(broadcast_if_small(changes), "region").where(valid & whole).groupBy("region", "version").agg(
+        F.max(F.when(at < F.col("_first"), at)).alias("_from"), F.min(F.when(at > F.col("_last"), at)).alias("_to")
+    )
+    # A version without any whole hour has no row in ``spans``.
+    spans = materialize(changes.select("region", "version").join(spans, ["region", "version"], "left"))
+    near = F.coalesce(at >= F.col("_from"), F.lit(True)) & F.coalesce(at <= F.col("_to"), F.lit(True))
+    return hours.join(broadcast_if_small(spans), "region").where(valid & near)
+
+
 def regional_states(readings: DataFrame) -> DataFrame:
     """Regional totals per hour as each day left them."""
     columns = H.REGIONAL_MEASURES
     hours = hour_states(readings, ["region"], columns)
     until = F.lead("day").over(Window.partitionBy("region", "timestamp").orderBy("day")).alias("_until")
     hours = materialize(hours.select("*", until))
-    days = materialize(hours.select("region", F.col("day").alias("version")).distinct())
-    valid = (F.col("day") <= F.col("version")) & (F.col("_until").isNull() | (F.col("_until") > F.col("version")))
-    known = hours.join(broadcast_if_small(days), "region").where(valid).select("region", "version", "timestamp", *columns)
+    known = changed_stretches(hours, columns).select("region", "version", "timestamp", *columns)
     series = regularize_hourly(known, ["region", "version"], "timestamp", columns).withColumnRenamed("version", "day")
     changes = changes_of(series, ["region", "timestamp"], columns)
     totals = totals_by_day(changes, ["timestamp"], columns)

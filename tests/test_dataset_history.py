@@ -53,3 +53,15 @@ def test_a_state_lasts_until_a_value_changes(spark):
         (11, day(3), day(6), None, 20.0),
         (11, day(6), None, 5.0, 20.0),
     }
+
+
+def test_a_late_reading_rebuilds_only_the_hours_around_it(spark):
+    def at(hour):
+        return dt.datetime(2025, 11, 1, hour, tzinfo=UTC)
+
+    first, late = dt.date(2025, 11, 2), dt.date(2025, 11, 3)
+    hours = [("Nord", at(h), first, None, None if h == 10 else 1.0) for h in range(0, 20, 2)] + [("Nord", at(9), late, None, 5.0)]
+    states = spark.createDataFrame(hours, "region string, timestamp timestamp, day date, _until date, mw double")
+    found = history.changed_stretches(states, ["mw"]).where(F.col("version") == F.lit(late))
+    # 10:00 has no value, so what is drawn there depends on 12:00.
+    assert sorted(r[0] for r in found.select(F.hour("timestamp")).collect()) == [8, 9, 10, 12]
