@@ -6,8 +6,8 @@ hourly rows, at most one per key and hour, reach the per-key windows, so a
 window partition is bounded by the key's span in hours rather than by its
 raw row count. Missing grid hours are generated from each present hour up to
 the next present one (``lead`` + ``sequence``), so no grid table has to be
-built and joined; interpolation neighbours come from two running frames
-(ascending and descending) evaluated on the present hours only.
+built and joined; interpolation neighbours come from windows over the present
+hours only, all in one order, so each key is sorted once.
 """
 
 from __future__ import annotations
@@ -24,6 +24,7 @@ from heliogrid.functions.time import add_hours, hour_floor
 # Hours that one row generates at a time. A gap is first cut into stretches of
 # this length, so that no array grows with it.
 STRETCH_HOURS = 1000
+HOUR = 3_600_000_000  # microseconds
 
 
 def hourly_means(df: DataFrame, keys: Sequence[str], ts: str, columns: Sequence[str]) -> DataFrame:
@@ -55,19 +56,19 @@ def by_hour(df: DataFrame, keys: Sequence[str], ts: str) -> DataFrame:
     return deal_out(df.where(known).withColumn("_hour", hour_floor(ts)), *keys, "_hour")
 
 
-def _stretches(keys: Sequence[str], ts: str) -> Column:
-    """From each present hour to the one before the next, cut into stretches."""
+def _last_hour(keys: Sequence[str], ts: str) -> Column:
+    """The hour before the next present one, in microseconds since 1970."""
     nxt = F.lead(ts).over(Window.partitionBy(*keys).orderBy(ts))
-    last = F.coalesce(add_hours(nxt, -1), F.col(ts))
-    starts = F.sequence(F.col(ts), last, F.expr(f"INTERVAL {STRETCH_HOURS} HOUR"))
-    return F.transform(starts, lambda s: F.struct(s.alias("first"), F.least(add_hours(s, STRETCH_HOURS - 1), last).alias("last")))
+    return F.coalesce(F.unix_micros(nxt) - HOUR, F.unix_micros(F.col(ts)))
 
 
 def _with_hours(staged: DataFrame, ts: str) -> DataFrame:
-    """One row per hour of ``_stretches``, the present hour kept as ``_present``."""
-    cut = staged.withColumnRenamed(ts, "_present").withColumn("_stretch", F.explode("_stretches")).drop("_stretches")
-    hours = F.sequence(F.col("_stretch.first"), F.col("_stretch.last"), F.expr("INTERVAL 1 HOUR"))
-    return cut.withColumn(ts, F.explode(hours)).drop("_stretch")
+    """One row per hour from each present hour, kept as ``_present``, to its
+    ``_last`` one."""
+    starts = F.sequence(F.unix_micros("_present"), F.col("_last"), F.lit(STRETCH_HOURS * HOUR))
+    cut = staged.withColumnRenamed(ts, "_present").withColumn("_start", F.explode(starts))
+    hours = F.sequence("_start", F.least(F.col("_start") + (STRETCH_HOURS - 1) * HOUR, F.col("_last")), F.lit(HOUR))
+    return cut.withColumn("_at", F.explode(hours)).withColumn(ts, F.timestamp_micros("_at")).drop("_start", "_last", "_at")
 
 
 def fill_hour_grid(
@@ -78,7 +79,7 @@ def fill_hour_grid(
 ) -> DataFrame:
     """Adds a NULL-valued row for every empty hour between a key's first and
     last hour. ``hourly`` must have one row per key and hour."""
-    exploded = _with_hours(hourly.select(*keys, ts, *columns, _stretches(keys, ts).alias("_stretches")), ts)
+    exploded = _with_hours(hourly.select(*keys, ts, *columns, _last_hour(keys, ts).alias("_last")), ts)
     own = F.col(ts) == F.col("_present")
     return exploded.select(*keys, ts, *[F.when(own, F.col(c)).alias(c) for c in columns])
 
@@ -113,22 +114,19 @@ def regularize_hourly(
         return fill_hour_grid(hourly, keys, ts, columns)
 
     micros = F.unix_micros(F.col(ts))
-    asc = Window.partitionBy(*keys).orderBy(F.col(ts).asc())
-    asc_running = asc.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    desc_before = Window.partitionBy(*keys).orderBy(F.col(ts).desc()).rowsBetween(Window.unboundedPreceding, -1)
-
-    def known(c: str) -> Column:
-        return F.when(F.col(c).isNotNull(), F.struct(micros.alias("t"), F.col(c).alias("v")))
-
-    staged = hourly.select(
+    window = Window.partitionBy(*keys).orderBy(ts)
+    running = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    known = {c: F.when(F.col(c).isNotNull(), F.struct(micros.alias("t"), F.col(c).alias("v"))) for c in columns}
+    # The next known value comes from ``lead``, so that one order serves both directions.
+    by = ", ".join(f"`{k}`" for k in keys)
+    after = f"OVER ({f'PARTITION BY {by} ' if keys else ''}ORDER BY `{ts}`)"
+    staged = hourly.select(*keys, ts, *columns, *[v.alias(f"_known_{c}") for c, v in known.items()]).select(
         *keys,
         ts,
         *columns,
-        _stretches(keys, ts).alias("_stretches"),
-        *[F.last(known(c), ignorenulls=True).over(asc_running).alias(f"_prev_{c}") for c in columns],
-    ).select(
-        "*",
-        *[F.last(known(c), ignorenulls=True).over(desc_before).alias(f"_next_{c}") for c in columns],
+        _last_hour(keys, ts).alias("_last"),
+        *[F.last(f"_known_{c}", ignorenulls=True).over(running).alias(f"_prev_{c}") for c in columns],
+        *[F.expr(f"lead(`_known_{c}`) IGNORE NULLS {after}").alias(f"_next_{c}") for c in columns],
     )
     exploded = _with_hours(staged, ts)
     own = F.col(ts) == F.col("_present")

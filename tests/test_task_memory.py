@@ -6,6 +6,7 @@ import datetime as dt
 
 import pytest
 
+from heliogrid.operators.timeseries import regularize_hourly
 from heliogrid.plans import diagnostics, hourly
 from heliogrid.schemas import IRRADIANCE_PAYLOADS
 from heliogrid.sources.irradiance import extract_irradiance_points
@@ -72,3 +73,8 @@ def test_running_hours_are_not_merged_in_one_task(spark):
     upsert_by_key(table, spark.createDataFrame([(AT, 5.0, 2, 2)], RUNNING_SCHEMA), ["timestamp"], 1)
     assert "Coalesce" not in table.plan
     assert [r["v_sum"] for r in table.rows] == [5.0]
+
+
+def test_a_series_is_sorted_once(spark):
+    hours = spark.createDataFrame([("Nord", AT, 1.0)], "region string, timestamp timestamp, mw double")
+    assert plan(regularize_hourly(hours, ["region"], "timestamp", ["mw"])).count("Sort [") == 1
