@@ -76,8 +76,11 @@ def classify_lines(
     join on file_id, where adaptive execution splits a file holding many lines.
     """
     headers = broadcast_if_small(file_headers(lines, fields, sep), broadcast_rows)
-    values = split_fields("line", sep)
-    joined = lines.select("line_id", "file_id", "line_no", "line").join(headers, "file_id", "left")
+    # Split before the join: above it, each column taken from the fields, and each
+    # filter on one of them, would split the line again.
+    split = lines.select("line_id", "file_id", "line_no", "line", split_fields("line", sep).alias("_values"))
+    joined = split.join(headers, "file_id", "left")
+    values = F.col("_values")
 
     def field(key: str) -> Column:
         return missing_to_null(F.try_element_at(values, F.col(f"pos_{key}")))

@@ -10,6 +10,7 @@ from heliogrid.operators.timeseries import regularize_hourly
 from heliogrid.plans import diagnostics, hourly
 from heliogrid.schemas import IRRADIANCE_PAYLOADS
 from heliogrid.sources.irradiance import extract_irradiance_points
+from heliogrid.sources.regional import parse_regional_lines
 from heliogrid.streaming.national import RUNNING_SCHEMA, upsert_by_key
 from heliogrid.streaming.sources import announced_rows, landing_schema
 
@@ -78,3 +79,9 @@ def test_running_hours_are_not_merged_in_one_task(spark):
 def test_a_series_is_sorted_once(spark):
     hours = spark.createDataFrame([("Nord", AT, 1.0)], "region string, timestamp timestamp, mw double")
     assert plan(regularize_hourly(hours, ["region"], "timestamp", ["mw"])).count("Sort [") == 1
+
+
+def test_a_line_is_split_once(spark):
+    lines = spark.createDataFrame([(1, 1, 1, "Date")], "line_id long, file_id long, line_no int, line string")
+    # Once for the lines and once for the headers.
+    assert plan(parse_regional_lines(lines)).count("regexp_extract_all") == 2
