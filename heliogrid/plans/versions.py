@@ -13,7 +13,7 @@ from heliogrid.schemas import HOURLY_COLUMNS
 from heliogrid.session import materialize, pin_utc
 from heliogrid.sources.generation import extract_solar_generation
 from heliogrid.sources.irradiance import extract_irradiance_points
-from heliogrid.sources.landed import read_landed, spread
+from heliogrid.sources.landed import read_landed
 from heliogrid.sources.parsed import parsed_lines
 from heliogrid.sources.regional import readings_of
 
@@ -31,7 +31,7 @@ def dataset_as_of(spark: SparkSession, data_dir: str, as_of: dt.datetime) -> Dat
         df.join(landed, "file_id", "left_semi")
         for df in (
             read_landed(spark, data_dir, "generation_payloads"),
-            spread(read_landed(spark, data_dir, "irradiance_payloads")),
+            read_landed(spark, data_dir, "irradiance_payloads"),
             parsed_lines(spark, data_dir),
         )
     )
