@@ -40,18 +40,19 @@ def extract_irradiance_points(payloads: DataFrame, keep: tuple[str, ...] = ()) -
                 F.lit(": hourly is missing or its arrays differ in length"),
             )
         ),
-    ).otherwise(times)
-    # Only the times are exploded; values are looked up by position, as zipping
-    # the arrays first would build a struct for every point.
+    ).otherwise(F.transform(times, lambda text: parse_naive_utc(text, "irradiance time")))
+    # Times are parsed before they are exploded, as each later filter on the time
+    # would parse it again. Only they are exploded; values are looked up by
+    # position, as zipping the arrays first would build a struct for every point.
     points = payloads.select(
         "payload_id", "site_id", *keep, *[arr.alias(f"_{name}") for name, arr in arrays.items()],
-        F.posexplode(checked).alias("position", "time"),
+        F.posexplode(checked).alias("position", "timestamp"),
     )
     return points.select(
         "payload_id",
         "site_id",
         F.col("position").cast("int").alias("position"),
-        parse_naive_utc("time", "irradiance time").alias("timestamp"),
+        "timestamp",
         *[nan_to_null(F.get(f"_{name}", F.col("position"))).alias(name) for name in ARRAYS],
         *keep,
     )

@@ -8,6 +8,7 @@ import pytest
 
 from heliogrid.operators.timeseries import regularize_hourly
 from heliogrid.plans import diagnostics, hourly
+from heliogrid.plans.period import irradiance_in_period
 from heliogrid.schemas import IRRADIANCE_PAYLOADS
 from heliogrid.sources.irradiance import extract_irradiance_points
 from heliogrid.sources.regional import parse_regional_lines
@@ -85,3 +86,9 @@ def test_a_line_is_split_once(spark):
     lines = spark.createDataFrame([(1, 1, 1, "Date")], "line_id long, file_id long, line_no int, line string")
     # Once for the lines and once for the headers.
     assert plan(parse_regional_lines(lines)).count("regexp_extract_all") == 2
+
+
+def test_an_irradiance_time_is_parsed_once(spark):
+    points = extract_irradiance_points(spark.createDataFrame([], IRRADIANCE_PAYLOADS))
+    in_period = irradiance_in_period(points, AT.date(), AT.date())
+    assert plan(hourly.site_irradiance_means(in_period)).lower().count("rlike") == 1
