@@ -30,6 +30,15 @@ def _with_seconds(text: Column) -> Column:
     )
 
 
+def _whole_seconds(text: Column) -> Column:
+    """Seconds from 1970 to a time without zone and fraction, read as UTC.
+
+    Spark looks up the zone of each text that names one, which takes longer
+    than all else in its cast."""
+    since = text.try_cast("timestamp_ntz") - F.lit("1970-01-01").cast("timestamp_ntz")
+    return since.cast("interval second").cast("long")
+
+
 def try_parse_instant(text) -> Column:
     """ISO text with an offset to a UTC instant; NULL when it does not parse.
 
@@ -43,7 +52,9 @@ def try_parse_instant(text) -> Column:
 def try_parse_naive_utc(text) -> Column:
     """Naive ISO text taken as UTC; NULL when it does not parse."""
     text = _col(text)
-    return F.when(text.rlike(NAIVE_SHAPE), F.concat(_with_seconds(text), F.lit("Z")).try_cast("timestamp"))
+    whole = F.timestamp_seconds(_whole_seconds(text))
+    with_fraction = F.concat(text, F.lit("Z")).try_cast("timestamp")
+    return F.when(text.rlike(NAIVE_SHAPE), F.when(F.length(text) <= 19, whole).otherwise(with_fraction))
 
 
 def strict(parsed: Column, text, what: str) -> Column:

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from heliogrid.functions.csvline import split_fields
-from heliogrid.functions.time import hour_floor, parse_instant, try_parse_instant, utc_date, utc_hour_of_day
+from heliogrid.functions.time import hour_floor, parse_instant, try_parse_instant, try_parse_naive_utc, utc_date, utc_hour_of_day
 from heliogrid.functions.values import bounded, nan_to_null, to_decimal
 from heliogrid.operators.cleaning import dedup_auto, dedup_mean, find_duplicates
 from heliogrid.operators.stats import quartile_box, tukey_box
@@ -36,6 +36,19 @@ def test_decimal_parse_is_strict(spark):
     assert [r[0] for r in df.select(to_decimal("s")).collect()] == [12.5, None, -3.0, 1000.0, None, None]
 
 
+def test_times_without_offset_are_utc_in_any_session(spark):
+    # Texts made up for the test; the second is an hour that New York skips.
+    texts = ["2025-10-20T05:30", "2025-03-09 02:30:59", "2025-03-09T02:30:00.25", "2025-02-30T00:00", "2025-10-20T24:00", "2025-10-20", None]
+    seconds = [1760938200.0, 1741487459.0, 1741487400.25, None, None, None, None]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, s string")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        out = df.select("i", F.unix_micros(try_parse_naive_utc("s")) / 1e6).orderBy("i").collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert [r[1] for r in out] == seconds
+
+
 def test_split_fields_respects_quotes(spark):
     df = spark.createDataFrame([('x;"a;b";ND',), ("1;2;3;",), ("",), ('"Nord";1',), ('"a""b";c',)], "line string")
     out = [list(r[0]) for r in df.select(split_fields("line")).collect()]
