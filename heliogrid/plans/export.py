@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heliogrid.functions.time import utc_date
+from heliogrid.operators.cleaning import dedup_mean
 from heliogrid.plans import feeds
 from heliogrid.plans import hourly as H
 from heliogrid.plans.period import (
@@ -148,7 +149,9 @@ def period_dataset(spark: SparkSession, data_dir: str, start: dt.date, end: dt.d
     """
     check_period(start, end)
     nat = national_in_period(feeds.national_points(spark, data_dir), start, end)
-    irr = irradiance_in_period(feeds.irradiance_points(spark, data_dir), start, end)
+    # One row per time, stored so that the payloads are read once for both the check and the build.
+    points = irradiance_in_period(feeds.irradiance_points(spark, data_dir), start, end)
+    irr = materialize(dedup_mean(points, ["timestamp"], H.IRRADIANCE_MEASURES))
     reg = feeds.regional_readings(spark, data_dir)
     checks = feed_checks(nat, irr, reg).collect()
     for row in checks:

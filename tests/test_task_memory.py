@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 
 from heliogrid.operators.timeseries import regularize_hourly
-from heliogrid.plans import diagnostics, hourly
+from heliogrid.plans import diagnostics, export, hourly
 from heliogrid.plans.period import irradiance_in_period
 from heliogrid.schemas import IRRADIANCE_PAYLOADS
 from heliogrid.sources.irradiance import extract_irradiance_points
@@ -92,3 +92,20 @@ def test_an_irradiance_time_is_parsed_once(spark):
     points = extract_irradiance_points(spark.createDataFrame([], IRRADIANCE_PAYLOADS))
     in_period = irradiance_in_period(points, AT.date(), AT.date())
     assert plan(hourly.site_irradiance_means(in_period)).lower().count("rlike") == 1
+
+
+def test_a_period_is_checked_and_built_from_one_reading_of_irradiance(spark, monkeypatch):
+    class Checked(Exception):
+        pass
+
+    def check(national, irradiance, regional):
+        raise Checked(plan(irradiance))
+
+    points = extract_irradiance_points(spark.createDataFrame([], IRRADIANCE_PAYLOADS))
+    monkeypatch.setattr(export.feeds, "irradiance_points", lambda *_: points)
+    monkeypatch.setattr(export.feeds, "national_points", lambda *_: points)
+    monkeypatch.setattr(export.feeds, "regional_readings", lambda *_: points)
+    monkeypatch.setattr(export, "feed_checks", check)
+    with pytest.raises(Checked) as checked:
+        export.period_dataset(spark, "", AT.date(), AT.date())
+    assert "Generate" not in str(checked.value)
